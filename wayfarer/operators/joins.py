@@ -21,14 +21,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.operators.small import materialize_small
+
 HOT_SHARE = 1024
 SPREAD = 256
 
 
-def split_hot_lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], value_col: str,
-                          spread_cols: list[str], count_col: str = "cnt", total_col: str = "n",
+def split_hot_lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str],
+                          value_cols: str | list[str], spread_cols: list[str],
+                          count_col: str = "cnt", total_col: str = "n",
                           hot_share: int = HOT_SHARE, spread: int = SPREAD) -> DataFrame:
-    """Left-join ``value_col`` of ``lookup`` (unique on ``keys``) onto ``big``.
+    """Left-join ``value_cols`` of ``lookup`` (unique on ``keys``) onto ``big``.
 
     ``lookup`` carries, per key, how many rows of ``big`` hold it
     (``count_col``) out of how many in the key's group (``total_col``).  Keys
@@ -38,20 +41,45 @@ def split_hot_lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], va
     key, get a salt that spreads them over ``spread`` shuffle keys and matches
     nothing.  Keys never equal NULL, as in SQL.
     """
+    values = [value_cols] if isinstance(value_cols, str) else list(value_cols)
     hot_flag = F.col(count_col) * hot_share > F.col(total_col)
-    hot = lookup.where(hot_flag).select(*keys, F.col(value_col).alias("_hot_val"))
-    cold = (lookup.where(~hot_flag).select(*keys, F.col(value_col).alias("_cold_val"))
+    hot = lookup.where(hot_flag).select(
+        *keys, F.lit(True).alias("_hot_hit"), *[F.col(v).alias(f"_hot_{v}") for v in values])
+    cold = (lookup.where(~hot_flag)
+            .select(*keys, *[F.col(v).alias(f"_cold_{v}") for v in values])
             .withColumn("_salt", F.lit(0)))
     step = big.join(F.broadcast(hot), keys, "left")
     no_key = F.lit(False)
     for k in keys:
         no_key = no_key | F.col(k).isNull()
-    salt = F.when(F.col("_hot_val").isNull() & ~no_key, F.lit(0)).otherwise(
+    salt = F.when(F.col("_hot_hit").isNull() & ~no_key, F.lit(0)).otherwise(
         F.lit(1) + F.pmod(F.xxhash64(*spread_cols), F.lit(spread)).cast("int"))
-    step = step.withColumn("_salt", salt)
-    out = step.join(cold, keys + ["_salt"], "left")
-    return (out.withColumn(value_col, F.coalesce(F.col("_hot_val"), F.col("_cold_val")))
-            .drop("_hot_val", "_cold_val", "_salt"))
+    out = step.withColumn("_salt", salt).join(cold, keys + ["_salt"], "left")
+    for v in values:
+        out = out.withColumn(v, F.when(F.col("_hot_hit"), F.col(f"_hot_{v}"))
+                             .otherwise(F.col(f"_cold_{v}")))
+    return out.drop("_hot_hit", "_salt", *[f"_hot_{v}" for v in values],
+                    *[f"_cold_{v}" for v in values])
+
+
+def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str, columns: list[str],
+                        spread_cols: list[str] | None = None,
+                        hot_share: int = HOT_SHARE) -> DataFrame:
+    """Left-join ``columns`` of a dimension unique on ``key`` onto ``big``.
+
+    The key frequencies of ``big`` are counted first (partial aggregation, so
+    only distinct keys are shuffled).  A key holding more than 1/``hot_share``
+    of the rows, such as a shared account, is joined by broadcast; there are at
+    most ``hot_share`` such keys.  Everything else is a plain shuffle join in
+    which no key can hold more than that share of rows.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
+    total = materialize_small(counts.agg(F.sum("cnt").alias("n")), 1, "row total")
+    counts = counts.crossJoin(F.broadcast(total))
+    lookup = dim.select(key, *columns).join(counts.where(F.col(key).isNotNull()), key)
+    spread_cols = spread_cols or [c for c in big.columns if c != key][:1] or [key]
+    return split_hot_lookup_join(big, lookup, [key], columns, spread_cols=spread_cols,
+                                 hot_share=hot_share)
 
 
 def join_bookings(sessions: DataFrame, hotels: DataFrame, flights: DataFrame) -> DataFrame:

@@ -41,6 +41,10 @@ SCALED_RAW = (
     ("hotels", "hotel_per_room_usd"),
 )
 
+# Exact per-user sums kept next to the features for the finer-grained reports.
+RAW_SUMS = ["trips", "flights_booked", "hotels_booked", "cancellations", "st_n", "saved_sum",
+            "dist_sum_mm", "fd_cents", "fd_n", "hd_cents", "hd_n"]
+
 FEATURES = [
     "num_of_trips", "max_distance", "ads_per_km", "avg_luggage_pieces", "avg_clicks",
     "total_prediscount_spent_hotel", "avg_hotel_discount", "total_prediscount_spent_flight",
@@ -192,7 +196,7 @@ def feature_columns(sums: DataFrame, bounds: DataFrame) -> DataFrame:
         F.when(b("st_n") > 0, b("st_us").cast("double") / (b("st_n").cast("double") * 1_000_000.0))
         .alias("mean_session_time"),
         (b("cancellations").cast("double") / n).alias("cancellation_proportion"),
-        "fd_cents", "fd_n",
+        *RAW_SUMS,
     )
 
 
