@@ -82,3 +82,35 @@ _HOTEL_RULES = [
 HOTEL_STAY_ANOMALIES = " UNION ALL ".join(
     f"SELECT trip_id, '{name}' AS rule FROM hotels WHERE coalesce({cond}, false)"
     for name, cond in _HOTEL_RULES)
+
+_SESSION_CLEAN = " AND ".join(f"NOT coalesce({cond}, false)" for _, cond in _SESSION_RULES)
+INGEST_SESSIONS = f"SELECT DISTINCT {_ALL} FROM sessions WHERE {_SESSION_CLEAN}"
+
+_HOTEL_CLEAN = " AND ".join(f"NOT coalesce({cond}, false)" for _, cond in _HOTEL_RULES)
+INGEST_HOTELS = ("SELECT DISTINCT trip_id, hotel_name, nights, rooms, check_in_time, check_out_time, "
+                 f"hotel_per_room_usd FROM hotels WHERE {_HOTEL_CLEAN}")
+
+_FLIGHT_RULES = [
+    ("fare_missing", "base_fare_usd IS NULL"),
+    ("fare_negative", "base_fare_usd < 0"),
+    ("bags_negative", "checked_bags < 0"),
+    ("seats_not_positive", "seats IS NULL OR seats <= 0"),
+    ("coords_missing", "destination_airport_lat IS NULL OR destination_airport_lon IS NULL"),
+    ("coords_out_of_range", "destination_airport_lat < -90 OR destination_airport_lat > 90 "
+                            "OR destination_airport_lon < -180 OR destination_airport_lon > 180"),
+    ("return_before_departure", "return_time < departure_time"),
+]
+_FLIGHT_CLEAN = " AND ".join(f"NOT coalesce({cond}, false)" for _, cond in _FLIGHT_RULES)
+INGEST_FLIGHTS = ("SELECT DISTINCT trip_id, origin_airport, destination_airport, destination, seats, "
+                  "return_flight_booked, departure_time, return_time, checked_bags, trip_airline, "
+                  "destination_airport_lat, destination_airport_lon, base_fare_usd "
+                  f"FROM flights WHERE {_FLIGHT_CLEAN}")
+
+INGEST_USERS = """
+SELECT DISTINCT user_id, birthdate, gender, married, has_children, home_country, home_city, home_airport,
+       CASE WHEN bad THEN NULL ELSE home_airport_lat END AS home_airport_lat,
+       CASE WHEN bad THEN NULL ELSE home_airport_lon END AS home_airport_lon, sign_up_date
+FROM (SELECT *, coalesce(home_airport_lat IS NULL OR home_airport_lon IS NULL OR home_airport_lat < -90
+                         OR home_airport_lat > 90 OR home_airport_lon < -180 OR home_airport_lon > 180,
+                         true) AS bad
+      FROM users)"""

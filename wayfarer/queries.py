@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.plans import activity, metrics, quality, reports
+from wayfarer.plans import activity, history, ingest, metrics, quality, reports
 from wayfarer.plans.features import user_features as _user_features
 from wayfarer.plans.segmentation import Segmentation
 from wayfarer.sources.tables import load_tables, read_table
@@ -273,3 +273,37 @@ def booking_flag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_stay_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.hotel_stay_anomalies(read_table(spark, folder, "hotels"))
+
+
+# --- ingest and history ------------------------------------------------------------
+
+def ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_sessions(load_tables(spark, folder))
+
+
+def ingest_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.clean_hotels(read_table(spark, folder, "hotels"))
+
+
+def ingest_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.clean_flights(read_table(spark, folder, "flights"))
+
+
+def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.clean_users(read_table(spark, folder, "users"))
+
+
+def monthly_segment_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return history.monthly_segment_snapshots(load_tables(spark, folder))
+
+
+def segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    from wayfarer.session import stage
+    snaps = stage(history.monthly_segment_snapshots(load_tables(spark, folder)))
+    return history.segment_history(snaps)
+
+
+def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    from wayfarer.session import stage
+    snaps = stage(history.monthly_segment_snapshots(load_tables(spark, folder)))
+    return history.segment_transitions(snaps)
