@@ -29,6 +29,32 @@ def iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5) -> DataFr
         len(columns), "quartile fences")
 
 
+def approx_iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5,
+                      accuracy: int = 10_000) -> DataFrame:
+    """Like ``iqr_fences`` but with approximate quartiles in one pass.
+
+    ``percentile_approx`` returns a value of the column whose rank is within
+    n/``accuracy`` of the exact quartile's rank; its sketches merge across
+    partitions, so no task sees more than its own rows.
+    """
+    aggs = []
+    for c in columns:
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"{c}__n"),
+                 F.percentile_approx(x, [0.25, 0.75], accuracy).alias(f"{c}__q")]
+    row = df.agg(*aggs)
+    long = row.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_ord"), F.lit(c).alias("feature"),
+                 F.col(f"{c}__n").alias("non_null"),
+                 F.col(f"{c}__q")[0].alias("q1"), F.col(f"{c}__q")[1].alias("q3"))
+        for i, c in enumerate(columns)])).alias("r")).select("r.*")
+    iqr = F.col("q3") - F.col("q1")
+    return materialize_small(long.select(
+        "feature", "_ord", F.col("non_null").cast("long").alias("non_null"), "q1", "q3",
+        (F.col("q1") - F.lit(factor) * iqr).alias("lower_fence"),
+        (F.col("q3") + F.lit(factor) * iqr).alias("upper_fence")), len(columns), "approximate fences")
+
+
 def fence_row(fences: DataFrame, columns: list[str]) -> DataFrame:
     """The fences table turned into one row with ``<c>_lower`` and ``<c>_upper``."""
     aggs = []

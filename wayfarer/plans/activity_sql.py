@@ -66,3 +66,22 @@ SELECT user_id, last_start, session_id, sessions FROM (
            row_number() OVER (PARTITION BY user_id ORDER BY session_start DESC, session_id DESC) AS rn
     FROM sessions WHERE user_id IS NOT NULL)
 WHERE rn = 1"""
+
+# The streamed daily table equals the batch daily summary once the stream is read.
+STREAM_DAILY_ACTIVITY = DAILY_SESSIONS
+
+STREAM_USER_ACTIVITY = """
+SELECT user_id, count(*) AS sessions,
+       CAST(sum(CASE WHEN flight_booked THEN 1 ELSE 0 END) AS BIGINT) AS flight_bookings,
+       CAST(sum(CASE WHEN hotel_booked THEN 1 ELSE 0 END) AS BIGINT) AS hotel_bookings,
+       CAST(sum(CASE WHEN cancellation THEN 1 ELSE 0 END) AS BIGINT) AS cancellations,
+       max(session_start) AS last_session_start
+FROM (SELECT DISTINCT * FROM sessions WHERE session_start >= TIMESTAMP '2023-01-04 00:00:00')
+GROUP BY user_id"""
+
+APPROX_TOP_DESTINATIONS = """
+WITH per AS (SELECT CAST(date_trunc('month', departure_time) AS DATE) AS month, destination_airport,
+                    count(*) AS bookings FROM flights GROUP BY 1, 2),
+tot AS (SELECT month, sum(bookings) AS n FROM per GROUP BY month)
+SELECT per.month, destination_airport, bookings FROM per JOIN tot USING (month)
+WHERE bookings >= n * 0.01"""

@@ -114,3 +114,6 @@ FROM (SELECT *, coalesce(home_airport_lat IS NULL OR home_airport_lon IS NULL OR
                          OR home_airport_lat > 90 OR home_airport_lon < -180 OR home_airport_lon > 180,
                          true) AS bad
       FROM users)"""
+
+# The stream ingest's final table equals the batch ingest.
+STREAM_SESSION_INGEST = INGEST_SESSIONS

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.config import DEFAULT, PERK_LABELS, PERKS, RANK_COLUMNS, SCORE_COLUMNS, SegmentConfig
 from wayfarer.functions.numeric import minmax_keep_zero, round_mean_half_away, tie_key
-from wayfarer.operators.masking import iqr_fences, iqr_mask
+from wayfarer.operators.masking import approx_iqr_fences, iqr_fences, iqr_mask
 from wayfarer.operators.ordstats import rank_desc
 from wayfarer.operators.small import materialize_small
 from wayfarer.plans.features import cohort_features
@@ -44,12 +44,14 @@ class Segmentation:
     scores) are staged once, so the expensive join and aggregation run once.
     """
 
-    def __init__(self, tables: Tables, cfg: SegmentConfig = DEFAULT, staged: bool = True):
+    def __init__(self, tables: Tables, cfg: SegmentConfig = DEFAULT, staged: bool = True,
+                 approx_quartiles: bool = False):
         self.tables = tables
         self.cfg = cfg
         features = cohort_features(tables, cfg)
         self.features = stage(features) if staged else features
         self._staged = staged
+        self._approx = approx_quartiles
         self._fences = None
         self._masked = None
         self._scores = None
@@ -57,8 +59,9 @@ class Segmentation:
     @property
     def fences(self) -> DataFrame:
         if self._fences is None:
-            self._fences = iqr_fences(self.features.select(*MASKED), list(MASKED),
-                                      self.cfg.fence_factor)
+            fences = approx_iqr_fences if self._approx else iqr_fences
+            self._fences = fences(self.features.select(*MASKED), list(MASKED),
+                                  self.cfg.fence_factor)
         return self._fences
 
     @property

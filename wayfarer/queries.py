@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.plans import activity, history, ingest, metrics, quality, reports
+from wayfarer.plans import activity, approx, history, ingest, metrics, quality, reports
+from wayfarer.session import scratch_path
+from wayfarer.streaming import sessions as streams
 from wayfarer.plans.features import user_features as _user_features
 from wayfarer.plans.segmentation import Segmentation
 from wayfarer.sources.tables import load_tables, read_table
@@ -307,3 +309,53 @@ def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     from wayfarer.session import stage
     snaps = stage(history.monthly_segment_snapshots(load_tables(spark, folder)))
     return history.segment_transitions(snaps)
+
+
+# --- approximate variants -------------------------------------------------------------
+
+def approx_feature_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_feature_quartiles(_seg(spark, folder))
+
+
+def approx_segment_users(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_segment_users(load_tables(spark, folder))
+
+
+def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_users(read_table(spark, folder, "sessions"))
+
+
+def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_destinations(read_table(spark, folder, "flights"))
+
+
+# --- streaming: run the stream over the folder's sessions to completion ---------------
+
+def _session_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.session_stream(spark, folder, file_glob="sessions.parquet")
+
+
+def stream_session_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "stream-ingest")
+    streams.run_ingest(_session_stream(spark, folder), read_table(spark, folder, "users"),
+                       out, f"{out}/_checkpoint")
+    return streams.ingested_sessions(spark, out)
+
+
+def stream_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "stream-user-activity")
+    streams.run_user_activity(_session_stream(spark, folder), out, f"{out}/_checkpoint")
+    return streams.user_activity_table(spark, out)
+
+
+def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "stream-daily-activity")
+    streams.run_daily_activity(_session_stream(spark, folder), out, f"{out}/_checkpoint")
+    return streams.daily_activity_table(spark, out)
+
+
+def stream_active_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "stream-active-cohort")
+    streams.run_active_cohort(_session_stream(spark, folder), read_table(spark, folder, "hotels"),
+                              read_table(spark, folder, "flights"), out, f"{out}/_checkpoint")
+    return streams.active_cohort_table(spark, out)
