@@ -9,18 +9,20 @@ from wayfarer.operators.ordstats import exact_quantiles
 from wayfarer.operators.small import materialize_small
 
 
-def iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5) -> DataFrame:
+def iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5,
+               rows: int | None = None) -> DataFrame:
     """One row per column: non_null, q1, q3 and the fences q1 - k*IQR, q3 + k*IQR.
 
     Quartiles are exact continuous quartiles over the non-NULL values, computed
     in a distributed way (see ``ordstats``).  A column without values gets
-    NULL quartiles and fences.
+    NULL quartiles and fences.  ``rows``, if known, is the row count of ``df``.
     """
     spark = df.sparkSession
     long = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
             .unpivot([], columns, "feature", "value"))
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "feature string, _ord int")
-    q = exact_quantiles(long, ["feature"], "value", {"q1": 0.25, "q3": 0.75}, groups=names)
+    q = exact_quantiles(long, ["feature"], "value", {"q1": 0.25, "q3": 0.75}, groups=names,
+                        rows_per_group=rows)
     iqr = F.col("q3") - F.col("q1")
     return materialize_small(q.join(F.broadcast(names), "feature")
             .select("feature", "_ord", F.col("non_null").cast("long").alias("non_null"), "q1", "q3",
@@ -56,12 +58,20 @@ def approx_iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5,
 
 
 def fence_row(fences: DataFrame, columns: list[str]) -> DataFrame:
-    """The fences table turned into one row with ``<c>_lower`` and ``<c>_upper``."""
-    aggs = []
+    """The fence table (one row per column, a handful of rows) as one local row.
+
+    The fence table is already materialised and bounded by the number of
+    columns, so its rows are read once and laid out as ``<c>__lower`` and
+    ``<c>__upper`` columns of a single-row local relation.
+    """
+    spark = fences.sparkSession
+    by_feature = {r["feature"]: r for r in fences.select("feature", "lower_fence", "upper_fence").collect()}
+    values, fields = [], []
     for c in columns:
-        aggs += [F.max(F.when(F.col("feature") == c, F.col("lower_fence"))).alias(f"{c}__lower"),
-                 F.max(F.when(F.col("feature") == c, F.col("upper_fence"))).alias(f"{c}__upper")]
-    return fences.agg(*aggs)
+        r = by_feature.get(c)
+        values += [None if r is None else r["lower_fence"], None if r is None else r["upper_fence"]]
+        fields += [f"{c}__lower double", f"{c}__upper double"]
+    return spark.createDataFrame([tuple(values)], ", ".join(fields))
 
 
 def iqr_mask(df: DataFrame, columns: list[str], renames: dict[str, str] | None = None,
@@ -74,7 +84,7 @@ def iqr_mask(df: DataFrame, columns: list[str], renames: dict[str, str] | None =
     renames = renames or {}
     if fences is None:
         fences = iqr_fences(df, columns, factor)
-    row = materialize_small(fence_row(fences, columns), 1, "fences")
+    row = fence_row(fences, columns)
     joined = df.crossJoin(F.broadcast(row))
     out = []
     for c in df.columns:

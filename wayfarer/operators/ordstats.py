@@ -34,6 +34,13 @@ DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 10_000
 # Groups ranked or summarised together (perks, features): a small fixed set.
 MAX_GROUPS = 64
+# Up to this many rows per group, one task per group can sort them directly:
+# the window path below is used, with the same results and far fewer jobs.
+SMALL_GROUP_ROWS = 2_000_000
+
+
+def _is_small(rows_per_group: int | None) -> bool:
+    return rows_per_group is not None and rows_per_group <= SMALL_GROUP_ROWS
 
 
 def _bucket_index(value: Column, bounds: Column, n_bounds: int) -> Column:
@@ -55,7 +62,8 @@ def _bucket_index(value: Column, bounds: Column, n_bounds: int) -> Column:
 def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
                       buckets: int = DEFAULT_BUCKETS,
                       accuracy: int = DEFAULT_ACCURACY,
-                      max_groups: int = MAX_GROUPS) -> DataFrame:
+                      max_groups: int = MAX_GROUPS,
+                      rows_per_group: int | None = None) -> DataFrame:
     """Distinct non-NULL values per group with their exact position.
 
     Returns ``group_cols + [value_col, "cnt", "below", "n"]``: ``cnt`` rows
@@ -63,6 +71,15 @@ def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
     value, ``n`` is the group's non-NULL row count.
     """
     g = list(group_cols)
+    if _is_small(rows_per_group):
+        distinct = (df.where(F.col(value_col).isNotNull())
+                    .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("cnt")))
+        by_group = Window.partitionBy(*g)
+        before = by_group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+        return distinct.select(
+            *g, value_col, "cnt",
+            F.coalesce(F.sum("cnt").over(before), F.lit(0)).cast("long").alias("below"),
+            F.sum("cnt").over(by_group).cast("long").alias("n"))
     distinct = stage(df.where(F.col(value_col).isNotNull())
                      .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("cnt")))
     n_bounds = max(1, buckets - 1)
@@ -93,16 +110,21 @@ def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
 
 def rank_desc(df: DataFrame, group_cols: list[str], key_col: str, out_col: str,
               spread_cols: list[str], nulls_first: bool = True,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int = DEFAULT_BUCKETS, rows_per_group: int | None = None) -> DataFrame:
     """Add ``out_col`` = SQL ``RANK() OVER (PARTITION BY group ORDER BY key DESC)``.
 
     ``key_col`` should be an exact key (an integer tie key) so that equal
     scores tie regardless of floating-point noise.  NULL keys rank before
     every value when ``nulls_first`` (the PostgreSQL default for DESC), else
     after.  ``spread_cols`` identify a row (e.g. user_id) and are hashed to
-    spread rows of very common keys over many tasks.
+    spread rows of very common keys over many tasks.  When
+    ``rows_per_group`` is known to be small, a window rank per group is used.
     """
     g = list(group_cols)
+    if _is_small(rows_per_group):
+        key = F.col(key_col)
+        order = key.desc_nulls_first() if nulls_first else key.desc_nulls_last()
+        return df.withColumn(out_col, F.rank().over(Window.partitionBy(*g).orderBy(order)).cast("long"))
     pos = ordered_positions(df.select(*g, key_col), g, key_col, buckets=buckets)
     stats = df.groupBy(*g).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -130,7 +152,7 @@ def rank_desc(df: DataFrame, group_cols: list[str], key_col: str, out_col: str,
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
                     probs: dict[str, float], groups: DataFrame | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, rows_per_group: int | None = None) -> DataFrame:
     """Continuous quantiles (linear interpolation at p*(m-1)), exact, per group.
 
     Returns one row per group with ``non_null`` and one double column per
@@ -140,8 +162,11 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     in ``groups`` but without any non-NULL value get NULL quantiles.
     """
     g = list(group_cols)
-    pos = ordered_positions(df.select(*g, value_col), g, value_col, buckets=buckets)
-    sizes = materialize_small(pos.select(*g, "n").distinct(), MAX_GROUPS, "quantile group sizes")
+    pos = ordered_positions(df.select(*g, value_col), g, value_col, buckets=buckets,
+                            rows_per_group=rows_per_group)
+    sizes = pos.select(*g, "n").distinct()
+    if not _is_small(rows_per_group):
+        sizes = materialize_small(sizes, MAX_GROUPS, "quantile group sizes")
     spark = df.sparkSession
     prob_df = spark.createDataFrame([(k, float(p)) for k, p in probs.items()], "_q string, _p double")
     targets = (sizes.crossJoin(F.broadcast(prob_df))

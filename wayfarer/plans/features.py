@@ -19,7 +19,6 @@ from wayfarer.config import DEFAULT, SegmentConfig
 from wayfarer.functions.geo import haversine_km, km_to_mm
 from wayfarer.functions.numeric import exact_mean
 from wayfarer.operators.bounds import column_bounds
-from wayfarer.operators.joins import attach_home, join_bookings
 from wayfarer.sources.tables import Tables
 
 SESSION_COLUMNS = [
@@ -78,19 +77,25 @@ def scaling_bounds(tables: Tables) -> DataFrame:
     return s.crossJoin(f).crossJoin(h)
 
 
-def joined_rows(tables: Tables, cfg: SegmentConfig = DEFAULT, home_for_all: bool = False) -> DataFrame:
+def joined_rows(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """The joined rows since the cutoff, with the per-row distance in km.
 
-    Home coordinates matter only for the distance of a booked flight, so by
-    default only rows with a flight row are joined to users; the result has
-    the same rows either way because user_id is unique in users.
+    Sessions without a trip cannot match a booking, so they skip every join
+    (a shuffle would send all their NULL keys to one task) and get NULL
+    booking and home columns.  Home coordinates only matter for the distance
+    of a booked flight, so only sessions with a trip are joined to users;
+    user_id is unique there, so no row is multiplied.
     """
     sessions = since_cutoff(tables.sessions.select(*SESSION_COLUMNS), cfg)
-    rows = join_bookings(sessions, tables.hotels.select(*HOTEL_COLUMNS),
-                         tables.flights.select(*FLIGHT_COLUMNS))
-    has_flight = None if home_for_all else F.col("destination_airport_lat").isNotNull() & \
-        F.col("destination_airport_lon").isNotNull()
-    rows = attach_home(rows, tables.users, has_flight)
+    home = tables.users.select("user_id", "home_airport_lat", "home_airport_lon")
+    keyed = sessions.where(F.col("trip_id").isNotNull()).join(home, "user_id", "left")
+    unkeyed = sessions.where(F.col("trip_id").isNull())
+    h = tables.hotels.select(*HOTEL_COLUMNS).where(F.col("trip_id").isNotNull())
+    f = tables.flights.select(*FLIGHT_COLUMNS).where(F.col("trip_id").isNotNull())
+    joined = keyed.join(h, "trip_id", "left").join(f, "trip_id", "left")
+    extra = [c for c in joined.columns if c not in sessions.columns]
+    rows = joined.select(*sessions.columns, *extra).unionByName(unkeyed.select(
+        "*", *[F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in extra]))
     return rows.withColumn("distance_km", haversine_km(
         F.col("home_airport_lat"), F.col("home_airport_lon"),
         F.col("destination_airport_lat"), F.col("destination_airport_lon")))

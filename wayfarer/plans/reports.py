@@ -56,7 +56,7 @@ def feature_quartiles(seg: Segmentation) -> DataFrame:
 def outlier_counts(seg: Segmentation) -> DataFrame:
     """Per masked feature: values before masking, values masked, below and above."""
     columns = list(MASKED)
-    row = materialize_small(fence_row(seg.fences, columns), 1, "fences")
+    row = fence_row(seg.fences, columns)
     d = seg.features.select(*columns).crossJoin(F.broadcast(row))
     aggs = []
     for c in columns:

@@ -50,6 +50,7 @@ class Segmentation:
         self.cfg = cfg
         features = cohort_features(tables, cfg)
         self.features = stage(features) if staged else features
+        self.cohort_size = self.features.count() if staged else None
         self._staged = staged
         self._approx = approx_quartiles
         self._fences = None
@@ -59,9 +60,12 @@ class Segmentation:
     @property
     def fences(self) -> DataFrame:
         if self._fences is None:
-            fences = approx_iqr_fences if self._approx else iqr_fences
-            self._fences = fences(self.features.select(*MASKED), list(MASKED),
-                                  self.cfg.fence_factor)
+            cols = self.features.select(*MASKED)
+            if self._approx:
+                self._fences = approx_iqr_fences(cols, list(MASKED), self.cfg.fence_factor)
+            else:
+                self._fences = iqr_fences(cols, list(MASKED), self.cfg.fence_factor,
+                                          rows=self.cohort_size)
         return self._fences
 
     @property
@@ -84,7 +88,7 @@ class Segmentation:
     def scores(self) -> DataFrame:
         if self._scores is None:
             scored = perk_score_columns(self.masked_full)
-            ranked = rank_scores(scored, self.cfg.nulls_first)
+            ranked = rank_scores(scored, self.cfg.nulls_first, rows_per_perk=self.cohort_size)
             self._scores = stage(ranked) if self._staged else ranked
         return self._scores
 
@@ -136,7 +140,8 @@ def perk_score_columns(masked: DataFrame) -> DataFrame:
     )
 
 
-def rank_scores(scored: DataFrame, nulls_first: bool = True) -> DataFrame:
+def rank_scores(scored: DataFrame, nulls_first: bool = True,
+                rows_per_perk: int | None = None) -> DataFrame:
     """Add the five global descending ranks, ties judged to 9 decimals.
 
     The scores are unpivoted into (user_id, perk, score) so that one
@@ -153,7 +158,7 @@ def rank_scores(scored: DataFrame, nulls_first: bool = True) -> DataFrame:
     long = (long.select("user_id", "_row", "_p.perk", "_p.score")
             .withColumn("_key", tie_key(F.col("score"))))
     ranked = rank_desc(long, ["perk"], "_key", "perk_rank", spread_cols=["user_id"],
-                       nulls_first=nulls_first)
+                       nulls_first=nulls_first, rows_per_group=rows_per_perk)
     first = PERKS[0][0]
     wide = ranked.groupBy("user_id").agg(
         F.max(F.when(F.col("perk") == first, F.col("_row"))).alias("_row"),
