@@ -194,3 +194,19 @@ def test_small_and_distributed_paths_agree(spark, data_root):
     slow.cohort_size = None
     assert _rows(fast.perk_scores) == _rows(slow.perk_scores)
     assert _rows(fast.fences.drop("_ord")) == _rows(slow.fences.drop("_ord"))
+
+
+def test_run_segmentation_writes_tables_and_reruns_identically(spark, data_root):
+    from wayfarer.plans.runs import run_segmentation
+    folder = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-")
+    run_segmentation(spark, folder, out)
+    first = _rows(spark.read.parquet(f"{out}/segments"))
+    run_segmentation(spark, folder, out)
+    assert _rows(spark.read.parquet(f"{out}/segments")) == first
+    assert first == _rows(queries.segment_users(spark, folder))
+    perks = {p.name.split("=")[1] for p in __import__("pathlib").Path(f"{out}/campaign_audience").iterdir()
+             if p.name.startswith("segment_perk_assigned=")}
+    assert perks == {r[1] for r in first}
+    report = {r.stage: r.rows for r in spark.read.parquet(f"{out}/segment_run_report").collect()}
+    assert report["assigned_users"] == report["active_users"] == len(first)

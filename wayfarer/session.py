@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "wayfarer", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
@@ -16,9 +16,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     skewed join partitions are split at run time; timestamps are pinned to UTC
     so that calendar days never shift; the web UI stays off.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
