@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from wayfarer.operators.ordstats import exact_quantiles
 from wayfarer.operators.small import materialize_small
 
+# Separate fence sets computed together (e.g. one per snapshot month).
+MAX_FENCE_GROUPS = 1200
+
 
 def iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5,
-               rows: int | None = None) -> DataFrame:
+               rows: int | None = None, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per column: non_null, q1, q3 and the fences q1 - k*IQR, q3 + k*IQR.
 
     Quartiles are exact continuous quartiles over the non-NULL values, computed
@@ -18,17 +21,22 @@ def iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5,
     NULL quartiles and fences.  ``rows``, if known, is the row count of ``df``.
     """
     spark = df.sparkSession
-    long = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-            .unpivot([], columns, "feature", "value"))
+    g = list(group_cols)
+    long = (df.select(*g, *[F.col(c).cast("double").alias(c) for c in columns])
+            .unpivot(g, columns, "feature", "value"))
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "feature string, _ord int")
-    q = exact_quantiles(long, ["feature"], "value", {"q1": 0.25, "q3": 0.75}, groups=names,
+    groups = names
+    if g:
+        groups = materialize_small(df.select(*g).distinct(), MAX_FENCE_GROUPS, "fence groups") \
+            .crossJoin(names)
+    q = exact_quantiles(long, g + ["feature"], "value", {"q1": 0.25, "q3": 0.75}, groups=groups,
                         rows_per_group=rows)
     iqr = F.col("q3") - F.col("q1")
     return materialize_small(q.join(F.broadcast(names), "feature")
-            .select("feature", "_ord", F.col("non_null").cast("long").alias("non_null"), "q1", "q3",
+            .select(*g, "feature", "_ord", F.col("non_null").cast("long").alias("non_null"), "q1", "q3",
                     (F.col("q1") - F.lit(factor) * iqr).alias("lower_fence"),
                     (F.col("q3") + F.lit(factor) * iqr).alias("upper_fence")),
-        len(columns), "quartile fences")
+        len(columns) * MAX_FENCE_GROUPS, "quartile fences")
 
 
 def approx_iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5,
@@ -57,25 +65,36 @@ def approx_iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5,
         (F.col("q3") + F.lit(factor) * iqr).alias("upper_fence")), len(columns), "approximate fences")
 
 
-def fence_row(fences: DataFrame, columns: list[str]) -> DataFrame:
-    """The fence table (one row per column, a handful of rows) as one local row.
+def fence_row(fences: DataFrame, columns: list[str], group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The fence table (a handful of rows per group) as one local row per group.
 
-    The fence table is already materialised and bounded by the number of
-    columns, so its rows are read once and laid out as ``<c>__lower`` and
-    ``<c>__upper`` columns of a single-row local relation.
+    The fence table is already materialised and bounded, so its rows are
+    read once and laid out as ``<c>__lower`` and ``<c>__upper`` columns.
     """
     spark = fences.sparkSession
-    by_feature = {r["feature"]: r for r in fences.select("feature", "lower_fence", "upper_fence").collect()}
-    values, fields = [], []
+    g = list(group_cols)
+    rows = fences.select(*g, "feature", "lower_fence", "upper_fence").collect()
+    by_group: dict = {}
+    for r in rows:
+        by_group.setdefault(tuple(r[c] for c in g), {})[r["feature"]] = r
+    if not by_group and not g:
+        by_group[()] = {}
+    fields = [f"{c} {fences.schema[c].dataType.simpleString()}" for c in g]
     for c in columns:
-        r = by_feature.get(c)
-        values += [None if r is None else r["lower_fence"], None if r is None else r["upper_fence"]]
         fields += [f"{c}__lower double", f"{c}__upper double"]
-    return spark.createDataFrame([tuple(values)], ", ".join(fields))
+    out = []
+    for key, feats in by_group.items():
+        values = list(key)
+        for c in columns:
+            r = feats.get(c)
+            values += [None if r is None else r["lower_fence"], None if r is None else r["upper_fence"]]
+        out.append(tuple(values))
+    return spark.createDataFrame(out, ", ".join(fields))
 
 
 def iqr_mask(df: DataFrame, columns: list[str], renames: dict[str, str] | None = None,
-             factor: float = 1.5, fences: DataFrame | None = None) -> DataFrame:
+             factor: float = 1.5, fences: DataFrame | None = None,
+             group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Replace values outside the inclusive fences by NULL; keep every row.
 
     ``renames`` gives the output name of each masked column.  The one-row
@@ -83,9 +102,12 @@ def iqr_mask(df: DataFrame, columns: list[str], renames: dict[str, str] | None =
     """
     renames = renames or {}
     if fences is None:
-        fences = iqr_fences(df, columns, factor)
-    row = fence_row(fences, columns)
-    joined = df.crossJoin(F.broadcast(row))
+        fences = iqr_fences(df, columns, factor, group_cols=group_cols)
+    row = fence_row(fences, columns, group_cols)
+    if group_cols:
+        joined = df.join(F.broadcast(row), list(group_cols), "left")
+    else:
+        joined = df.crossJoin(F.broadcast(row))
     out = []
     for c in df.columns:
         if c in columns:

@@ -33,7 +33,7 @@ from wayfarer.session import stage
 DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 10_000
 # Groups ranked or summarised together (perks, features): a small fixed set.
-MAX_GROUPS = 64
+MAX_GROUPS = 4096
 # Up to this many rows per group, one task per group can sort them directly:
 # the window path below is used, with the same results and far fewer jobs.
 SMALL_GROUP_ROWS = 2_000_000

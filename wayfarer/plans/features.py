@@ -109,12 +109,12 @@ def _cents(amount: str) -> Column:
     return (F.col(amount) * 100).cast("long")
 
 
-def per_user_sums(rows: DataFrame) -> DataFrame:
-    """Exact per-user sums and counts over joined rows; one row per user_id."""
+def per_user_sums(rows: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Exact per-user sums and counts over joined rows; one row per key (user_id)."""
     dist_mm = km_to_mm(F.col("distance_km"))
     timed = F.col("session_start").isNotNull() & F.col("session_end").isNotNull()
     saved = F.col("flight_discount_amount") * F.col("base_fare_usd")
-    return rows.groupBy("user_id").agg(
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("trip_id").alias("trips"),
         _count_true("flight_booked").alias("flights_booked"),
@@ -167,14 +167,15 @@ def scaled_sum(total: Column, n: Column, lo: Column, hi: Column, what: str) -> C
     return _checked(lo, hi, what, value)
 
 
-def feature_columns(sums: DataFrame, bounds: DataFrame) -> DataFrame:
+def feature_columns(sums: DataFrame, bounds: DataFrame,
+                    keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """The seventeen features (plus exact helper sums) from per-user sums."""
     b = F.col
     d = sums.crossJoin(F.broadcast(bounds))
     n = b("n_rows").cast("double")
     km = b("dist_sum_mm").cast("double") / 1_000_000.0
     return d.select(
-        "user_id", "n_rows",
+        *keys, "n_rows",
         b("trips").cast("double").alias("num_of_trips"),
         (b("dist_max_mm").cast("double") / 1_000_000.0).alias("max_distance"),
         F.when(b("saved_sum").isNotNull() & (b("dist_sum_mm") > 0),

@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from wayfarer.config import DEFAULT, SegmentConfig
 from wayfarer.operators.small import materialize_small
+from wayfarer.plans.features import feature_columns, joined_rows, per_user_sums, scaling_bounds
 from wayfarer.plans.segmentation import Segmentation
 from wayfarer.sources.sinks import write_table
 from wayfarer.sources.tables import Tables
@@ -43,22 +44,49 @@ def snapshot_months(tables: Tables, first: dt.date = FIRST_MONTH) -> list[dt.dat
 
 
 def month_snapshot(tables: Tables, month: dt.date, cfg: SegmentConfig = DEFAULT) -> DataFrame:
-    """The segmentation as of the end of ``month``, tagged with the month."""
+    """The segmentation as of the end of one ``month``, tagged with the month."""
     until = f"{_next_month(month).isoformat()} 00:00:00"
     seg = Segmentation(tables, cfg.with_(until=until))
     return seg.segments.select(F.lit(month).alias("month"), "user_id", "segment_perk_assigned")
 
 
-def monthly_segment_snapshots(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
-    """All month-end snapshots as one table (month, user_id, segment_perk_assigned)."""
-    parts = [month_snapshot(tables, m, cfg) for m in snapshot_months(tables)]
-    if not parts:
+def snapshot_features(tables: Tables, months: list[dt.date], cfg: SegmentConfig = DEFAULT) -> DataFrame:
+    """Cohort features of every snapshot month, from one pass over the joined rows.
+
+    Joined rows are summed per (user, month of session start); each partial
+    row then counts towards every snapshot month at or after its own month
+    (a join against the bounded list of snapshot months), and summing per
+    (snapshot month, user) gives the cumulative sums as of each month end.
+    All sums are additive and the longest distance is a running maximum, so
+    the features equal those of a separate run per month.
+    """
+    spark = tables.sessions.sparkSession
+    end = f"{_next_month(max(months)).isoformat()} 00:00:00"
+    rows = joined_rows(tables, cfg.with_(until=end)).withColumn(
+        "_sm", F.trunc("session_start", "month").cast("date"))
+    sums = per_user_sums(rows, keys=("user_id", "_sm"))
+    month_list = spark.createDataFrame([(m,) for m in months], "month date")
+    expanded = sums.join(F.broadcast(month_list), F.col("month") >= F.col("_sm"))
+    additive = [c for c in sums.columns if c not in ("user_id", "_sm", "dist_max_mm")]
+    cumulative = expanded.groupBy("month", "user_id").agg(
+        *[F.sum(c).alias(c) for c in additive], F.max("dist_max_mm").alias("dist_max_mm"))
+    features = feature_columns(cumulative, scaling_bounds(tables), keys=("month", "user_id"))
+    return features.where(F.col("n_rows") > cfg.more_than)
+
+
+def snapshots_for(tables: Tables, months: list[dt.date], cfg: SegmentConfig = DEFAULT) -> DataFrame:
+    """Perk assignments as of each month end in ``months``, computed together."""
+    if not months:
         spark = tables.sessions.sparkSession
         return spark.createDataFrame([], "month date, user_id bigint, segment_perk_assigned string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    seg = Segmentation(tables, cfg, features=snapshot_features(tables, months, cfg),
+                       group_cols=("month",))
+    return seg.segments
+
+
+def monthly_segment_snapshots(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
+    """All month-end snapshots as one table (month, user_id, segment_perk_assigned)."""
+    return snapshots_for(tables, snapshot_months(tables), cfg)
 
 
 def written_months(spark: SparkSession, path: str) -> set[dt.date]:
@@ -74,21 +102,19 @@ def write_monthly_snapshots(tables: Tables, path: str, cfg: SegmentConfig = DEFA
                             months: list[dt.date] | None = None, rerun: bool = False) -> list[dt.date]:
     """Write each month as its own partition of the snapshot table at ``path``.
 
-    Only the month's partition is replaced (dynamic partition overwrite).
-    Months already written are skipped unless ``rerun``, so a restart after
-    a stop resumes with the first missing month.  Returns the months written.
+    The missing months are computed together in one pass and only their
+    partitions are replaced (dynamic partition overwrite).  Months already
+    written are skipped unless ``rerun``, so a restart after a stop redoes
+    only what is missing.  Returns the months written.
     """
     spark = tables.sessions.sparkSession
     months = months if months is not None else snapshot_months(tables)
     done = set() if rerun else written_months(spark, path)
-    written = []
-    for m in months:
-        if m in done:
-            continue
-        write_table(month_snapshot(tables, m, cfg), path, partition_by=["month"],
+    todo = [m for m in months if m not in done]
+    if todo:
+        write_table(snapshots_for(tables, todo, cfg), path, partition_by=["month"],
                     dynamic_partitions=True)
-        written.append(m)
-    return written
+    return todo
 
 
 def _indexed(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:

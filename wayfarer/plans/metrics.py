@@ -27,6 +27,7 @@ from wayfarer.plans.features import (
     per_user_sums,
     since_cutoff,
 )
+from wayfarer.session import stage
 from wayfarer.sources.tables import Tables
 
 
@@ -123,8 +124,9 @@ def user_scaled_spend(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame
 
 def trip_count_rank(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Rank every user with joined rows by trip-bearing rows, most first."""
-    counts = user_trip_counts(tables, cfg).withColumn("_all", F.lit(0))
-    ranked = rank_desc(counts, ["_all"], "num_of_trips", "trip_rank", spread_cols=["user_id"])
+    counts = stage(user_trip_counts(tables, cfg).withColumn("_all", F.lit(0)))
+    ranked = rank_desc(counts, ["_all"], "num_of_trips", "trip_rank", spread_cols=["user_id"],
+                       rows_per_group=counts.count())
     return ranked.select("user_id", "num_of_trips", "trip_rank")
 
 

@@ -13,6 +13,7 @@ from wayfarer.config import DEFAULT, PERK_LABELS, PERKS, RANK_COLUMNS, SCORE_COL
 from wayfarer.functions.numeric import minmax_keep_zero, round_mean_half_away, tie_key
 from wayfarer.operators.masking import approx_iqr_fences, iqr_fences, iqr_mask
 from wayfarer.operators.ordstats import rank_desc
+from wayfarer.operators.ordstats import MAX_GROUPS
 from wayfarer.operators.small import materialize_small
 from wayfarer.plans.features import cohort_features
 from wayfarer.session import stage
@@ -45,10 +46,16 @@ class Segmentation:
     """
 
     def __init__(self, tables: Tables, cfg: SegmentConfig = DEFAULT, staged: bool = True,
-                 approx_quartiles: bool = False):
+                 approx_quartiles: bool = False, features: DataFrame | None = None,
+                 group_cols: tuple[str, ...] = ()):
+        """``features`` and ``group_cols`` run many segmentations at once: the
+        feature rows carry the group columns (e.g. a snapshot month), and every
+        statistic (fences, extremes, ranks) is computed per group."""
         self.tables = tables
         self.cfg = cfg
-        features = cohort_features(tables, cfg)
+        self.group_cols = tuple(group_cols)
+        if features is None:
+            features = cohort_features(tables, cfg)
         self.features = stage(features) if staged else features
         self.cohort_size = self.features.count() if staged else None
         self._staged = staged
@@ -60,12 +67,12 @@ class Segmentation:
     @property
     def fences(self) -> DataFrame:
         if self._fences is None:
-            cols = self.features.select(*MASKED)
+            cols = self.features.select(*self.group_cols, *MASKED)
             if self._approx:
                 self._fences = approx_iqr_fences(cols, list(MASKED), self.cfg.fence_factor)
             else:
                 self._fences = iqr_fences(cols, list(MASKED), self.cfg.fence_factor,
-                                          rows=self.cohort_size)
+                                          rows=self.cohort_size, group_cols=self.group_cols)
         return self._fences
 
     @property
@@ -74,7 +81,8 @@ class Segmentation:
         if self._masked is None:
             base = self.features.withColumn(
                 "_fd_r4", round_mean_half_away(F.col("fd_cents"), F.col("fd_n"), 4))
-            masked = iqr_mask(base, list(MASKED), MASKED, fences=self.fences)
+            masked = iqr_mask(base, list(MASKED), MASKED, fences=self.fences,
+                              group_cols=self.group_cols)
             self._masked = masked.withColumn(
                 "avg_discount_flight_r4",
                 F.when(F.col("avg_discount_flight").isNotNull(), F.col("_fd_r4"))).drop("_fd_r4")
@@ -82,23 +90,25 @@ class Segmentation:
 
     @property
     def masked(self) -> DataFrame:
-        return self.masked_full.select(*MASKED_COLUMNS)
+        return self.masked_full.select(*self.group_cols, *MASKED_COLUMNS)
 
     @property
     def scores(self) -> DataFrame:
         if self._scores is None:
-            scored = perk_score_columns(self.masked_full)
-            ranked = rank_scores(scored, self.cfg.nulls_first, rows_per_perk=self.cohort_size)
+            scored = perk_score_columns(self.masked_full, self.group_cols)
+            ranked = rank_scores(scored, self.cfg.nulls_first, rows_per_perk=self.cohort_size,
+                                 group_cols=self.group_cols)
             self._scores = stage(ranked) if self._staged else ranked
         return self._scores
 
     @property
     def perk_scores(self) -> DataFrame:
-        return self.scores.select("user_id", *SCORE_COLUMNS, *RANK_COLUMNS)
+        return self.scores.select(*self.group_cols, "user_id", *SCORE_COLUMNS, *RANK_COLUMNS)
 
     @property
     def segments(self) -> DataFrame:
-        return assign_best_rank(self.scores).select("user_id", "segment_perk_assigned")
+        return assign_best_rank(self.scores).select(*self.group_cols, "user_id",
+                                                    "segment_perk_assigned")
 
 
 _SCALED_BY_COHORT = ("max_distance_per_user", "num_of_trips_per_user", "ads_per_km_user")
@@ -110,23 +120,24 @@ def _scaled(x: Column, column: str) -> Column:
                   ).otherwise(minmax_keep_zero(x, lo, hi))
 
 
-def perk_score_columns(masked: DataFrame) -> DataFrame:
+def perk_score_columns(masked: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """The five perk scores (plus the scaled helpers) from masked features.
 
     Distance, trips and dollars-per-km are scaled by the extremes of their
     masked values (before NULLs are replaced by 0), with 0 kept as 0.
     """
+    g = list(group_cols)
     ext = materialize_small(
-        masked.agg(*[F.min(c).alias(f"{c}__lo") for c in _SCALED_BY_COHORT],
-                   *[F.max(c).alias(f"{c}__hi") for c in _SCALED_BY_COHORT]),
-        1, "cohort extremes")
-    d = masked.crossJoin(F.broadcast(ext))
+        masked.groupBy(*g).agg(*[F.min(c).alias(f"{c}__lo") for c in _SCALED_BY_COHORT],
+                               *[F.max(c).alias(f"{c}__hi") for c in _SCALED_BY_COHORT]),
+        MAX_GROUPS, "cohort extremes")
+    d = masked.join(F.broadcast(ext), g) if g else masked.crossJoin(F.broadcast(ext))
     c = F.col
     scaled_trips = _scaled(c("num_of_trips_per_user"), "num_of_trips_per_user")
     ads_scaled = _scaled(c("ads_per_km_user"), "ads_per_km_user")
     r4 = c("avg_discount_flight_r4").cast("double")
     return d.select(
-        "user_id",
+        *g, "user_id",
         F.coalesce(c("avg_luggage_per_user"), F.lit(0.0)).alias("avg_luggage_per_user"),
         (F.coalesce(c("avg_rooms_booked_per_user"), F.lit(0.0))
          + F.coalesce(c("avg_nights_per_user"), F.lit(0.0))).alias("long_crowdy_index"),
@@ -141,30 +152,31 @@ def perk_score_columns(masked: DataFrame) -> DataFrame:
 
 
 def rank_scores(scored: DataFrame, nulls_first: bool = True,
-                rows_per_perk: int | None = None) -> DataFrame:
+                rows_per_perk: int | None = None, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Add the five global descending ranks, ties judged to 9 decimals.
 
     The scores are unpivoted into (user_id, perk, score) so that one
     distributed rank computes all five rankings; the pivot back to one row
     per user carries the other columns along, so no join is needed.
     """
-    others = [c for c in scored.columns if c != "user_id"]
+    g = list(group_cols)
+    others = [c for c in scored.columns if c != "user_id" and c not in g]
     long = scored.select(
-        "user_id",
+        *g, "user_id",
         F.struct(*others).alias("_row"),
         F.explode(F.array(*[
             F.struct(F.lit(label).alias("perk"), F.col(score).alias("score"))
             for label, score, _ in PERKS])).alias("_p"))
-    long = (long.select("user_id", "_row", "_p.perk", "_p.score")
+    long = (long.select(*g, "user_id", "_row", "_p.perk", "_p.score")
             .withColumn("_key", tie_key(F.col("score"))))
-    ranked = rank_desc(long, ["perk"], "_key", "perk_rank", spread_cols=["user_id"],
+    ranked = rank_desc(long, [*g, "perk"], "_key", "perk_rank", spread_cols=["user_id"],
                        nulls_first=nulls_first, rows_per_group=rows_per_perk)
     first = PERKS[0][0]
-    wide = ranked.groupBy("user_id").agg(
+    wide = ranked.groupBy(*g, "user_id").agg(
         F.max(F.when(F.col("perk") == first, F.col("_row"))).alias("_row"),
         *[F.max(F.when(F.col("perk") == label, F.col("perk_rank"))).alias(rank)
           for label, _, rank in PERKS])
-    return wide.select("user_id", *[F.col(f"_row.{c}").alias(c) for c in others],
+    return wide.select(*g, "user_id", *[F.col(f"_row.{c}").alias(c) for c in others],
                        *RANK_COLUMNS)
 
 
