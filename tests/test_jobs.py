@@ -210,3 +210,22 @@ def test_run_segmentation_writes_tables_and_reruns_identically(spark, data_root)
     assert perks == {r[1] for r in first}
     report = {r.stage: r.rows for r in spark.read.parquet(f"{out}/segment_run_report").collect()}
     assert report["assigned_users"] == report["active_users"] == len(first)
+
+
+def test_snapshot_writer_skips_written_months_and_reruns_one(spark, data_root):
+    from wayfarer.sources.tables import load_tables
+    folder = os.path.join(data_root, "sf0.001")
+    t = load_tables(spark, folder)
+    path = tempfile.mkdtemp(prefix="snapshots-") + "/segments"
+    feb, mar = dt.date(2023, 2, 1), dt.date(2023, 3, 1)
+    assert history.write_monthly_snapshots(t, path, months=[feb, mar]) == [feb, mar]
+    assert history.write_monthly_snapshots(t, path, months=[feb, mar]) == []
+    before = _rows(spark.read.parquet(path))
+    assert history.write_monthly_snapshots(t, path, months=[mar], rerun=True) == [mar]
+    assert _rows(spark.read.parquet(path)) == before
+    want = _rows(history.monthly_segment_snapshots(t).where(F.col("month").isin(feb, mar))
+                 .select("user_id", "segment_perk_assigned", "month"))
+    assert _rows(spark.read.parquet(path).select("user_id", "segment_perk_assigned", "month")) == want
+    single = _rows(history.month_snapshot(t, mar).select("user_id", "segment_perk_assigned"))
+    assert single == _rows(spark.read.parquet(path).where(F.col("month") == mar)
+                           .select("user_id", "segment_perk_assigned"))

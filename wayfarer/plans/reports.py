@@ -9,7 +9,13 @@ from wayfarer.config import DEFAULT, PERK_LABELS, RANK_COLUMNS, SCORE_COLUMNS, S
 from wayfarer.operators.joins import skew_safe_left_join
 from wayfarer.operators.masking import fence_row
 from wayfarer.operators.small import materialize_small
-from wayfarer.plans.features import joined_rows, since_cutoff
+from wayfarer.plans.features import (
+    feature_columns,
+    joined_rows,
+    per_user_sums,
+    scaling_bounds,
+    since_cutoff,
+)
 from wayfarer.plans.segmentation import MASKED, Segmentation, affinity_long, assign_best_rank
 from wayfarer.sources.tables import Tables
 
@@ -123,18 +129,48 @@ def campaign_audience(seg: Segmentation, users: DataFrame) -> DataFrame:
     return joined.select("user_id", "segment_perk_assigned", *cols)
 
 
+def windowed_segments(tables: Tables, windows: list[tuple[str, str, str | None]],
+                      cfg: SegmentConfig = DEFAULT) -> DataFrame:
+    """Segmentations of several cohort windows, computed together.
+
+    ``windows`` lists (name, start, end or None); a window's cohort counts the
+    joined rows starting in [start, end).  Each joined row is matched to the
+    windows holding it (a join against the bounded window list), features are
+    summed per (window, user), and fences, extremes and ranks are computed per
+    window.  Whole-table scaling bounds are shared, as in separate runs.
+    """
+    spark = tables.sessions.sparkSession
+    earliest = min(w[1] for w in windows)
+    rows = joined_rows(tables, cfg.with_(cutoff=earliest, until=None))
+    wins = spark.createDataFrame(
+        [(name, start, end) for name, start, end in windows],
+        "window string, _ws string, _we string").select(
+        "window", F.col("_ws").cast("timestamp_ntz").alias("_ws"),
+        F.col("_we").cast("timestamp_ntz").alias("_we"))
+    inside = (F.col("session_start") >= F.col("_ws")) & \
+        (F.col("_we").isNull() | (F.col("session_start") < F.col("_we")))
+    tagged = rows.join(F.broadcast(wins), inside)
+    sums = per_user_sums(tagged, keys=("window", "user_id"))
+    features = feature_columns(sums, scaling_bounds(tables), keys=("window", "user_id"))
+    features = features.where(F.col("n_rows") > cfg.more_than)
+    return Segmentation(tables, cfg, features=features, group_cols=("window",)).segments
+
+
 def segment_changes_between_cutoffs(tables: Tables, before: str = "2023-01-04 00:00:00",
                                     after: str = "2023-03-01 00:00:00",
                                     cfg: SegmentConfig = DEFAULT) -> DataFrame:
-    """Users whose perk differs between two cohort cutoffs (NULL = not in that cohort)."""
-    a = Segmentation(tables, cfg.with_(cutoff=before)).segments.select(
-        F.col("user_id").alias("_ua"), F.col("segment_perk_assigned").alias("label_before"))
-    b = Segmentation(tables, cfg.with_(cutoff=after)).segments.select(
-        F.col("user_id").alias("_ub"), F.col("segment_perk_assigned").alias("label_after"))
-    j = a.join(b, F.col("_ua").eqNullSafe(F.col("_ub")), "full")
-    user = F.when(F.col("label_before").isNotNull(), F.col("_ua")).otherwise(F.col("_ub"))
-    return (j.where(~F.col("label_before").eqNullSafe(F.col("label_after")))
-            .select(user.alias("user_id"), "label_before", "label_after"))
+    """Users whose perk differs between two cohort cutoffs (NULL = not in that cohort).
+
+    Both runs are computed in one pass; the labels are then paired per user
+    with a grouped aggregation (no join), so a user id present in both runs
+    meets its other label in the same group.
+    """
+    until = cfg.until
+    both = windowed_segments(tables, [("before", before, until), ("after", after, until)], cfg)
+    paired = both.groupBy("user_id").agg(
+        F.max(F.when(F.col("window") == "before", F.col("segment_perk_assigned"))).alias("label_before"),
+        F.max(F.when(F.col("window") == "after", F.col("segment_perk_assigned"))).alias("label_after"))
+    return paired.where(~F.col("label_before").eqNullSafe(F.col("label_after")))
 
 
 def segment_run_report(tables: Tables, cfg: SegmentConfig = DEFAULT,
