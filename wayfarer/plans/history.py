@@ -223,3 +223,17 @@ def update_history(spark: SparkSession, history_path: str, snapshots_path: str)
         merged.add(month)
         done.append(month)
     return done
+
+
+def segment_stability(snapshots: DataFrame) -> DataFrame:
+    """Per perk and snapshot month: members, members keeping the perk next month, and the share.
+
+    Built on the transition counts, so it reads each snapshot row once; the
+    last snapshot month has no following month and so no row.
+    """
+    t = segment_transitions(snapshots).where(F.col("from_perk").isNotNull())
+    return (t.groupBy(F.col("from_month").alias("month"), F.col("from_perk").alias("perk"))
+            .agg(F.sum("users").cast("long").alias("members"),
+                 F.sum(F.when(F.col("to_perk") == F.col("from_perk"), F.col("users")).otherwise(0))
+                 .cast("long").alias("kept"))
+            .withColumn("share", F.col("kept").cast("double") / F.col("members").cast("double")))

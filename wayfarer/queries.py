@@ -359,3 +359,10 @@ def stream_active_cohort(spark: SparkSession, folder: str) -> DataFrame:
     streams.run_active_cohort(_session_stream(spark, folder), read_table(spark, folder, "hotels"),
                               read_table(spark, folder, "flights"), out, f"{out}/_checkpoint")
     return streams.active_cohort_table(spark, out)
+
+
+def segment_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each perk's members who keep it at the next month end."""
+    from wayfarer.session import stage
+    snaps = stage(history.monthly_segment_snapshots(load_tables(spark, folder)))
+    return history.segment_stability(snaps)
