@@ -36,8 +36,7 @@ def test_job_matches_duckdb_small(spark, data_root, name):
 
 @pytest.mark.parametrize("name", CORE)
 def test_core_matches_duckdb_on_odd_rows(spark, data_root, name):
-    folder = os.path.join(os.path.dirname(data_root.rstrip("/")), "testdata", "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd tables next to the scale folders")
     problems = compare(getattr(queries, name)(spark, folder), folder, _statement(name))
