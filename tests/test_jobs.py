@@ -229,3 +229,16 @@ def test_snapshot_writer_skips_written_months_and_reruns_one(spark, data_root):
     single = _rows(history.month_snapshot(t, mar).select("user_id", "segment_perk_assigned"))
     assert single == _rows(spark.read.parquet(path).where(F.col("month") == mar)
                            .select("user_id", "segment_perk_assigned"))
+
+
+def test_grouped_snapshots_agree_on_both_paths(spark, data_root):
+    from wayfarer.sources.tables import load_tables
+    folder = os.path.join(data_root, "sf0.001")
+    t = load_tables(spark, folder)
+    months = history.snapshot_months(t)[2:5]
+    feats = history.snapshot_features(t, months)
+    fast = Segmentation(t, features=feats, group_cols=("month",))
+    slow = Segmentation(t, features=feats, group_cols=("month",))
+    slow.cohort_size = None
+    assert _rows(fast.segments) == _rows(slow.segments)
+    assert _rows(fast.fences.drop("_ord")) == _rows(slow.fences.drop("_ord"))

@@ -9,9 +9,10 @@ before returning).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfarer.plans import activity, approx, history, ingest, metrics, quality, reports
-from wayfarer.session import scratch_path
+from wayfarer.session import scratch_path, stage
 from wayfarer.streaming import sessions as streams
 from wayfarer.plans.features import user_features as _user_features
 from wayfarer.plans.segmentation import Segmentation
@@ -26,7 +27,6 @@ def _seg(spark: SparkSession, folder: str) -> Segmentation:
 
 def segment_users(spark: SparkSession, folder: str) -> DataFrame:
     """The perk assigned to every active user, ordered by user_id."""
-    from pyspark.sql import functions as F
     return _seg(spark, folder).segments.orderBy(F.col("user_id").asc_nulls_last())
 
 
@@ -300,13 +300,11 @@ def monthly_segment_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_history(spark: SparkSession, folder: str) -> DataFrame:
-    from wayfarer.session import stage
     snaps = stage(history.monthly_segment_snapshots(load_tables(spark, folder)))
     return history.segment_history(snaps)
 
 
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    from wayfarer.session import stage
     snaps = stage(history.monthly_segment_snapshots(load_tables(spark, folder)))
     return history.segment_transitions(snaps)
 
@@ -363,6 +361,5 @@ def stream_active_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each perk's members who keep it at the next month end."""
-    from wayfarer.session import stage
     snaps = stage(history.monthly_segment_snapshots(load_tables(spark, folder)))
     return history.segment_stability(snaps)
