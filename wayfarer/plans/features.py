@@ -19,6 +19,7 @@ from wayfarer.config import DEFAULT, SegmentConfig
 from wayfarer.functions.geo import haversine_km, km_to_mm
 from wayfarer.functions.numeric import exact_mean
 from wayfarer.operators.bounds import column_bounds
+from wayfarer.operators.joins import skew_safe_left_join
 from wayfarer.sources.tables import Tables
 
 SESSION_COLUMNS = [
@@ -84,11 +85,13 @@ def joined_rows(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     (a shuffle would send all their NULL keys to one task) and get NULL
     booking and home columns.  Home coordinates only matter for the distance
     of a booked flight, so only sessions with a trip are joined to users;
-    user_id is unique there, so no row is multiplied.
+    user_id is unique there, so no row is multiplied, and a user holding a
+    large share of the sessions is looked up by broadcast, not in one task.
     """
     sessions = since_cutoff(tables.sessions.select(*SESSION_COLUMNS), cfg)
-    home = tables.users.select("user_id", "home_airport_lat", "home_airport_lon")
-    keyed = sessions.where(F.col("trip_id").isNotNull()).join(home, "user_id", "left")
+    keyed = skew_safe_left_join(sessions.where(F.col("trip_id").isNotNull()), tables.users,
+                                "user_id", ["home_airport_lat", "home_airport_lon"],
+                                spread_cols=["trip_id"])
     unkeyed = sessions.where(F.col("trip_id").isNull())
     h = tables.hotels.select(*HOTEL_COLUMNS).where(F.col("trip_id").isNotNull())
     f = tables.flights.select(*FLIGHT_COLUMNS).where(F.col("trip_id").isNotNull())
