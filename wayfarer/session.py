@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -62,9 +63,15 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run's output."""
+    """A fresh folder under the shared checkpoint folder for one run's output.
+
+    On a cluster the folder must be the shared ``spark.checkpoint.dir``; only a
+    local-mode session without one falls back to a new temporary folder.
+    """
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an explicit output path instead")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; pass an explicit output path instead")
+        root = tempfile.mkdtemp(prefix="wayfarer-")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
