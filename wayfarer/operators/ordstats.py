@@ -32,7 +32,8 @@ from wayfarer.session import stage
 
 DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 10_000
-# Groups ranked or summarised together (perks, features): a small fixed set.
+# Groups ranked or summarised together (perks or features, times snapshot
+# months at most): the bound on every per-group statistics table collected.
 MAX_GROUPS = 4096
 # Up to this many rows per group, one task per group can sort them directly:
 # the window path below is used, with the same results and far fewer jobs.
@@ -68,7 +69,9 @@ def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
 
     Returns ``group_cols + [value_col, "cnt", "below", "n"]``: ``cnt`` rows
     carry the value, ``below`` rows of the group carry a strictly smaller
-    value, ``n`` is the group's non-NULL row count.
+    value, ``n`` is the group's non-NULL row count.  When ``rows_per_group``
+    is known to be at most ``SMALL_GROUP_ROWS``, one window per group gives
+    the same positions in a single plan.
     """
     g = list(group_cols)
     if _is_small(rows_per_group):
@@ -140,14 +143,13 @@ def rank_desc(df: DataFrame, group_cols: list[str], key_col: str, out_col: str,
     ranked = (pos.join(F.broadcast(stats.select(*g, "_nulls")), g)
               .select(*g, key_col, "cnt", "n", rank.cast("long").alias(out_col)))
     out = split_hot_lookup_join(df, ranked, g + [key_col], out_col, spread_cols=spread_cols)
-    null_rank = F.lit(1).cast("long") if nulls_first else None
-    if null_rank is None:
+    if nulls_first:
+        null_rank = F.lit(1).cast("long")
+    else:
         out = out.join(F.broadcast(stats.select(*g, "_nonnull")), g)
         null_rank = (F.col("_nonnull") + 1).cast("long")
-        return out.withColumn(out_col, F.when(F.col(key_col).isNull(), null_rank)
-                              .otherwise(F.col(out_col))).drop("_nonnull")
-    return out.withColumn(out_col, F.when(F.col(key_col).isNull(), null_rank)
-                          .otherwise(F.col(out_col)))
+    out = out.withColumn(out_col, F.when(F.col(key_col).isNull(), null_rank).otherwise(F.col(out_col)))
+    return out if nulls_first else out.drop("_nonnull")
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
