@@ -17,7 +17,9 @@ from pyspark.sql.utils import AnalysisException
 from wayfarer.config import DEFAULT, SegmentConfig
 from wayfarer.operators.small import materialize_small
 from wayfarer.plans.features import feature_columns, joined_rows, per_user_sums, scaling_bounds
-from wayfarer.plans.segmentation import Segmentation
+from wayfarer.config import RANK_COLUMNS, SCORE_COLUMNS
+from wayfarer.operators.ordstats import exact_quantiles
+from wayfarer.plans.segmentation import Segmentation, affinity_long
 from wayfarer.sources.sinks import write_table
 from wayfarer.sources.tables import Tables
 
@@ -79,9 +81,33 @@ def snapshots_for(tables: Tables, months: list[dt.date], cfg: SegmentConfig = DE
     if not months:
         spark = tables.sessions.sparkSession
         return spark.createDataFrame([], "month date, user_id bigint, segment_perk_assigned string")
-    seg = Segmentation(tables, cfg, features=snapshot_features(tables, months, cfg),
-                       group_cols=("month",))
-    return seg.segments
+    return snapshot_segmentation(tables, months, cfg).segments
+
+
+def snapshot_segmentation(tables: Tables, months: list[dt.date],
+                          cfg: SegmentConfig = DEFAULT) -> Segmentation:
+    """The grouped segmentation run behind the month-end snapshots."""
+    return Segmentation(tables, cfg, features=snapshot_features(tables, months, cfg),
+                        group_cols=("month",))
+
+
+def perk_score_drift(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
+    """Per snapshot month and perk: cohort users, NULL scores and exact score quartiles.
+
+    Shows how the score distributions behind the ranks move from one month
+    end to the next; quartiles are exact, computed per (month, perk) group.
+    """
+    seg = snapshot_segmentation(tables, snapshot_months(tables), cfg)
+    long = affinity_long(seg.scores.select("month", "user_id", *SCORE_COLUMNS, *RANK_COLUMNS),
+                         keys=("month",))
+    q = exact_quantiles(long, ["month", "perk"], "score",
+                        {"q1": 0.25, "median": 0.5, "q3": 0.75},
+                        rows_per_group=seg.cohort_size)
+    sizes = long.groupBy("month", "perk").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum(F.when(F.col("score").isNull(), 1).otherwise(0)).cast("long").alias("null_scores"))
+    return sizes.join(q.drop("non_null"), ["month", "perk"], "left").select(
+        "month", "perk", "users", "null_scores", "q1", "median", "q3")
 
 
 def monthly_segment_snapshots(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:

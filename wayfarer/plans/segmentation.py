@@ -180,15 +180,15 @@ def rank_scores(scored: DataFrame, nulls_first: bool = True,
                        *RANK_COLUMNS)
 
 
-def affinity_long(scores: DataFrame) -> DataFrame:
-    """One row per user and perk with its score and rank."""
+def affinity_long(scores: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per user and perk with its score and rank (plus any group ``keys``)."""
     return scores.select(
-        "user_id",
+        *keys, "user_id",
         F.explode(F.array(*[
             F.struct(F.lit(label).alias("perk"), F.col(score).alias("score"),
                      F.col(rank).alias("perk_rank"))
             for label, score, rank in PERKS])).alias("_p")
-    ).select("user_id", "_p.perk", "_p.score", "_p.perk_rank")
+    ).select(*keys, "user_id", "_p.perk", "_p.score", "_p.perk_rank")
 
 
 def assign_best_rank(scores: DataFrame) -> DataFrame:

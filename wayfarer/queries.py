@@ -363,3 +363,8 @@ def segment_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each perk's members who keep it at the next month end."""
     snaps = stage(history.monthly_segment_snapshots(load_tables(spark, folder)))
     return history.segment_stability(snaps)
+
+
+def perk_score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles of each perk score at every month-end snapshot."""
+    return history.perk_score_drift(load_tables(spark, folder))
