@@ -242,3 +242,15 @@ def test_grouped_snapshots_agree_on_both_paths(spark, data_root):
     slow.cohort_size = None
     assert _rows(fast.segments) == _rows(slow.segments)
     assert _rows(fast.fences.drop("_ord")) == _rows(slow.fences.drop("_ord"))
+
+
+def test_stream_user_activity_equals_batch_over_micro_batches(spark, data_root):
+    from tests.compare import compare
+    from wayfarer.plans.activity_sql import STREAM_USER_ACTIVITY
+    folder = os.path.join(data_root, "sf0.001")
+    src = _split_sessions(spark, folder, parts=3)
+    out = tempfile.mkdtemp(prefix="stream-users-")
+    streams.run_user_activity(streams.session_stream(spark, src + "/*", max_files_per_trigger=1),
+                              out, f"{out}/_ck")
+    problems = compare(streams.user_activity_table(spark, out), folder, STREAM_USER_ACTIVITY)
+    assert not problems, problems
