@@ -254,3 +254,18 @@ def test_stream_user_activity_equals_batch_over_micro_batches(spark, data_root):
                               out, f"{out}/_ck")
     problems = compare(streams.user_activity_table(spark, out), folder, STREAM_USER_ACTIVITY)
     assert not problems, problems
+
+
+def test_empty_range_policy_zero_lets_a_degenerate_month_run(spark, data_root):
+    from wayfarer.config import SegmentConfig
+    from wayfarer.sources.tables import load_tables
+    folder = os.path.join(data_root, "odd")
+    t = load_tables(spark, folder)
+    january = dt.date(2023, 1, 1)
+    with pytest.raises(Exception, match="empty scaling range"):
+        history.month_snapshot(t, january).collect()
+    rows = history.month_snapshot(t, january, SegmentConfig(empty_range="zero")).collect()
+    assert rows and all(r.segment_perk_assigned for r in rows)
+    february = dt.date(2023, 2, 1)
+    assert _rows(history.month_snapshot(t, february, SegmentConfig(empty_range="zero"))) == \
+        _rows(history.month_snapshot(t, february))

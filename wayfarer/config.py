@@ -27,6 +27,9 @@ class SegmentConfig:
     ``more_than``: a user is active with more than this many joined rows.
     ``fence_factor``: k in the fences Q1 - k*IQR and Q3 + k*IQR.
     ``nulls_first``: NULL scores rank ahead of every number.
+    ``empty_range``: what scaling by the cohort's extremes does when they are
+    equal: ``"fail"`` stops the run (the default: a silent NULL would put every
+    user first in the cancellation ranking), ``"zero"`` scales every value to 0.
     """
 
     cutoff: str = "2023-01-04 00:00:00"
@@ -34,6 +37,7 @@ class SegmentConfig:
     more_than: int = 7
     fence_factor: float = 1.5
     nulls_first: bool = True
+    empty_range: str = "fail"
 
     def with_(self, **changes) -> "SegmentConfig":
         return replace(self, **changes)

@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.config import DEFAULT, PERK_LABELS, PERKS, RANK_COLUMNS, SCORE_COLUMNS, SegmentConfig
-from wayfarer.functions.numeric import minmax_keep_zero, round_mean_half_away, tie_key
+from wayfarer.functions.numeric import (
+    fail_if_empty_range,
+    minmax_keep_zero,
+    round_mean_half_away,
+    tie_key,
+)
 from wayfarer.operators.masking import approx_iqr_fences, iqr_fences, iqr_mask
 from wayfarer.operators.ordstats import rank_desc
 from wayfarer.operators.ordstats import MAX_GROUPS
@@ -95,7 +100,7 @@ class Segmentation:
     @property
     def scores(self) -> DataFrame:
         if self._scores is None:
-            scored = perk_score_columns(self.masked_full, self.group_cols)
+            scored = perk_score_columns(self.masked_full, self.group_cols, self.cfg.empty_range)
             ranked = rank_scores(scored, self.cfg.nulls_first, rows_per_perk=self.cohort_size,
                                  group_cols=self.group_cols)
             self._scores = stage(ranked) if self._staged else ranked
@@ -114,13 +119,19 @@ class Segmentation:
 _SCALED_BY_COHORT = ("max_distance_per_user", "num_of_trips_per_user", "ads_per_km_user")
 
 
-def _scaled(x: Column, column: str) -> Column:
+def _scaled(x: Column, column: str, empty_range: str = "fail") -> Column:
     lo, hi = F.col(f"{column}__lo"), F.col(f"{column}__hi")
-    return F.when(hi == lo, F.raise_error(F.lit(f"empty scaling range for {column}: max equals min"))
-                  ).otherwise(minmax_keep_zero(x, lo, hi))
+    if empty_range == "zero":
+        degenerate = F.when(x.isNotNull(), F.lit(0.0))
+    elif empty_range == "fail":
+        degenerate = fail_if_empty_range(lo, hi, column)
+    else:
+        raise ValueError(f"unknown empty_range policy {empty_range!r}")
+    return F.when(hi == lo, degenerate).otherwise(minmax_keep_zero(x, lo, hi))
 
 
-def perk_score_columns(masked: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+def perk_score_columns(masked: DataFrame, group_cols: tuple[str, ...] = (),
+                       empty_range: str = "fail") -> DataFrame:
     """The five perk scores (plus the scaled helpers) from masked features.
 
     Distance, trips and dollars-per-km are scaled by the extremes of their
@@ -133,15 +144,16 @@ def perk_score_columns(masked: DataFrame, group_cols: tuple[str, ...] = ()) -> D
         MAX_GROUPS, "cohort extremes")
     d = masked.join(F.broadcast(ext), g) if g else masked.crossJoin(F.broadcast(ext))
     c = F.col
-    scaled_trips = _scaled(c("num_of_trips_per_user"), "num_of_trips_per_user")
-    ads_scaled = _scaled(c("ads_per_km_user"), "ads_per_km_user")
+    scaled_trips = _scaled(c("num_of_trips_per_user"), "num_of_trips_per_user", empty_range)
+    ads_scaled = _scaled(c("ads_per_km_user"), "ads_per_km_user", empty_range)
     r4 = c("avg_discount_flight_r4").cast("double")
     return d.select(
         *g, "user_id",
         F.coalesce(c("avg_luggage_per_user"), F.lit(0.0)).alias("avg_luggage_per_user"),
         (F.coalesce(c("avg_rooms_booked_per_user"), F.lit(0.0))
          + F.coalesce(c("avg_nights_per_user"), F.lit(0.0))).alias("long_crowdy_index"),
-        _scaled(F.coalesce(c("max_distance_per_user"), F.lit(0.0)), "max_distance_per_user")
+        _scaled(F.coalesce(c("max_distance_per_user"), F.lit(0.0)), "max_distance_per_user",
+                empty_range)
         .alias("scaled_max_distance"),
         scaled_trips.alias("scaled_num_trips"),
         (scaled_trips + c("cancellation_proportion")).alias("free_cancel_index"),
