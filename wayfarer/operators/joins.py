@@ -6,10 +6,10 @@ Three kinds of skew occur in booking data:
   sends every NULL key to the same task.  ``join_bookings`` therefore joins
   only the keyed sessions and adds the unkeyed ones back with NULL booking
   columns; they never enter the shuffle.
-* One shared account can hold a tenth or more of all sessions.  Home
-  coordinates are only needed for sessions that booked a flight, so
-  ``attach_home`` is applied to the booked rows only, and adaptive execution
-  splits any partition that is still skewed.
+* One shared account can hold a tenth or more of all sessions.
+  ``skew_safe_left_join`` counts key frequencies first (partial aggregation)
+  and broadcasts the dimension rows of the few very common keys, so no task
+  receives the shared account's rows through a shuffle.
 * A score value (say 0) can be held by a third of all users.  Joining ranks
   back by value would put those rows in one task; ``split_hot_lookup_join``
   broadcasts the few very common keys (their number is bounded by
@@ -98,21 +98,3 @@ def join_bookings(sessions: DataFrame, hotels: DataFrame, flights: DataFrame) ->
     extra = [c for c in joined.columns if c not in sessions.columns]
     filler = [F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in extra]
     return joined.select(*sessions.columns, *extra).unionByName(unkeyed.select("*", *filler))
-
-
-def attach_home(rows: DataFrame, users: DataFrame, needs_home: "F.Column | None" = None,
-                columns: tuple[str, ...] = ("home_airport_lat", "home_airport_lon")) -> DataFrame:
-    """Left-join the users' home columns on ``user_id``.
-
-    ``user_id`` is unique in ``users``, so the row count does not change.  When
-    ``needs_home`` is given, only rows for which it is true are joined; the
-    others get NULL home columns without being shuffled.
-    """
-    u = users.select("user_id", *columns)
-    if needs_home is None:
-        return rows.join(u, "user_id", "left")
-    marked = rows.withColumn("_needs_home", F.coalesce(needs_home, F.lit(False)))
-    need = marked.where(F.col("_needs_home")).drop("_needs_home").join(u, "user_id", "left")
-    rest = marked.where(~F.col("_needs_home")).drop("_needs_home").select(
-        "*", *[F.lit(None).cast(users.schema[c].dataType).alias(c) for c in columns])
-    return need.unionByName(rest)
