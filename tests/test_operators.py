@@ -15,6 +15,7 @@ from wayfarer.functions.numeric import round_mean_half_away
 from wayfarer.operators.joins import join_bookings, skew_safe_left_join, split_hot_lookup_join
 from wayfarer.operators.masking import iqr_mask
 from wayfarer.operators.ordstats import exact_quantiles, rank_desc
+from wayfarer.operators.small import SummaryTooLarge, with_constants
 from wayfarer.plans import metrics
 from wayfarer.plans.features import all_user_features, since_cutoff
 from wayfarer.plans.segmentation import Segmentation
@@ -187,3 +188,27 @@ def test_empty_cohort_gives_empty_result(spark):
     out = seg.segments
     assert out.collect() == []
     assert [f.name for f in out.schema.fields] == ["user_id", "segment_perk_assigned"]
+
+
+def test_with_constants_keeps_types_and_nulls(spark):
+    import decimal
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    row = spark.createDataFrame([(decimal.Decimal("1.50"), None, 2.5)],
+                                "lo decimal(10,2), hi bigint, f double")
+    out = with_constants(df, row)
+    assert out.schema["lo"].dataType.simpleString() == "decimal(10,2)"
+    assert out.schema["hi"].dataType.simpleString() == "bigint"
+    assert [tuple(r) for r in out.orderBy("x").collect()] == [
+        (1, decimal.Decimal("1.50"), None, 2.5), (2, decimal.Decimal("1.50"), None, 2.5)]
+    two = spark.createDataFrame([(1,), (2,)], "lo int")
+    with pytest.raises(SummaryTooLarge):
+        with_constants(df, two)
+
+
+def test_threshold_sweep_counts_users_above_each_threshold(spark):
+    s = [session(i, 1) for i in range(3)] + [session(10 + i, 2) for i in range(5)]
+    s += [session(100 + i, 3) for i in range(40)]
+    t = tables(spark, s, [], [], [user(1), user(2), user(3)])
+    got = {r.threshold: (r.users, r.joined_rows)
+           for r in metrics.cohort_threshold_sweep(t, SegmentConfig(), range(0, 6)).collect()}
+    assert got == {0: (3, 48), 1: (3, 48), 2: (3, 48), 3: (2, 45), 4: (2, 45), 5: (1, 40)}

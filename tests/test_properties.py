@@ -35,5 +35,16 @@ def test_distributed_plan_has_no_python_and_no_single_partition(spark, data_root
     ranked = rank_scores(perk_score_columns(seg.masked_full), rows_per_perk=None)
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "BroadcastHashJoin" in plan
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "SinglePartition", "CartesianProduct"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "SinglePartition", "CartesianProduct",
+                "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def test_feature_and_label_plans_attach_statistics_without_joins(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    from wayfarer.plans.features import user_features
+    seg = Segmentation(load_tables(spark, folder))
+    for df in (user_features(seg.tables), seg.masked, seg.segments):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "SinglePartition"):
+            assert bad not in plan, bad

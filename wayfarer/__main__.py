@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import sys
 
-from pyspark import SparkConf
-
 from wayfarer.plans import history, ingest, runs
 from wayfarer.session import build_session
 from wayfarer.sources.tables import load_tables
@@ -23,9 +21,9 @@ def main(argv: list[str]) -> int:
         print(__doc__)
         return 2
     job, src, out = argv
-    # spark-submit names the cluster's master; a plain ``python -m`` run is local
-    master = None if SparkConf().get("spark.master", None) else "local[*]"
-    spark = build_session(master=master, shuffle_partitions=200)
+    # spark-submit names the cluster's master and shuffle width; a plain
+    # ``python -m`` run is local with 200 shuffle partitions
+    spark = build_session(shuffle_partitions=200)
     if job == "segment":
         print(runs.run_segmentation(spark, src, out))
     elif job == "ingest":

@@ -12,7 +12,7 @@ def column_bounds(df: DataFrame, columns: list[str], prefix: str = "") -> DataFr
     A single aggregate with partial aggregation on every partition: each
     task emits one row, so the final merge handles as many rows as there are
     input partitions, whatever the table size.  The row is meant to be
-    attached to large tables with ``crossJoin(broadcast(...))``.
+    attached to large tables as constants (``small.with_constants``).
     """
     aggs = []
     for c in columns:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.operators.small import materialize_small
+from wayfarer.operators.small import materialize_small, with_constants
 
 HOT_SHARE = 1024
 SPREAD = 256
@@ -75,7 +75,7 @@ def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str, columns: list[
     """
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
     total = materialize_small(counts.agg(F.sum("cnt").alias("n")), 1, "row total")
-    counts = counts.crossJoin(F.broadcast(total))
+    counts = with_constants(counts, total, what="row total")
     lookup = dim.select(key, *columns).join(counts.where(F.col(key).isNotNull()), key)
     spread_cols = spread_cols or [c for c in big.columns if c != key][:1] or [key]
     return split_hot_lookup_join(big, lookup, [key], columns, spread_cols=spread_cols,

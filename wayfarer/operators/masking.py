@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.ordstats import exact_quantiles
-from wayfarer.operators.small import materialize_small
+from wayfarer.operators.small import materialize_small, with_constants
 
 # Separate fence sets computed together (e.g. one per snapshot month).
 MAX_FENCE_GROUPS = 1200
@@ -27,8 +27,9 @@ def iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5,
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "feature string, _ord int")
     groups = names
     if g:
-        groups = materialize_small(df.select(*g).distinct(), MAX_FENCE_GROUPS, "fence groups") \
-            .crossJoin(names)
+        every_feature = F.explode(F.array(*[F.lit(c) for c in columns]))
+        groups = (materialize_small(df.select(*g).distinct(), MAX_FENCE_GROUPS, "fence groups")
+                  .select(*g, every_feature.alias("feature")))
     q = exact_quantiles(long, g + ["feature"], "value", {"q1": 0.25, "q3": 0.75}, groups=groups,
                         rows_per_group=rows)
     iqr = F.col("q3") - F.col("q1")
@@ -107,7 +108,7 @@ def iqr_mask(df: DataFrame, columns: list[str], renames: dict[str, str] | None =
     if group_cols:
         joined = df.join(F.broadcast(row), list(group_cols), "left")
     else:
-        joined = df.crossJoin(F.broadcast(row))
+        joined = with_constants(df, row, what="fences")
     out = []
     for c in df.columns:
         if c in columns:

@@ -169,9 +169,9 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     sizes = pos.select(*g, "n").distinct()
     if not _is_small(rows_per_group):
         sizes = materialize_small(sizes, MAX_GROUPS, "quantile group sizes")
-    spark = df.sparkSession
-    prob_df = spark.createDataFrame([(k, float(p)) for k, p in probs.items()], "_q string, _p double")
-    targets = (sizes.crossJoin(F.broadcast(prob_df))
+    every_prob = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("_q"), F.lit(float(p)).alias("_p")) for k, p in probs.items()]))
+    targets = (sizes.select("*", every_prob.alias("_qp")).select(*sizes.columns, "_qp.*")
                .withColumn("_rn", (F.col("n") - 1).cast("double") * F.col("_p"))
                .withColumn("_lo_i", F.floor("_rn").cast("long"))
                .withColumn("_hi_i", F.ceil("_rn").cast("long"))

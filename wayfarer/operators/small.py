@@ -11,6 +11,7 @@ than promised fails loudly instead of flooding the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class SummaryTooLarge(RuntimeError):
@@ -23,3 +24,21 @@ def materialize_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     if len(rows) > max_rows:
         raise SummaryTooLarge(f"{what}: more than {max_rows} rows")
     return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def with_constants(df: DataFrame, *rows: DataFrame, what: str = "constants") -> DataFrame:
+    """Add the columns of one-row tables (whole-table extremes, fences) to ``df``.
+
+    Each table is computed once and must hold exactly one row; its values
+    become typed literals of the plan.  Catalyst folds them into the
+    expressions that use them, so attaching a statistic needs no join and
+    every partition of ``df`` is processed on its own.
+    """
+    consts = []
+    for row_df in rows:
+        got = row_df.limit(2).collect()
+        if len(got) != 1:
+            raise SummaryTooLarge(f"{what}: expected one row, got {len(got)}")
+        consts += [F.lit(got[0][f.name]).cast(f.dataType).alias(f.name)
+                   for f in row_df.schema.fields]
+    return df.select("*", *consts)

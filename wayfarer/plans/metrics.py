@@ -18,6 +18,7 @@ from wayfarer.operators.bounds import column_bounds
 from wayfarer.operators.joins import join_bookings, skew_safe_left_join
 from wayfarer.operators.masking import iqr_mask
 from wayfarer.operators.ordstats import rank_desc
+from wayfarer.operators.small import with_constants
 from wayfarer.plans.features import (
     FLIGHT_COLUMNS,
     HOTEL_COLUMNS,
@@ -144,7 +145,13 @@ def cohort_threshold_sweep(tables: Tables, cfg: SegmentConfig = DEFAULT,
                                F.sum("n_rows").alias("_rows")))
     spark = tables.sessions.sparkSession
     ts = spark.createDataFrame([(t,) for t in thresholds], "threshold int")
-    swept = (ts.crossJoin(F.broadcast(hist)).where(F.col("_n") > F.col("threshold"))
+    # a histogram bin of n joined rows counts towards every threshold below n
+    lo = min(thresholds)
+    steps = F.sequence(F.lit(lo).cast("long"), F.col("_n").cast("long") - 1)
+    swept = (hist.where(F.col("_n") > lo)
+             .withColumn("threshold", F.explode(steps))
+             .withColumn("threshold", F.col("threshold").cast("int"))
+             .where(F.col("threshold").isin(list(thresholds)))
              .groupBy("threshold").agg(F.sum("_users").alias("users"),
                                        F.sum("_rows").alias("joined_rows")))
     return (ts.join(swept, "threshold", "left")
@@ -188,7 +195,8 @@ def scaled_flight_values(tables: Tables) -> DataFrame:
     """Every flight's fare and checked bags min-max scaled against the whole table."""
     flights = tables.flights
     b = column_bounds(flights, ["base_fare_usd", "checked_bags"])
-    d = flights.select("trip_id", "base_fare_usd", "checked_bags").crossJoin(F.broadcast(b))
+    d = with_constants(flights.select("trip_id", "base_fare_usd", "checked_bags"), b,
+                       what="flight bounds")
 
     def scaled(c: str):
         lo, hi = F.col(f"{c}_lo"), F.col(f"{c}_hi")

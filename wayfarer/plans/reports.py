@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfarer.config import DEFAULT, PERK_LABELS, RANK_COLUMNS, SCORE_COLUMNS, SegmentConfig
 from wayfarer.operators.joins import skew_safe_left_join
 from wayfarer.operators.masking import fence_row
-from wayfarer.operators.small import materialize_small
+from wayfarer.operators.small import materialize_small, with_constants
 from wayfarer.plans.features import (
     feature_columns,
     joined_rows,
@@ -36,7 +36,7 @@ def segment_sizes(seg: Segmentation) -> DataFrame:
     counts = seg.segments.groupBy("segment_perk_assigned").agg(F.count(F.lit(1)).alias("users"))
     counts = materialize_small(counts, len(PERK_LABELS), "segment sizes")
     total = counts.agg(F.sum("users").alias("_total"))
-    return counts.crossJoin(total).select(
+    return with_constants(counts, total, what="cohort size").select(
         "segment_perk_assigned", "users",
         (F.col("users").cast("double") / F.col("_total").cast("double")).alias("share"))
 
@@ -63,7 +63,7 @@ def outlier_counts(seg: Segmentation) -> DataFrame:
     """Per masked feature: values before masking, values masked, below and above."""
     columns = list(MASKED)
     row = fence_row(seg.fences, columns)
-    d = seg.features.select(*columns).crossJoin(F.broadcast(row))
+    d = with_constants(seg.features.select(*columns), row, what="fences")
     aggs = []
     for c in columns:
         below = F.col(c) < F.col(f"{c}__lower")

@@ -19,7 +19,7 @@ from wayfarer.functions.numeric import (
 from wayfarer.operators.masking import approx_iqr_fences, iqr_fences, iqr_mask
 from wayfarer.operators.ordstats import rank_desc
 from wayfarer.operators.ordstats import MAX_GROUPS
-from wayfarer.operators.small import materialize_small
+from wayfarer.operators.small import materialize_small, with_constants
 from wayfarer.plans.features import cohort_features
 from wayfarer.session import stage
 from wayfarer.sources.tables import Tables
@@ -142,7 +142,7 @@ def perk_score_columns(masked: DataFrame, group_cols: tuple[str, ...] = (),
         masked.groupBy(*g).agg(*[F.min(c).alias(f"{c}__lo") for c in _SCALED_BY_COHORT],
                                *[F.max(c).alias(f"{c}__hi") for c in _SCALED_BY_COHORT]),
         MAX_GROUPS, "cohort extremes")
-    d = masked.join(F.broadcast(ext), g) if g else masked.crossJoin(F.broadcast(ext))
+    d = masked.join(F.broadcast(ext), g) if g else with_constants(masked, ext, what="cohort extremes")
     c = F.col
     scaled_trips = _scaled(c("num_of_trips_per_user"), "num_of_trips_per_user", empty_range)
     ads_scaled = _scaled(c("ads_per_km_user"), "ads_per_km_user", empty_range)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -9,32 +10,55 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+# Session settings the jobs rely on; a value the cluster already names wins.
+RUNTIME_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
+}
+STATIC_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # checkpoint files of staged tables are removed once nothing refers to them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def launched_by_spark_submit() -> bool:
+    """True when spark-submit (or a Spark shell) started this Python process."""
+    return "PYSPARK_GATEWAY_PORT" in os.environ
+
+
+def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   app_name: str = "wayfarer", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
-    Adaptive execution is on so that shuffle partitions are coalesced and
-    skewed join partitions are split at run time; timestamps are pinned to UTC
-    so that calendar days never shift; the web UI stays off.
+    ``master`` None keeps the master spark-submit names, or runs locally on
+    all cores when Python was started on its own.  Adaptive execution is on
+    so that shuffle partitions are coalesced and skewed join partitions are
+    split at run time; timestamps are pinned to UTC so that calendar days never
+    shift; the web UI stays off.  A setting the cluster already names
+    (``spark-submit --conf``, ``spark-defaults.conf``) is kept: the values
+    here are defaults, so a shuffle width sized for the cluster's data is never
+    replaced by ``shuffle_partitions``.  ``extra`` always applies.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = (
-        builder
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.ansi.enabled", "true")
-        # checkpoint files of staged tables are removed once nothing refers to them
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    elif not launched_by_spark_submit():
+        builder = builder.master("local[*]")
+    for key, value in STATIC_SETTINGS.items():
+        builder = builder.config(key, value)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    defaults = dict(RUNTIME_DEFAULTS, **{"spark.sql.shuffle.partitions": str(shuffle_partitions)})
+    for key, value in defaults.items():
+        if key not in (extra or {}) and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
