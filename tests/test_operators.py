@@ -14,7 +14,7 @@ from wayfarer.functions.geo import haversine_km
 from wayfarer.functions.numeric import round_mean_half_away
 from wayfarer.operators.joins import join_bookings, skew_safe_left_join, split_hot_lookup_join
 from wayfarer.operators.masking import iqr_mask
-from wayfarer.operators.ordstats import exact_quantiles, rank_desc
+from wayfarer.operators.ordstats import bucket_count, exact_quantiles, rank_desc
 from wayfarer.operators.small import SummaryTooLarge, with_constants
 from wayfarer.plans import metrics
 from wayfarer.plans.features import all_user_features, since_cutoff
@@ -140,6 +140,23 @@ def test_distributed_rank_equals_window_rank(spark, nulls_first):
     assert got == want
 
 
+def test_bucket_count_grows_with_rows_and_stays_bounded():
+    assert bucket_count(None) == 256
+    assert bucket_count(3_000_000) == 256
+    assert bucket_count(1_000_000_000) == 1000
+    assert bucket_count(10**12) == 8192
+
+
+def test_distributed_rank_with_many_buckets_equals_window_rank(spark):
+    df = _random_scores(spark)
+    want = {r.id: r.rk for r in df.select("id", F.rank().over(
+        Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first())).alias("rk")).collect()}
+    # a size hint of 300M rows per group asks for 300 buckets over these few hundred values
+    got = {r.id: r.rk for r in rank_desc(df, ["g"], "v", "rk", spread_cols=["id"], buckets=8,
+                                         rows_per_group=300_000_000).collect()}
+    assert got == want
+
+
 def test_distributed_quartiles_equal_numpy(spark):
     df = _random_scores(spark, n=2000, seed=3)
     got = {r.g: (r.q1, r.q3) for r in exact_quantiles(

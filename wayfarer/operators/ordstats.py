@@ -40,10 +40,25 @@ MAX_GROUPS = 4096
 SMALL_GROUP_ROWS = 2_000_000
 
 
+# Above the small-group size, buckets are added so that one bucket holds about
+# this many rows (its window sorts at most that many distinct values), up to
+# MAX_BUCKETS per group: more buckets also mean more parallel window tasks.
+TARGET_BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 8192
+
+
 def _is_small(rows_per_group: int | None) -> bool:
     return rows_per_group is not None and rows_per_group <= SMALL_GROUP_ROWS
 
 
+def bucket_count(rows_per_group: int | None, buckets: int = DEFAULT_BUCKETS) -> int:
+    """Buckets per group for ``rows_per_group`` rows (at least ``buckets``)."""
+    if rows_per_group is None:
+        return buckets
+    wanted = -(-rows_per_group // TARGET_BUCKET_ROWS)
+    return max(buckets, min(MAX_BUCKETS, wanted))
+
+
 def _bucket_index(value: Column, bounds: Column, n_bounds: int) -> Column:
     """Number of entries of the sorted array ``bounds`` strictly below ``value``.
 
@@ -71,7 +86,8 @@ def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
     carry the value, ``below`` rows of the group carry a strictly smaller
     value, ``n`` is the group's non-NULL row count.  When ``rows_per_group``
     is known to be at most ``SMALL_GROUP_ROWS``, one window per group gives
-    the same positions in a single plan.
+    the same positions in a single plan; when it is known to be larger, the
+    number of buckets grows with it (``bucket_count``).
     """
     g = list(group_cols)
     if _is_small(rows_per_group):
@@ -85,6 +101,9 @@ def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
             F.sum("cnt").over(by_group).cast("long").alias("n"))
     distinct = stage(df.where(F.col(value_col).isNotNull())
                      .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("cnt")))
+    buckets = bucket_count(rows_per_group, buckets)
+    # the sketch's rank error (1/accuracy of the values) stays well below a bucket's width
+    accuracy = max(accuracy, 4 * buckets)
     n_bounds = max(1, buckets - 1)
     pcts = [i / buckets for i in range(1, buckets)] or [0.5]
     bounds = materialize_small(
@@ -128,7 +147,8 @@ def rank_desc(df: DataFrame, group_cols: list[str], key_col: str, out_col: str,
         key = F.col(key_col)
         order = key.desc_nulls_first() if nulls_first else key.desc_nulls_last()
         return df.withColumn(out_col, F.rank().over(Window.partitionBy(*g).orderBy(order)).cast("long"))
-    pos = ordered_positions(df.select(*g, key_col), g, key_col, buckets=buckets)
+    pos = ordered_positions(df.select(*g, key_col), g, key_col, buckets=buckets,
+                            rows_per_group=rows_per_group)
     stats = df.groupBy(*g).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(key_col).alias("_nonnull"))

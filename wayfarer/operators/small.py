@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class SummaryTooLarge(RuntimeError):
@@ -42,3 +43,22 @@ def with_constants(df: DataFrame, *rows: DataFrame, what: str = "constants") ->
         consts += [F.lit(got[0][f.name]).cast(f.dataType).alias(f.name)
                    for f in row_df.schema.fields]
     return df.select("*", *consts)
+
+
+def merged_row(*aggs: DataFrame, what: str = "statistics") -> DataFrame:
+    """One local row holding the columns of several one-row aggregates.
+
+    The aggregates (say, extremes of different tables) run as the branches of
+    a single union, so one Spark job computes all of them; the rows are then
+    laid side by side.  Column names must not repeat across the aggregates.
+    """
+    tagged = [a.select(F.lit(i).alias("_part"), "*") for i, a in enumerate(aggs)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t, allowMissingColumns=True)
+    rows = {r["_part"]: r for r in materialize_small(union, len(aggs), what).collect()}
+    if len(rows) != len(aggs):
+        raise SummaryTooLarge(f"{what}: expected one row per aggregate")
+    fields = [f for a in aggs for f in a.schema.fields]
+    values = tuple(rows[i][f.name] for i, a in enumerate(aggs) for f in a.schema.fields)
+    return aggs[0].sparkSession.createDataFrame([values], StructType(fields))

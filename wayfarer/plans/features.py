@@ -20,7 +20,7 @@ from wayfarer.functions.geo import haversine_km, km_to_mm
 from wayfarer.functions.numeric import exact_mean
 from wayfarer.operators.bounds import column_bounds
 from wayfarer.operators.joins import skew_safe_left_join
-from wayfarer.operators.small import materialize_small, with_constants
+from wayfarer.operators.small import merged_row, with_constants
 from wayfarer.sources.tables import Tables
 
 SESSION_COLUMNS = [
@@ -71,12 +71,12 @@ def scaling_bounds(tables: Tables) -> DataFrame:
     """One row with the whole-table extremes of the six scaled raw columns.
 
     Every row of each table counts: sessions before the cutoff, orphan
-    bookings, repeats.  Three small aggregates merged into one local row.
+    bookings, repeats.  Three small aggregates computed in one job, as one local row.
     """
     s = column_bounds(tables.sessions, ["page_clicks"])
     f = column_bounds(tables.flights, ["checked_bags", "base_fare_usd"])
     h = column_bounds(tables.hotels, ["rooms", "nights", "hotel_per_room_usd"])
-    return materialize_small(with_constants(s, f, h, what="scaling bounds"), 1, "scaling bounds")
+    return merged_row(s, f, h, what="scaling bounds")
 
 
 def joined_rows(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
