@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.operators.masking import approx_iqr_fences
@@ -46,7 +46,8 @@ def approx_top_destinations(flights: DataFrame, share: float = 0.01) -> DataFram
     per = (flights.groupBy(F.trunc("departure_time", "month").cast("date").alias("month"),
                            "destination_airport")
            .agg(F.count(F.lit(1)).alias("bookings")))
-    totals = per.groupBy("month").agg(F.sum("bookings").alias("_rows"))
-    return (per.join(F.broadcast(totals), "month")
+    # a month's rows are one per airport of the bounded vocabulary
+    rows = F.sum("bookings").over(Window.partitionBy("month"))
+    return (per.withColumn("_rows", rows)
             .where(F.col("bookings") >= F.col("_rows") * share)
             .select("month", "destination_airport", "bookings"))
