@@ -10,6 +10,7 @@ from wayfarer.operators.joins import skew_safe_left_join
 from wayfarer.operators.masking import fence_row
 from wayfarer.operators.small import materialize_small, with_constants
 from wayfarer.plans.features import (
+    FEATURES,
     feature_columns,
     joined_rows,
     per_user_sums,
@@ -53,6 +54,24 @@ def segment_profile(seg: Segmentation) -> DataFrame:
         F.avg("bargain_hunter_index").alias("mean_bargain"))
 
 
+def segment_feature_profile(seg: Segmentation) -> DataFrame:
+    """Members and the mean of each of the seventeen behaviour features per perk.
+
+    The features are the unmasked ones of ``user_features``, so the table
+    tells what the members of a segment actually do (trips, bags, spend,
+    discounts) rather than how they score.  The labels and the features are
+    joined on user_id, NULL-safe so the NULL user group keeps its label; both
+    sides have one row per user, and the group-wise means are partial
+    aggregates over five groups.
+    """
+    labels = seg.segments.select(F.col("user_id").alias("_uid"), "segment_perk_assigned")
+    members = seg.features.select("user_id", *FEATURES).join(
+        labels, F.col("user_id").eqNullSafe(F.col("_uid")))
+    return members.groupBy("segment_perk_assigned").agg(
+        F.count(F.lit(1)).alias("users"),
+        *[F.avg(c).alias(f"mean_{c}") for c in FEATURES]).orderBy("segment_perk_assigned")
+
+
 def feature_quartiles(seg: Segmentation) -> DataFrame:
     """Exact quartiles and fences of the eleven masked features over the cohort."""
     return seg.fences.orderBy("_ord").select(

@@ -57,6 +57,11 @@ def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.segment_profile(_seg(spark, folder))
 
 
+def segment_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Members and mean behaviour features of each perk segment."""
+    return reports.segment_feature_profile(_seg(spark, folder))
+
+
 def segment_detail(spark: SparkSession, folder: str) -> DataFrame:
     return reports.segment_detail(_seg(spark, folder))
 
