@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.ordstats import exact_quantiles
-from wayfarer.operators.small import materialize_small, with_constants
+from wayfarer.operators.small import local_table, materialize_small, with_constants
 
 # Separate fence sets computed together (e.g. one per snapshot month).
 MAX_FENCE_GROUPS = 1200
@@ -24,7 +24,7 @@ def iqr_fences(df: DataFrame, columns: list[str], factor: float = 1.5,
     g = list(group_cols)
     long = (df.select(*g, *[F.col(c).cast("double").alias(c) for c in columns])
             .unpivot(g, columns, "feature", "value"))
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "feature string, _ord int")
+    names = local_table(spark, [(c, i) for i, c in enumerate(columns)], "feature string, _ord int")
     groups = names
     if g:
         every_feature = F.explode(F.array(*[F.lit(c) for c in columns]))
@@ -90,7 +90,7 @@ def fence_row(fences: DataFrame, columns: list[str], group_cols: tuple[str, ...]
             r = feats.get(c)
             values += [None if r is None else r["lower_fence"], None if r is None else r["upper_fence"]]
         out.append(tuple(values))
-    return spark.createDataFrame(out, ", ".join(fields))
+    return local_table(spark, out, ", ".join(fields))
 
 
 def iqr_mask(df: DataFrame, columns: list[str], renames: dict[str, str] | None = None,

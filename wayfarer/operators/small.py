@@ -10,21 +10,47 @@ than promised fails loudly instead of flooding the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType, TimestampType
 
 
 class SummaryTooLarge(RuntimeError):
     """A statistics table exceeded the row bound its operator promised."""
 
 
+def local_table(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:
+    """A few rows held by the driver as a local relation with an exact schema.
+
+    The rows travel as one Arrow table, so the plan reads them from a local
+    table scan: no Spark job and no Python worker is needed to read them back.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    names = schema.fieldNames()
+    zoned = [f.name for f in schema.fields if isinstance(f.dataType, TimestampType)]
+    records = []
+    for r in rows:
+        rec = r.asDict(recursive=True) if hasattr(r, "asDict") else dict(zip(names, r))
+        for c in zoned:
+            if isinstance(rec[c], dt.datetime) and rec[c].tzinfo is None:
+                # collected instants are naive local times
+                rec[c] = rec[c].astimezone(dt.timezone.utc)
+        records.append(rec)
+    table = pa.Table.from_pylist(records, schema=to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema=schema)
+
+
 def materialize_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """Compute ``df`` (at most ``max_rows`` rows) and return it as a local relation."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise SummaryTooLarge(f"{what}: more than {max_rows} rows")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return local_table(df.sparkSession, rows, df.schema)
 
 
 def with_constants(df: DataFrame, *rows: DataFrame, what: str = "constants") -> DataFrame:
@@ -61,4 +87,4 @@ def merged_row(*aggs: DataFrame, what: str = "statistics") -> DataFrame:
         raise SummaryTooLarge(f"{what}: expected one row per aggregate")
     fields = [f for a in aggs for f in a.schema.fields]
     values = tuple(rows[i][f.name] for i, a in enumerate(aggs) for f in a.schema.fields)
-    return aggs[0].sparkSession.createDataFrame([values], StructType(fields))
+    return local_table(aggs[0].sparkSession, [values], StructType(fields))

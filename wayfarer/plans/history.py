@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from wayfarer.config import DEFAULT, SegmentConfig
-from wayfarer.operators.small import materialize_small
+from wayfarer.operators.small import local_table, materialize_small
 from wayfarer.plans.features import feature_columns, joined_rows, per_user_sums, scaling_bounds
 from wayfarer.config import RANK_COLUMNS, SCORE_COLUMNS
 from wayfarer.operators.ordstats import exact_quantiles
@@ -67,7 +67,7 @@ def snapshot_features(tables: Tables, months: list[dt.date], cfg: SegmentConfig
     rows = joined_rows(tables, cfg.with_(until=end)).withColumn(
         "_sm", F.trunc("session_start", "month").cast("date"))
     sums = per_user_sums(rows, keys=("user_id", "_sm"))
-    month_list = spark.createDataFrame([(m,) for m in months], "month date")
+    month_list = local_table(spark, [(m,) for m in months], "month date")
     expanded = sums.join(F.broadcast(month_list), F.col("month") >= F.col("_sm"))
     additive = [c for c in sums.columns if c not in ("user_id", "_sm", "dist_max_mm")]
     cumulative = expanded.groupBy("month", "user_id").agg(
@@ -80,7 +80,7 @@ def snapshots_for(tables: Tables, months: list[dt.date], cfg: SegmentConfig = DE
     """Perk assignments as of each month end in ``months``, computed together."""
     if not months:
         spark = tables.sessions.sparkSession
-        return spark.createDataFrame([], "month date, user_id bigint, segment_perk_assigned string")
+        return local_table(spark, [], "month date, user_id bigint, segment_perk_assigned string")
     return snapshot_segmentation(tables, months, cfg).segments
 
 

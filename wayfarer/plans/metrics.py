@@ -18,7 +18,7 @@ from wayfarer.operators.bounds import column_bounds
 from wayfarer.operators.joins import join_bookings, skew_safe_left_join
 from wayfarer.operators.masking import iqr_mask
 from wayfarer.operators.ordstats import rank_desc
-from wayfarer.operators.small import with_constants
+from wayfarer.operators.small import local_table, with_constants
 from wayfarer.plans.features import (
     FLIGHT_COLUMNS,
     HOTEL_COLUMNS,
@@ -144,7 +144,7 @@ def cohort_threshold_sweep(tables: Tables, cfg: SegmentConfig = DEFAULT,
             .groupBy("_n").agg(F.count(F.lit(1)).alias("_users"),
                                F.sum("n_rows").alias("_rows")))
     spark = tables.sessions.sparkSession
-    ts = spark.createDataFrame([(t,) for t in thresholds], "threshold int")
+    ts = local_table(spark, [(t,) for t in thresholds], "threshold int")
     # a histogram bin of n joined rows counts towards every threshold below n
     lo = min(thresholds)
     steps = F.sequence(F.lit(lo).cast("long"), F.col("_n").cast("long") - 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfarer.config import DEFAULT, PERK_LABELS, RANK_COLUMNS, SCORE_COLUMNS, SegmentConfig
 from wayfarer.operators.joins import skew_safe_left_join
 from wayfarer.operators.masking import fence_row
-from wayfarer.operators.small import materialize_small, with_constants
+from wayfarer.operators.small import local_table, materialize_small, with_constants
 from wayfarer.plans.features import (
     FEATURES,
     feature_columns,
@@ -161,8 +161,8 @@ def windowed_segments(tables: Tables, windows: list[tuple[str, str, str | None]]
     spark = tables.sessions.sparkSession
     earliest = min(w[1] for w in windows)
     rows = joined_rows(tables, cfg.with_(cutoff=earliest, until=None))
-    wins = spark.createDataFrame(
-        [(name, start, end) for name, start, end in windows],
+    wins = local_table(
+        spark, [(name, start, end) for name, start, end in windows],
         "window string, _ws string, _we string").select(
         "window", F.col("_ws").cast("timestamp_ntz").alias("_ws"),
         F.col("_we").cast("timestamp_ntz").alias("_we"))
@@ -204,6 +204,6 @@ def segment_run_report(tables: Tables, cfg: SegmentConfig = DEFAULT,
         ("active_users", seg.features.count()),
         ("assigned_users", seg.segments.count()),
     ]
-    return spark.createDataFrame([(i, s, int(n)) for i, (s, n) in enumerate(stages)],
-                                 "_ord int, stage string, rows long").orderBy("_ord").select(
+    return local_table(spark, [(i, s, int(n)) for i, (s, n) in enumerate(stages)],
+                       "_ord int, stage string, rows long").orderBy("_ord").select(
         "stage", "rows")
