@@ -188,6 +188,27 @@ def test_skew_safe_left_join_keeps_every_row(spark):
     assert got == want
 
 
+def test_skew_safe_left_join_with_a_hot_key_equals_plain_join(spark):
+    # user 7 holds half of the rows, user 8 a few, user 9 none; one row has no user
+    rows = [(i, 7) for i in range(400)] + [(400 + i, 8) for i in range(5)] + [(500, None)]
+    rows += [(600 + i, 100 + i) for i in range(395)]
+    big = spark.createDataFrame(rows, "id long, user_id long")
+    dim = spark.createDataFrame([(7, "hot"), (8, "warm"), (9, "idle")] +
+                                [(100 + i, f"u{i}") for i in range(0, 395, 2)],
+                                "user_id long, name string")
+    got = sorted(skew_safe_left_join(big, dim, "user_id", ["name"], ["id"], hot_share=4)
+                 .select("id", "user_id", "name").collect())
+    want = sorted(big.join(dim, "user_id", "left").select("id", "user_id", "name").collect())
+    assert got == want
+
+
+def test_skew_safe_left_join_rejects_a_dimension_with_repeated_hot_keys(spark):
+    big = spark.createDataFrame([(i, 7) for i in range(50)], "id long, user_id long")
+    dim = spark.createDataFrame([(7, "a"), (7, "b")], "user_id long, name string")
+    with pytest.raises(SummaryTooLarge):
+        skew_safe_left_join(big, dim, "user_id", ["name"], ["id"], hot_share=2).collect()
+
+
 def test_join_bookings_multiplies_and_keeps_unbooked(spark):
     s = [session(1, 1, "T1"), session(2, 1, None), session(3, 1, "T3")]
     h = [hotel("T1"), hotel("T1", price="150.00"), hotel("ORPHAN")]

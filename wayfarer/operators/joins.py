@@ -7,9 +7,10 @@ Three kinds of skew occur in booking data:
   only the keyed sessions and adds the unkeyed ones back with NULL booking
   columns; they never enter the shuffle.
 * One shared account can hold a tenth or more of all sessions.
-  ``skew_safe_left_join`` counts key frequencies first (partial aggregation)
-  and broadcasts the dimension rows of the few very common keys, so no task
-  receives the shared account's rows through a shuffle.
+  ``skew_safe_left_join`` counts key frequencies first (partial aggregation),
+  reads back the few very common keys and their dimension rows behind a row
+  check, and broadcasts them, so no task receives the shared account's rows
+  through a shuffle.
 * A score value (say 0) can be held by a third of all users.  Joining ranks
   back by value would put those rows in one task; ``split_hot_lookup_join``
   broadcasts the few very common keys (their number is bounded by
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.operators.small import materialize_small, with_constants
+from wayfarer.operators.small import materialize_small
 
 HOT_SHARE = 1024
 SPREAD = 256
@@ -64,22 +65,41 @@ def split_hot_lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str],
 
 def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str, columns: list[str],
                         spread_cols: list[str] | None = None,
-                        hot_share: int = HOT_SHARE) -> DataFrame:
+                        hot_share: int = HOT_SHARE, spread: int = SPREAD) -> DataFrame:
     """Left-join ``columns`` of a dimension unique on ``key`` onto ``big``.
 
-    The key frequencies of ``big`` are counted first (partial aggregation, so
-    only distinct keys are shuffled).  A key holding more than 1/``hot_share``
-    of the rows, such as a shared account, is joined by broadcast; there are at
-    most ``hot_share`` such keys.  Everything else is a plain shuffle join in
-    which no key can hold more than that share of rows.
+    The keys of ``big`` are counted first (partial aggregation, so only
+    distinct keys are shuffled).  A key holding more than 1/``hot_share`` of
+    the keyed rows, such as a shared account, is hot: there are at most
+    ``hot_share`` of them, and they and their dimension rows are read back
+    behind that row check and broadcast.  Every other row meets the dimension
+    in one shuffle join on (key, salt): rows of a hot key, and rows with a
+    NULL key, carry a salt that spreads them over ``spread`` tasks and
+    matches nothing, so no task receives a hot key's rows.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
-    total = materialize_small(counts.agg(F.sum("cnt").alias("n")), 1, "row total")
-    counts = with_constants(counts, total, what="row total")
-    lookup = dim.select(key, *columns).join(counts.where(F.col(key).isNotNull()), key)
     spread_cols = spread_cols or [c for c in big.columns if c != key][:1] or [key]
-    return split_hot_lookup_join(big, lookup, [key], columns, spread_cols=spread_cols,
-                                 hot_share=hot_share)
+    keyed = big.select(key).where(F.col(key).isNotNull())
+    total = keyed.count()
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
+    hot_keys = materialize_small(
+        counts.where(F.col("_cnt") * hot_share > F.lit(total)).select(key), hot_share, "hot keys")
+    # one dimension row per hot key at most: the dimension is unique on its key
+    hot_rows = materialize_small(
+        dim.select(key, *columns).join(F.broadcast(hot_keys), key), len(hot_keys.collect()),
+        "dimension rows of hot keys (the dimension must be unique on its key)")
+    hot = hot_rows.select(key, F.lit(True).alias("_hot_hit"),
+                          *[F.col(c).alias(f"_hot_{c}") for c in columns])
+    cold = dim.select(key, *[F.col(c).alias(f"_cold_{c}") for c in columns],
+                      F.lit(0).alias("_salt"))
+    step = big.join(F.broadcast(hot), key, "left")
+    salt = F.when(F.col("_hot_hit").isNull() & F.col(key).isNotNull(), F.lit(0)).otherwise(
+        F.lit(1) + F.pmod(F.xxhash64(*spread_cols), F.lit(spread)).cast("int"))
+    out = step.withColumn("_salt", salt).join(cold, [key, "_salt"], "left")
+    for c in columns:
+        out = out.withColumn(c, F.when(F.col("_hot_hit"), F.col(f"_hot_{c}"))
+                             .otherwise(F.col(f"_cold_{c}")))
+    return out.drop("_hot_hit", "_salt", *[f"_hot_{c}" for c in columns],
+                    *[f"_cold_{c}" for c in columns])
 
 
 def join_bookings(sessions: DataFrame, hotels: DataFrame, flights: DataFrame) -> DataFrame:
