@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
@@ -202,6 +203,24 @@ def test_skew_safe_left_join_with_a_hot_key_equals_plain_join(spark):
     assert got == want
 
 
+def test_salted_lookups_shuffle_on_key_and_salt(spark):
+    big = spark.createDataFrame([(i, i % 3) for i in range(300)], "id long, user_id long")
+    dim = spark.createDataFrame([(k, str(k)) for k in range(3)], "user_id long, name string")
+    lookup = big.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt")).withColumn(
+        "n", F.lit(300).cast("long")).withColumn("val", F.col("user_id") * 2)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [skew_safe_left_join(big, dim, "user_id", ["name"], ["id"]),
+                 split_hot_lookup_join(big, lookup, ["user_id"], "val", ["id"])]
+        for df in plans:
+            text = df._jdf.queryExecution().executedPlan().toString()
+            keys = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin) \[([^\]]*)\]", text)
+            assert keys and all("_salt" in k for k in keys), text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_skew_safe_left_join_rejects_a_dimension_with_repeated_hot_keys(spark):
     big = spark.createDataFrame([(i, 7) for i in range(50)], "id long, user_id long")
     dim = spark.createDataFrame([(7, "a"), (7, "b")], "user_id long, name string")

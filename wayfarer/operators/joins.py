@@ -19,7 +19,7 @@ Three kinds of skew occur in booking data:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.small import materialize_small
@@ -28,6 +28,16 @@ HOT_SHARE = 1024
 SPREAD = 256
 
 
+def matching_salts(*salts: int) -> Column:
+    """The salt values a lookup row answers, as a generated column.
+
+    Written as a plain literal, the salt would be folded into the join
+    condition by the optimizer and dropped from the shuffle keys; the spread
+    rows of a hot key would then all land in one task again.
+    """
+    return F.explode(F.array(*[F.lit(v) for v in salts]))
+
+
 def split_hot_lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str],
                           value_cols: str | list[str], spread_cols: list[str],
                           count_col: str = "cnt", total_col: str = "n",
@@ -47,8 +57,8 @@ def split_hot_lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str],
     hot = lookup.where(hot_flag).select(
         *keys, F.lit(True).alias("_hot_hit"), *[F.col(v).alias(f"_hot_{v}") for v in values])
     cold = (lookup.where(~hot_flag)
-            .select(*keys, *[F.col(v).alias(f"_cold_{v}") for v in values])
-            .withColumn("_salt", F.lit(0)))
+            .select(*keys, *[F.col(v).alias(f"_cold_{v}") for v in values],
+                    matching_salts(0).alias("_salt")))
     step = big.join(F.broadcast(hot), keys, "left")
     no_key = F.lit(False)
     for k in keys:
@@ -90,7 +100,7 @@ def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str, columns: list[
     hot = hot_rows.select(key, F.lit(True).alias("_hot_hit"),
                           *[F.col(c).alias(f"_hot_{c}") for c in columns])
     cold = dim.select(key, *[F.col(c).alias(f"_cold_{c}") for c in columns],
-                      F.lit(0).alias("_salt"))
+                      matching_salts(0).alias("_salt"))
     step = big.join(F.broadcast(hot), key, "left")
     salt = F.when(F.col("_hot_hit").isNull() & F.col(key).isNotNull(), F.lit(0)).otherwise(
         F.lit(1) + F.pmod(F.xxhash64(*spread_cols), F.lit(spread)).cast("int"))
