@@ -85,8 +85,8 @@ def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str, columns: list[
 
     A dimension of at most ``broadcast_rows`` rows (default
     ``BROADCAST_DIM_ROWS``; counted first, reading no more than one row past
-    the bound) is broadcast whole.  Otherwise the keys of ``big`` are counted (partial aggregation, so only
-    distinct keys are shuffled).  A key holding more than 1/``hot_share`` of
+    the bound) is broadcast whole.  Otherwise the keys of ``big`` are counted
+    (partial aggregation, so only distinct keys are shuffled).  A key holding more than 1/``hot_share`` of
     the keyed rows, such as a shared account, is hot: there are at most
     ``hot_share`` of them, and they and their dimension rows are read back
     behind that row check and broadcast.  Every other row meets the dimension
