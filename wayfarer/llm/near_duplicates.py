@@ -293,3 +293,29 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         "doc_id", "text_hash", "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("root", "node").alias("group_key"))
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                         shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Columns stay as they are.  Texts without words belong to no group and all stay;
+    of rows that repeat an id and its text, one stays.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text, shingle, percent)
+    keepers = (groups.where("group_key IS NOT NULL AND doc_id <=> component_id")
+               .groupBy("group_key").agg(F.min("doc_id").alias("doc_id"),
+                                         F.min("text_hash").alias("_hash"))
+               .select(F.isnull("doc_id").alias("_no_id"),
+                       F.coalesce("doc_id", F.lit(0)).cast("long").alias("_id"), "_hash",
+                       F.lit(True).alias("_keeper")))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    keyed = docs.select(row, F.isnull(doc_id).alias("_no_id"),
+                        F.coalesce(doc_id, F.lit(0)).cast("long").alias("_id"),
+                        F.xxhash64(text).alias("_hash"),
+                        (~F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+                        .alias("_wordless"))
+    keys = ["_no_id", "_id", "_hash"]
+    once = F.row_number().over(Window.partitionBy(*keys).orderBy("_wordless"))
+    return (keyed.join(keepers, keys, "left").where("_keeper OR _wordless")
+            .withColumn("_copy", once).where("_wordless OR _copy = 1").select("_row.*"))

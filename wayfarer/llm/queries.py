@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.decontamination import find_passages
+from wayfarer.llm.html_text import extract_main_text
 from wayfarer.llm.language_id import identify_language
 from wayfarer.llm.mixing import plan_mixture
 from wayfarer.llm.near_duplicates import near_duplicate_groups
@@ -59,6 +60,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a weighted training mix takes from every document."""
     mix = plan_mixture(_table(spark, folder, "documents"))
