@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.llm.staging import staged
 
 
-def _with_lowest(edges: DataFrame) -> DataFrame:
-    """(a, b) edges with ``low``, the smallest of a and everything a is linked to."""
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    return edges.join(lowest, "a").withColumn("low", F.least("a", "low"))
+def _lowest(node: str, other: str) -> Column:
+    """The smallest of a node and everything it is linked to."""
+    return F.least(node, F.min(other).over(Window.partitionBy(node)))
 
 
 def _contract(edges: DataFrame) -> DataFrame:
     """Link every node closer to the smallest node around it; components stay the same."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    larger = _with_lowest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    down = larger.where("a != b").distinct()
-    near = _with_lowest(down)
-    return (near.select("a", F.col("low").alias("b"))
-            .unionByName(near.select(F.col("b").alias("a"), F.col("low").alias("b")))
-            .where("a != b").distinct())
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"),
+                                                                      F.col("a").alias("b")))))
+    down = both.withColumn("low", _lowest("a", "b")).where("b > a").select("b", "low") \
+        .where("b != low")
+    near = down.withColumn("root", _lowest("b", "low"))
+    links = F.array(F.struct(F.col("b").alias("a"), F.col("root").alias("b")),
+                    F.struct(F.col("low").alias("a"), F.col("root").alias("b")))
+    return near.select(F.inline(links)).where("a != b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

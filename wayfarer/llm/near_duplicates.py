@@ -40,7 +40,7 @@ REGISTERS = BANDS * BAND_ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65534
 # Standard deviations by which a likelihood estimate may miss before a pair is dropped.
 MARGIN = 6.0
-NEIGHBOURS = 8
+NEIGHBOURS = 4
 
 _rng = np.random.default_rng(20240)
 _FLIP = _rng.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -165,27 +165,26 @@ def share_enough(one: pa.Array, two: pa.Array, length: int, percent: int) -> np.
 def _crowded_bands(marks: DataFrame) -> DataFrame:
     """(band, node) rows of the bands that several classes agree on.
 
-    ``next`` and ``second`` are the class's two following bands.
+    ``next`` and ``second`` are the class's two following bands, ``size`` the
+    rows of the band.
     """
     after = lambda i, k: F.element_at("bands", F.pmod(i + k, F.lit(BANDS)) + 1)
     rows = marks.where("n_shingles > 0").select("node", "bands", F.posexplode("bands")).select(
         "node", F.col("col").alias("band"), after(F.col("pos"), 1).alias("next"),
         after(F.col("pos"), 2).alias("second"))
-    crowded = rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")) \
-        .where("low < high").select("band")
+    crowded = rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                       F.count(F.lit(1)).alias("size")) \
+        .where("low < high").drop("low", "high")
     return rows.join(crowded, "band").distinct()
 
 
 def _with_centre(members: DataFrame) -> DataFrame:
-    """Add ``met`` of each class and the most central class of its band, ``centre``."""
-    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
-    met = members.join(sizes, "band").groupBy("node").agg(F.sum("size").alias("met"))
-    ranked = members.join(met, "node")
+    """Add ``met``, how many rows a class meets over all bands, and each band's ``centre``."""
     # the last bits of the class settle ties, so that a repeated run chooses alike
-    ranked = ranked.withColumn("met", F.col("met") * (1 << 20)
-                               + F.col("node").bitwiseAND((1 << 20) - 1))
-    centres = ranked.groupBy("band").agg(F.max_by("node", "met").alias("centre"))
-    return ranked.join(centres, "band")
+    met = members.groupBy("node").agg(F.sum("size").alias("met")).withColumn(
+        "met", F.col("met") * (1 << 20) + F.col("node").bitwiseAND((1 << 20) - 1))
+    return members.join(met, "node").withColumn(
+        "centre", F.max_by("node", "met").over(Window.partitionBy("band")))
 
 
 def _class_examples(docs: DataFrame, marks: DataFrame, members: DataFrame, doc_id: str,
@@ -227,12 +226,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, length: int, percent: int)
                               *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
     sizes = ("n_shingles_a", "n_shingles_b")
-    close = staged(
-        pairs.join(side("b", "n_shingles", "registers"), "b")
-        .join(side("a", "n_shingles", "registers"), "a")
-        .where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
-        .where(likely("registers_a", "registers_b", *sizes)).select("a", "b"), "close-pairs")
-    return staged(close.join(side("b", "words"), "b").join(side("a", "words"), "a")
+    close = (pairs.join(side("b", "n_shingles", "registers"), "b")
+             .join(side("a", "n_shingles", "registers"), "a")
+             .where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+             .where(likely("registers_a", "registers_b", *sizes)).select("a", "b"))
+    return staged(close.join(side("a", "words"), "a").join(side("b", "words"), "b")
                   .where(linked("words_a", "words_b")).select("a", "b"), "links")
 
 
