@@ -63,33 +63,36 @@ def plan_mixture(docs: DataFrame, schedules: Sequence[tuple[float, float]] = SCH
     source's target is met to within half a document.  A null source is a
     source of its own.  The same rows and seed give the same plan.
     """
+    kept = [c for c in docs.columns if c != into]
     key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
+    # working columns carry a prefix that the documents' own columns don't have
     sized = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source).alias("source"),
-        key.alias("key"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sized = sized.withColumn("slice", F.pmod("key", F.lit(SLICES)))
-    slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
+        *[F.col(f"`{c}`") for c in kept], F.col(source).alias("_mix_source"), key.alias("_mix_key"),
+        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("_mix_size"))
+    sized = sized.withColumn("_mix_slice", F.pmod("_mix_key", F.lit(SLICES)))
+    slices = sized.groupBy(F.col("_mix_source").alias("source"), F.col("_mix_slice").alias("slice")) \
+        .agg(F.sum("_mix_size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")),
                              schedules, share, epochs)
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(
         Window.unboundedPreceding, -1)
     plan = (slices.withColumn("before", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
             .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-            .select(F.col("source").alias("plan_source"), F.col("slice").alias("plan_slice"),
-                    "before", "source_size", "target", "slope"))
-    running = Window.partitionBy("source", "slice").orderBy("key").rowsBetween(
+            .select(F.col("slice").alias("_mix_part"), F.struct("source", "before", "source_size", "target", "slope")
+                    .alias("_mix_plan")))
+    running = Window.partitionBy("_mix_source", "_mix_slice").orderBy("_mix_key").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    middle = F.col("before") + F.sum("size").over(running) - F.col("size") / 2
-    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))
-                        & (F.col("slice") == F.col("plan_slice"))).withColumn("middle", middle)
-    starts = F.array(*[F.col("middle") + F.col("source_size") * F.lit(float(e)) for e in range(epochs)])
-    taken = F.filter(starts, lambda at: (at < F.col("target")) & (F.col("size") > 0))
-    flat = 1 - F.col("slope")
-    when = lambda u: 2 * u / (flat + F.sqrt(flat * flat + 4 * F.col("slope") * u))
-    mix = F.struct("size", "source_size", "target",
-                   F.transform(taken, lambda at: when(at / F.col("target"))).alias("positions"))
-    return placed.withColumn("mix", mix).select(
-        *[F.col("row")[c].alias(c) for c in docs.columns if c != into], F.col("mix").alias(into))
+    size, of = F.col("_mix_size"), F.col("_mix_plan")
+    placed = sized.join(plan, F.col("_mix_source").eqNullSafe(of["source"])
+                        & (F.col("_mix_slice") == F.col("_mix_part"))) \
+        .withColumn("_mix_middle", of["before"] + F.sum(size).over(running) - size / 2)
+    starts = F.array(*[F.col("_mix_middle") + of["source_size"] * F.lit(float(e)) for e in range(epochs)])
+    taken = F.filter(starts, lambda at: (at < of["target"]) & (size > 0))
+    flat = 1 - of["slope"]
+    when = lambda u: 2 * u / (flat + F.sqrt(flat * flat + 4 * of["slope"] * u))
+    return placed.select(*[F.col(f"`{c}`") for c in kept], F.struct(
+        size.alias("size"), of["source_size"].alias("source_size"), of["target"].alias("target"),
+        F.transform(taken, lambda at: when(at / of["target"])).alias("positions")).alias(into))
 
 
 def curriculum(docs: DataFrame, **options) -> DataFrame:
