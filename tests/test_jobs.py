@@ -119,6 +119,34 @@ def test_incremental_history_equals_batch_history(spark):
                            ["user_id", "segment_perk_assigned", "valid_from", "valid_to"])
 
 
+def test_history_takes_late_and_rewritten_months(spark):
+    columns = ["user_id", "segment_perk_assigned", "valid_from", "valid_to"]
+    root, hist = tempfile.mkdtemp(prefix="snaps-"), tempfile.mkdtemp(prefix="hist-")
+    month = {m: [r[1:] for r in SNAPSHOTS if r[0].month == m] for m in (1, 2, 3)}
+    changed = [(1, "free_meal"), (5, "free_meal")]  # made up: March computed anew
+    for step, (m, rows, merges) in enumerate([(1, month[1], 1), (3, month[3], 1), (2, month[2], 2),
+                                              (3, changed, 1), (3, changed, 0)]):
+        spark.createDataFrame(rows, "user_id long, segment_perk_assigned string").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{root}/month=2023-{m:02d}-01")
+        assert len(history.update_history(spark, hist, root)) == merges, step
+        version = spark.read.parquet(f"{hist}/_months").agg(F.max("version")).first()[0]
+        want = history.segment_history(spark.read.parquet(root))
+        assert _rows(spark.read.parquet(f"{hist}/v={version}"), columns) == _rows(want, columns), step
+
+
+def test_streams_read_a_table_of_part_files(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("sessions", "users", "hotels", "flights"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for stream, batch in ((queries.stream_session_ingest, queries.ingest_sessions),
+                          (queries.stream_daily_activity, queries.daily_sessions)):
+        want = _rows(batch(spark, source))
+        assert _rows(stream(spark, folder)) == want == _rows(stream(spark, source))
+    for stream in (queries.stream_user_activity, queries.stream_active_cohort):
+        assert _rows(stream(spark, folder)) == _rows(stream(spark, source))
+
+
 def _split_sessions(spark, folder, parts=4):
     """The sessions table written as several files, late rows first, for micro-batches."""
     src = tempfile.mkdtemp(prefix="stream-src-")

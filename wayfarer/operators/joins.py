@@ -23,13 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.small import materialize_small
+from wayfarer.session import stage
 
 HOT_SHARE = 1024
 SPREAD = 256
-# A dimension of at most this many rows (a few tens of MB for a key and two
-# values) is broadcast whole: the large side is then joined where it lies,
-# and a hot key costs nothing extra.  Larger dimensions take the salted path.
-BROADCAST_DIM_ROWS = 1_000_000
+# Dimension rows that the hot keys may have together, per hot key allowed.
+HOT_ROWS_PER_KEY = 16
 
 
 def matching_salts(*salts: int) -> Column:
@@ -79,35 +78,28 @@ def split_hot_lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str],
 
 def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str, columns: list[str],
                         spread_cols: list[str] | None = None,
-                        hot_share: int = HOT_SHARE, spread: int = SPREAD,
-                        broadcast_rows: int | None = None) -> DataFrame:
-    """Left-join ``columns`` of a dimension unique on ``key`` onto ``big``.
-
-    A dimension of at most ``broadcast_rows`` rows (default
-    ``BROADCAST_DIM_ROWS``; counted first, reading no more than one row past
-    the bound) is broadcast whole.  Otherwise the keys of ``big`` are counted
-    (partial aggregation, so only distinct keys are shuffled).  A key holding more than 1/``hot_share`` of
-    the keyed rows, such as a shared account, is hot: there are at most
-    ``hot_share`` of them, and they and their dimension rows are read back
-    behind that row check and broadcast.  Every other row meets the dimension
-    in one shuffle join on (key, salt): rows of a hot key, and rows with a
-    NULL key, carry a salt that spreads them over ``spread`` tasks and
-    matches nothing, so no task receives a hot key's rows.
+                        hot_share: int = HOT_SHARE, spread: int = SPREAD) -> DataFrame:
+    """Left-join ``columns`` of a dimension onto ``big`` by ``key``.
+
+    The keys of ``big`` are counted once (partial aggregation, so only distinct
+    keys are shuffled).  A key holding more than 1/``hot_share`` of the keyed
+    rows, such as a shared account, is hot: there are at most ``hot_share`` of
+    them, and they and their dimension rows are read back behind a row check and
+    broadcast.  Every other row meets the dimension in one join on (key, salt),
+    which Spark broadcasts when the dimension is small in bytes: rows of a hot
+    key, and rows with a NULL key, carry a salt that spreads them over
+    ``spread`` tasks and matches nothing, so no task receives a hot key's rows.
+    A key that the dimension repeats multiplies rows, as in any left join.
     """
-    bound = BROADCAST_DIM_ROWS if broadcast_rows is None else broadcast_rows
     lookup = dim.select(key, *columns)
-    if lookup.limit(bound + 1).count() <= bound:
-        return big.join(F.broadcast(lookup), key, "left")
     spread_cols = spread_cols or [c for c in big.columns if c != key][:1] or [key]
-    keyed = big.select(key).where(F.col(key).isNotNull())
-    total = keyed.count()
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = stage(big.select(key).where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_cnt")))
+    total = counts.agg(F.sum("_cnt")).first()[0] or 0
     hot_keys = materialize_small(
         counts.where(F.col("_cnt") * hot_share > F.lit(total)).select(key), hot_share, "hot keys")
-    # one dimension row per hot key at most: the dimension is unique on its key
-    hot_rows = materialize_small(
-        lookup.join(F.broadcast(hot_keys), key), len(hot_keys.collect()),
-        "dimension rows of hot keys (the dimension must be unique on its key)")
+    hot_rows = materialize_small(lookup.join(F.broadcast(hot_keys), key),
+                                 hot_share * HOT_ROWS_PER_KEY, "dimension rows of hot keys")
     hot = hot_rows.select(key, F.lit(True).alias("_hot_hit"),
                           *[F.col(c).alias(f"_hot_{c}") for c in columns])
     cold = dim.select(key, *[F.col(c).alias(f"_cold_{c}") for c in columns],

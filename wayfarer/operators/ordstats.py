@@ -35,22 +35,12 @@ DEFAULT_ACCURACY = 10_000
 # Groups ranked or summarised together (perks or features, times snapshot
 # months at most): the bound on every per-group statistics table collected.
 MAX_GROUPS = 4096
-# Up to this many rows per group, one task per group can sort them directly:
-# the window path below is used, with the same results and far fewer jobs.
-SMALL_GROUP_ROWS = 2_000_000
-
-
-# Above the small-group size, buckets are added so that one bucket holds about
-# this many rows (its window sorts at most that many distinct values), up to
+# Buckets are added to large groups so that one bucket holds about this many rows (its window sorts at most that many distinct values), up to
 # MAX_BUCKETS per group: more buckets also mean more parallel window tasks.
 TARGET_BUCKET_ROWS = 1_000_000
 MAX_BUCKETS = 8192
 
 
-def _is_small(rows_per_group: int | None) -> bool:
-    return rows_per_group is not None and rows_per_group <= SMALL_GROUP_ROWS
-
-
 def bucket_count(rows_per_group: int | None, buckets: int = DEFAULT_BUCKETS) -> int:
     """Buckets per group for ``rows_per_group`` rows (at least ``buckets``)."""
     if rows_per_group is None:
@@ -85,20 +75,9 @@ def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
     Returns ``group_cols + [value_col, "cnt", "below", "n"]``: ``cnt`` rows
     carry the value, ``below`` rows of the group carry a strictly smaller
     value, ``n`` is the group's non-NULL row count.  When ``rows_per_group``
-    is known to be at most ``SMALL_GROUP_ROWS``, one window per group gives
-    the same positions in a single plan; when it is known to be larger, the
-    number of buckets grows with it (``bucket_count``).
+    is known, the number of buckets grows with it (``bucket_count``).
     """
     g = list(group_cols)
-    if _is_small(rows_per_group):
-        distinct = (df.where(F.col(value_col).isNotNull())
-                    .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("cnt")))
-        by_group = Window.partitionBy(*g)
-        before = by_group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-        return distinct.select(
-            *g, value_col, "cnt",
-            F.coalesce(F.sum("cnt").over(before), F.lit(0)).cast("long").alias("below"),
-            F.sum("cnt").over(by_group).cast("long").alias("n"))
     distinct = stage(df.where(F.col(value_col).isNotNull())
                      .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("cnt")))
     buckets = bucket_count(rows_per_group, buckets)
@@ -139,14 +118,9 @@ def rank_desc(df: DataFrame, group_cols: list[str], key_col: str, out_col: str,
     scores tie regardless of floating-point noise.  NULL keys rank before
     every value when ``nulls_first`` (the PostgreSQL default for DESC), else
     after.  ``spread_cols`` identify a row (e.g. user_id) and are hashed to
-    spread rows of very common keys over many tasks.  When
-    ``rows_per_group`` is known to be small, a window rank per group is used.
+    spread rows of very common keys over many tasks.
     """
     g = list(group_cols)
-    if _is_small(rows_per_group):
-        key = F.col(key_col)
-        order = key.desc_nulls_first() if nulls_first else key.desc_nulls_last()
-        return df.withColumn(out_col, F.rank().over(Window.partitionBy(*g).orderBy(order)).cast("long"))
     pos = ordered_positions(df.select(*g, key_col), g, key_col, buckets=buckets,
                             rows_per_group=rows_per_group)
     stats = df.groupBy(*g).agg(
@@ -186,9 +160,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     g = list(group_cols)
     pos = ordered_positions(df.select(*g, value_col), g, value_col, buckets=buckets,
                             rows_per_group=rows_per_group)
-    sizes = pos.select(*g, "n").distinct()
-    if not _is_small(rows_per_group):
-        sizes = materialize_small(sizes, MAX_GROUPS, "quantile group sizes")
+    sizes = materialize_small(pos.select(*g, "n").distinct(), MAX_GROUPS, "quantile group sizes")
     every_prob = F.explode(F.array(*[
         F.struct(F.lit(k).alias("_q"), F.lit(float(p)).alias("_p")) for k, p in probs.items()]))
     targets = (sizes.select("*", every_prob.alias("_qp")).select(*sizes.columns, "_qp.*")

@@ -216,39 +216,56 @@ def advance_history(history: DataFrame, month_rows: DataFrame, month: dt.date) -
     return closed.unionByName(kept).unionByName(opened)
 
 
+def _merged_months(spark: SparkSession, history_path: str) -> list:
+    """Latest log row of each merged month, oldest month first."""
+    try:
+        log = spark.read.parquet(f"{history_path}/_months")
+    except AnalysisException:
+        return []
+    return log.groupBy("month").agg(F.max_by(F.struct("version", "users", "checksum"), "version")
+                                    .alias("last")).select("month", "last.*").orderBy("month").collect()
+
+
 def update_history(spark: SparkSession, history_path: str, snapshots_path: str) -> list[dt.date]:
     """Bring the stored history up to date with the stored snapshots.
 
-    The history folder keeps the list of merged months; months already
-    merged are skipped, so replaying a month changes nothing.  Each step
-    writes a new history version and records it afterwards.
+    The history folder keeps a version per merged month and a log with each
+    month's row count and checksum.  Merging starts again at the earliest month
+    that is new, changed or gone, from the version stored before it, so months
+    may arrive late or be rewritten; replaying unchanged months does nothing.
+    The newest version is the current history.  Returns the months merged.
     """
     snaps = spark.read.parquet(snapshots_path)
-    months = sorted(r[0] for r in snaps.select("month").distinct().collect())
-    try:
-        log = spark.read.parquet(f"{history_path}/_months")
-        merged = {r[0] for r in log.select("month").collect()}
-        version = log.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        merged, version = set(), None
-    done = []
-    for month in months:
-        if month in merged or (merged and month < max(merged)):
-            continue
-        if version is None:
-            current = spark.createDataFrame(
-                [], "user_id bigint, segment_perk_assigned string, valid_from date, valid_to date")
-        else:
-            current = spark.read.parquet(f"{history_path}/v={version}")
-        nxt = advance_history(current, snaps.where(F.col("month") == F.lit(month)), month)
-        new_version = 0 if version is None else version + 1
-        nxt.write.mode("overwrite").parquet(f"{history_path}/v={new_version}")
-        spark.createDataFrame([(month, new_version)], "month date, version int") \
+    found = snaps.groupBy("month").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum(F.xxhash64("user_id", "segment_perk_assigned").cast("decimal(38,0)")).cast("string")
+        .alias("checksum")).orderBy("month").collect()
+    merged = _merged_months(spark, history_path)
+    newest = max((m["version"] for m in merged), default=-1)
+    same, base = 0, -1
+    for stored, month in zip(merged, found):
+        # a version older than the one before it was built on months that have changed since
+        if tuple(month) != (stored["month"], stored["users"], stored["checksum"]) \
+                or stored["version"] < base:
+            break
+        same, base = same + 1, stored["version"]
+    if same == len(found) and base == newest:
+        return []
+    todo = found[same:]
+    if not todo:  # only the last months are gone: the version before them is current again
+        todo, same = found[-1:], same - 1
+        base = merged[same - 1]["version"] if same else -1
+    for month in todo:
+        current = spark.read.parquet(f"{history_path}/v={base}") if base >= 0 else spark.createDataFrame(
+            [], "user_id bigint, segment_perk_assigned string, valid_from date, valid_to date")
+        newest += 1
+        advance_history(current, snaps.where(F.col("month") == F.lit(month["month"])), month["month"]) \
+            .write.mode("overwrite").parquet(f"{history_path}/v={newest}")
+        spark.createDataFrame([(*month, newest)],
+                              "month date, users long, checksum string, version int") \
             .write.mode("append").parquet(f"{history_path}/_months")
-        version = new_version
-        merged.add(month)
-        done.append(month)
-    return done
+        base = newest
+    return [month["month"] for month in todo]
 
 
 def segment_stability(snapshots: DataFrame) -> DataFrame:

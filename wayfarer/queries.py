@@ -335,7 +335,8 @@ def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming: run the stream over the folder's sessions to completion ---------------
 
 def _session_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.session_stream(spark, folder, file_glob="sessions.parquet")
+    # the pattern finds the table both as one file and as a folder of part files
+    return streams.session_stream(spark, f"{folder}/session[s].parquet")
 
 
 def stream_session_ingest(spark: SparkSession, folder: str) -> DataFrame:
