@@ -297,3 +297,63 @@ def test_empty_range_policy_zero_lets_a_degenerate_month_run(spark, data_root):
     february = dt.date(2023, 2, 1)
     assert _rows(history.month_snapshot(t, february, SegmentConfig(empty_range="zero"))) == \
         _rows(history.month_snapshot(t, february))
+
+
+def test_snapshot_writer_stores_other_months_before_it_names_failed_ones(spark, data_root):
+    from wayfarer.sources.tables import load_tables
+    t = load_tables(spark, os.path.join(data_root, "odd"))
+    path = tempfile.mkdtemp(prefix="snapshots-") + "/segments"
+    months = history.snapshot_months(t)[:3]
+    with pytest.raises(history.SnapshotFailed, match="2023-01"):
+        history.write_monthly_snapshots(t, path, months=months)
+    assert history.written_months(spark, path) == set(months[1:])
+    plan = history.snapshot_features(t, months)._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan
+
+
+def test_trip_revenue_takes_cheapest_booking_and_greatest_offer(spark):
+    # made-up bookings: a re-priced stay, a free night that has no amount, an unmatched trip
+    from wayfarer.plans.activity import trip_revenue
+    t = tables(
+        spark,
+        [session(1, 5, "a", hotel_discount_amount=Decimal("0.10")),
+         session(2, 5, "a", hotel_discount_amount=Decimal("0.50"), cancellation=True),
+         session(3, None, "b", flight_discount_amount=Decimal("0.25")), session(4, 6, None),
+         session(5, 7, "c")],
+        [hotel("a", nights=2, price="100.00"), hotel("a", nights=2, price="90.00"),
+         hotel("c", nights=0), hotel("z")],
+        [flight("b", fare="200.00"), flight("b", fare="200.00"), flight("c", fare=None)])
+    rows = {r.trip_id: tuple(r)[1:] for r in trip_revenue(t.sessions, t.hotels, t.flights).collect()}
+    assert rows == {"a": (5, 180.0, pytest.approx(162.0), None, None, True),
+                    "b": (None, None, None, 200.0, 150.0, False)}
+
+
+def test_signup_retention_counts_quiet_months_and_unknown_users(spark):
+    from wayfarer.plans.activity import signup_retention
+    day = lambda month: dt.datetime(2023, month, 9)
+    t = tables(spark, [session(1, 1, start=day(1)), session(1, 1, start=day(1)),
+                       session(2, 2, start=day(3)), session(3, 99, start=day(2)),
+                       session(4, None, start=day(2))],
+               users=[user(1, sign_up_date=dt.date(2022, 12, 5)), user(3, sign_up_date=dt.date(2023, 9, 1)),
+                      user(2, sign_up_date=dt.date(2022, 12, 31))])
+    got = sorted((r.month.month, r.months_since, r.cohort_users, r.active_users, r.share)
+                 for r in signup_retention(t.sessions, t.users).collect())
+    assert got == [(1, 1, 2, 1, 0.5), (2, 2, 2, 0, 0.0), (3, 3, 2, 1, 0.5)]
+
+
+def test_backtest_weighs_each_returning_member_once(spark, data_root):
+    from wayfarer.plans.reports import segment_backtest
+    from wayfarer.sources.tables import load_tables
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    cut = dt.datetime(2023, 6, 1)
+    early = t.with_sessions(t.sessions.where(F.col("session_start") < F.lit("2023-06-01").cast("timestamp_ntz")))
+    labels = {r.user_id: r.segment_perk_assigned for r in Segmentation(early).segments.collect()}
+    trips = {}
+    for r in t.sessions.select("user_id", "session_start", "trip_id").collect():
+        if r.session_start >= cut and r.user_id in labels:
+            trips.setdefault(r.user_id, []).append(r.trip_id is not None)
+    for row in segment_backtest(t).collect():
+        members = [u for u, perk in labels.items() if perk == row.segment_perk_assigned]
+        back = [trips[u] for u in members if u in trips]
+        assert (row.users, row.returned_users) == (len(members), len(back))
+        assert row.mean_trips >= sum(map(sum, back)) / len(back) > 0  # repeated bookings multiply

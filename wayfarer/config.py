@@ -30,6 +30,8 @@ class SegmentConfig:
     ``empty_range``: what scaling by the cohort's extremes does when they are
     equal: ``"fail"`` stops the run (the default: a silent NULL would put every
     user first in the cancellation ranking), ``"zero"`` scales every value to 0.
+    Runs of several groups may ``"skip"`` such a group; it then has no scores
+    and is listed in ``Segmentation.failed_groups``.
     """
 
     cutoff: str = "2023-01-04 00:00:00"

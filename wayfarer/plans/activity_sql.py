@@ -85,3 +85,28 @@ WITH per AS (SELECT CAST(date_trunc('month', departure_time) AS DATE) AS month,
 tot AS (SELECT month, sum(bookings) AS n FROM per GROUP BY month)
 SELECT per.month, destination_airport, bookings FROM per JOIN tot USING (month)
 WHERE bookings >= n * 0.01"""
+
+TRIP_REVENUE = """
+WITH s AS (SELECT trip_id, min(user_id) AS user_id, bool_or(coalesce(cancellation, false)) AS cancelled,
+                  coalesce(CAST(max(hotel_discount_amount) FILTER (cancellation IS NOT TRUE) AS DOUBLE), 0) AS hd,
+                  coalesce(CAST(max(flight_discount_amount) FILTER (cancellation IS NOT TRUE) AS DOUBLE), 0) AS fd
+           FROM sessions GROUP BY trip_id),
+h AS (SELECT trip_id, CAST(min(hotel_per_room_usd * rooms * nights) AS DOUBLE) AS hotel_usd FROM hotels
+      WHERE hotel_per_room_usd >= 0 AND rooms >= 1 AND nights >= 1 GROUP BY trip_id),
+f AS (SELECT trip_id, CAST(min(base_fare_usd) AS DOUBLE) AS flight_usd FROM flights
+      WHERE base_fare_usd >= 0 GROUP BY trip_id)
+SELECT trip_id, user_id, hotel_usd, hotel_usd * (1 - hd) AS hotel_net_usd,
+       flight_usd, flight_usd * (1 - fd) AS flight_net_usd, cancelled
+FROM s LEFT JOIN h USING (trip_id) LEFT JOIN f USING (trip_id)
+WHERE coalesce(hotel_usd, flight_usd) IS NOT NULL"""
+
+SIGNUP_RETENTION = """
+WITH m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(session_start)), max(session_start),
+                                              INTERVAL 1 MONTH)) AS DATE) AS month FROM sessions),
+u AS (SELECT user_id, CAST(date_trunc('month', sign_up_date) AS DATE) AS signup_month FROM users),
+c AS (SELECT signup_month, count(*) AS cohort_users FROM u GROUP BY 1),
+a AS (SELECT signup_month, CAST(date_trunc('month', session_start) AS DATE) AS month,
+             count(DISTINCT user_id) AS n FROM sessions JOIN u USING (user_id) GROUP BY 1, 2)
+SELECT signup_month, month, CAST(date_diff('month', signup_month, month) AS INTEGER) AS months_since,
+       cohort_users, coalesce(n, 0) AS active_users, coalesce(n, 0) / cohort_users AS share
+FROM c JOIN m ON month >= signup_month LEFT JOIN a USING (signup_month, month)"""

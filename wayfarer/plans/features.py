@@ -67,16 +67,17 @@ def since_cutoff(sessions: DataFrame, cfg: SegmentConfig = DEFAULT) -> DataFrame
     return sessions.where(cond)
 
 
-def scaling_bounds(tables: Tables) -> DataFrame:
+def scaling_bounds(tables: Tables, clicks: bool = True) -> DataFrame:
     """One row with the whole-table extremes of the six scaled raw columns.
 
     Every row of each table counts: sessions before the cutoff, orphan
     bookings, repeats.  Three small aggregates computed in one job, as one local row.
+    Without ``clicks`` the sessions are not read; the sums then bring their own click range.
     """
-    s = column_bounds(tables.sessions, ["page_clicks"])
+    s = [column_bounds(tables.sessions, ["page_clicks"])] if clicks else []
     f = column_bounds(tables.flights, ["checked_bags", "base_fare_usd"])
     h = column_bounds(tables.hotels, ["rooms", "nights", "hotel_per_room_usd"])
-    return merged_row(s, f, h, what="scaling bounds")
+    return merged_row(*s, f, h, what="scaling bounds")
 
 
 def joined_rows(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:

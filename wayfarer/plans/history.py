@@ -9,16 +9,16 @@ derives (bounds, quartiles, ranks) is recomputed on that input.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from wayfarer.config import DEFAULT, SegmentConfig
-from wayfarer.operators.small import local_table, materialize_small
-from wayfarer.plans.features import feature_columns, joined_rows, per_user_sums, scaling_bounds
-from wayfarer.config import RANK_COLUMNS, SCORE_COLUMNS
+from wayfarer.config import DEFAULT, RANK_COLUMNS, SCORE_COLUMNS, SegmentConfig
 from wayfarer.operators.ordstats import exact_quantiles
+from wayfarer.operators.small import local_table, materialize_small
+from wayfarer.plans.features import feature_columns, joined_rows, per_user_sums, scaling_bounds, ts
 from wayfarer.plans.segmentation import Segmentation, affinity_long
 from wayfarer.sources.sinks import write_table
 from wayfarer.sources.tables import Tables
@@ -28,6 +28,10 @@ FIRST_MONTH = dt.date(2023, 1, 1)
 MAX_MONTHS = 1200
 
 
+class SnapshotFailed(RuntimeError):
+    """Some months have no snapshot because a feature has a single value to scale by."""
+
+
 def _next_month(d: dt.date) -> dt.date:
     return dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
 
@@ -45,50 +49,89 @@ def snapshot_months(tables: Tables, first: dt.date = FIRST_MONTH) -> list[dt.dat
     return months
 
 
+def tables_until(tables: Tables, until: str) -> Tables:
+    """The tables as of an instant: only sessions that start before it."""
+    return tables.with_sessions(tables.sessions.where(F.col("session_start") < ts(until)))
+
+
+def _month_end(month: dt.date) -> str:
+    return f"{_next_month(month).isoformat()} 00:00:00"
+
+
 def month_snapshot(tables: Tables, month: dt.date, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """The segmentation as of the end of one ``month``, tagged with the month."""
-    until = f"{_next_month(month).isoformat()} 00:00:00"
-    seg = Segmentation(tables, cfg.with_(until=until))
+    seg = Segmentation(tables_until(tables, _month_end(month)), cfg)
     return seg.segments.select(F.lit(month).alias("month"), "user_id", "segment_perk_assigned")
 
 
-def snapshot_features(tables: Tables, months: list[dt.date], cfg: SegmentConfig = DEFAULT) -> DataFrame:
+def click_ranges(tables: Tables, months: list[dt.date]) -> DataFrame:
+    """Smallest and largest page clicks of the sessions before each month end.
+
+    Sessions are first reduced to one row per month of their start (those
+    before the first snapshot count there), so at most ``MAX_MONTHS`` rows are read back.
+    """
+    start = F.greatest(F.trunc("session_start", "month").cast("date"), F.lit(min(months)))
+    per_month = materialize_small(
+        tables_until(tables, _month_end(max(months))).sessions.groupBy(start.alias("month")).agg(
+            F.min("page_clicks").alias("page_clicks_lo"), F.max("page_clicks").alias("page_clicks_hi")),
+        MAX_MONTHS, "click ranges")
+    seen = [r for r in per_month.collect() if r.page_clicks_lo is not None]
+    return local_table(tables.sessions.sparkSession, [
+        (m, min((r.page_clicks_lo for r in seen if r.month <= m), default=None),
+         max((r.page_clicks_hi for r in seen if r.month <= m), default=None))
+        for m in months], per_month.schema)
+
+
+def snapshot_features(tables: Tables, months: list[dt.date], cfg: SegmentConfig = DEFAULT,
+                      clicks: DataFrame | None = None) -> DataFrame:
     """Cohort features of every snapshot month, from one pass over the joined rows.
 
-    Joined rows are summed per (user, month of session start); each partial
-    row then counts towards every snapshot month at or after its own month
-    (a join against the bounded list of snapshot months), and summing per
-    (snapshot month, user) gives the cumulative sums as of each month end.
-    All sums are additive and the longest distance is a running maximum, so
-    the features equal those of a separate run per month.
+    Joined rows are summed per (user, month of session start).  A running sum
+    over a user's months gives the state as of each month end; it holds until
+    the user's next month with sessions, so it is repeated for the snapshot
+    months in between, and only while the user is in the cohort.  All sums are
+    additive and the longest distance is a running maximum, so the features
+    equal those of a separate run per month.
     """
-    spark = tables.sessions.sparkSession
-    end = f"{_next_month(max(months)).isoformat()} 00:00:00"
-    rows = joined_rows(tables, cfg.with_(until=end)).withColumn(
+    rows = joined_rows(tables, cfg.with_(until=_month_end(max(months)))).withColumn(
         "_sm", F.trunc("session_start", "month").cast("date"))
     sums = per_user_sums(rows, keys=("user_id", "_sm"))
-    month_list = local_table(spark, [(m,) for m in months], "month date")
-    expanded = sums.join(F.broadcast(month_list), F.col("month") >= F.col("_sm"))
-    additive = [c for c in sums.columns if c not in ("user_id", "_sm", "dist_max_mm")]
-    cumulative = expanded.groupBy("month", "user_id").agg(
-        *[F.sum(c).alias(c) for c in additive], F.max("dist_max_mm").alias("dist_max_mm"))
-    features = feature_columns(cumulative, scaling_bounds(tables), keys=("month", "user_id"))
-    return features.where(F.col("n_rows") > cfg.more_than)
-
-
-def snapshots_for(tables: Tables, months: list[dt.date], cfg: SegmentConfig = DEFAULT) -> DataFrame:
-    """Perk assignments as of each month end in ``months``, computed together."""
-    if not months:
-        spark = tables.sessions.sparkSession
-        return local_table(spark, [], "month date, user_id bigint, segment_perk_assigned string")
-    return snapshot_segmentation(tables, months, cfg).segments
+    by_month = Window.partitionBy("user_id").orderBy("_sm")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    running = sums.select(
+        "user_id", "_sm", F.lead("_sm").over(by_month).alias("_next"),
+        *[(F.max(c) if c == "dist_max_mm" else F.sum(c)).over(so_far).alias(c)
+          for c in sums.columns if c not in ("user_id", "_sm")])
+    held = F.filter(F.array(*[F.lit(m) for m in months]), lambda m: (m >= F.col("_sm"))
+                    & (F.col("_next").isNull() | (m < F.col("_next"))))
+    cohort = running.where(F.col("n_rows") > cfg.more_than).withColumn("month", F.explode(held))
+    if clicks is None:
+        clicks = click_ranges(tables, months)
+    return feature_columns(cohort.join(F.broadcast(clicks), "month"),
+                           scaling_bounds(tables, clicks=False), keys=("month", "user_id"))
 
 
 def snapshot_segmentation(tables: Tables, months: list[dt.date],
                           cfg: SegmentConfig = DEFAULT) -> Segmentation:
-    """The grouped segmentation run behind the month-end snapshots."""
-    return Segmentation(tables, cfg, features=snapshot_features(tables, months, cfg),
-                        group_cols=("month",))
+    """The grouped segmentation run behind the month-end snapshots.
+
+    A month in which a feature has a single value to scale by has no scores; after
+    ``scores`` is read, ``failed_groups`` lists such months.
+    """
+    if cfg.empty_range == "fail":
+        cfg = cfg.with_(empty_range="skip")
+    clicks = click_ranges(tables, months)
+    constant = F.coalesce(F.col("page_clicks_lo") == F.col("page_clicks_hi"), F.lit(False))
+    seg = Segmentation(tables, cfg, group_cols=("month",), features=snapshot_features(
+        tables, months, cfg, clicks.where(~constant)))
+    seg.failed_groups = [tuple(r) for r in clicks.where(constant).select("month").collect()]
+    return seg
+
+
+def _failure(seg: Segmentation) -> str | None:
+    """A message naming the months without a snapshot, if there are any."""
+    names = ", ".join(f"{month:%Y-%m}" for month, in sorted(seg.failed_groups))
+    return f"no snapshot for {names}: empty scaling range" if names else None
 
 
 def perk_score_drift(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
@@ -97,7 +140,12 @@ def perk_score_drift(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     Shows how the score distributions behind the ranks move from one month
     end to the next; quartiles are exact, computed per (month, perk) group.
     """
-    seg = snapshot_segmentation(tables, snapshot_months(tables), cfg)
+    months = snapshot_months(tables)
+    if not months:
+        return local_table(tables.sessions.sparkSession, [],
+                           "month date, perk string, users bigint, null_scores bigint, "
+                           "q1 double, median double, q3 double")
+    seg = snapshot_segmentation(tables, months, cfg)
     long = affinity_long(seg.scores.select("month", "user_id", *SCORE_COLUMNS, *RANK_COLUMNS),
                          keys=("month",))
     q = exact_quantiles(long, ["month", "perk"], "score",
@@ -111,8 +159,19 @@ def perk_score_drift(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
 
 
 def monthly_segment_snapshots(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
-    """All month-end snapshots as one table (month, user_id, segment_perk_assigned)."""
-    return snapshots_for(tables, snapshot_months(tables), cfg)
+    """All month-end snapshots as one table (month, user_id, segment_perk_assigned).
+
+    Months that fail on an empty scaling range have no rows; a warning names them.
+    """
+    months = snapshot_months(tables)
+    if not months:
+        return local_table(tables.sessions.sparkSession, [],
+                           "month date, user_id bigint, segment_perk_assigned string")
+    seg = snapshot_segmentation(tables, months, cfg)
+    segments = seg.segments
+    if _failure(seg):
+        warnings.warn(_failure(seg))
+    return segments
 
 
 def written_months(spark: SparkSession, path: str) -> set[dt.date]:
@@ -131,15 +190,24 @@ def write_monthly_snapshots(tables: Tables, path: str, cfg: SegmentConfig = DEFA
     The missing months are computed together in one pass and only their
     partitions are replaced (dynamic partition overwrite).  Months already
     written are skipped unless ``rerun``, so a restart after a stop redoes
-    only what is missing.  Returns the months written.
+    only what is missing.  A rerun month that no longer has rows is emptied.
+    Returns the months written.  Raises ``SnapshotFailed``, naming the months
+    that can't be computed, once all others are written.
     """
     spark = tables.sessions.sparkSession
     months = months if months is not None else snapshot_months(tables)
-    done = set() if rerun else written_months(spark, path)
-    todo = [m for m in months if m not in done]
-    if todo:
-        write_table(snapshots_for(tables, todo, cfg), path, partition_by=["month"],
-                    dynamic_partitions=True)
+    done = written_months(spark, path)
+    todo = [m for m in months if rerun or m not in done]
+    if not todo:
+        return []
+    seg = snapshot_segmentation(tables, todo, cfg)
+    segments = seg.segments
+    write_table(segments, path, partition_by=["month"], dynamic_partitions=True)
+    filled = {r[0] for r in seg.scores.select("month").distinct().collect()}
+    for month in done.intersection(todo) - filled:
+        write_table(segments.where("false").drop("month"), f"{path}/month={month}")
+    if _failure(seg):
+        raise SnapshotFailed(_failure(seg))
     return todo
 
 

@@ -16,6 +16,7 @@ from wayfarer.plans.features import (
     per_user_sums,
     scaling_bounds,
     since_cutoff,
+    ts,
 )
 from wayfarer.plans.segmentation import MASKED, Segmentation, affinity_long, assign_best_rank
 from wayfarer.sources.tables import Tables
@@ -153,22 +154,17 @@ def windowed_segments(tables: Tables, windows: list[tuple[str, str, str | None]]
     """Segmentations of several cohort windows, computed together.
 
     ``windows`` lists (name, start, end or None); a window's cohort counts the
-    joined rows starting in [start, end).  Each joined row is matched to the
-    windows holding it (a join against the bounded window list), features are
-    summed per (window, user), and fences, extremes and ranks are computed per
-    window.  Whole-table scaling bounds are shared, as in separate runs.
+    joined rows starting in [start, end).  Each joined row is repeated for the
+    windows that hold it, features are summed per (window, user), and fences,
+    extremes and ranks are computed per window.  Whole-table scaling bounds are
+    shared, as in separate runs.
     """
-    spark = tables.sessions.sparkSession
     earliest = min(w[1] for w in windows)
     rows = joined_rows(tables, cfg.with_(cutoff=earliest, until=None))
-    wins = local_table(
-        spark, [(name, start, end) for name, start, end in windows],
-        "window string, _ws string, _we string").select(
-        "window", F.col("_ws").cast("timestamp_ntz").alias("_ws"),
-        F.col("_we").cast("timestamp_ntz").alias("_we"))
-    inside = (F.col("session_start") >= F.col("_ws")) & \
-        (F.col("_we").isNull() | (F.col("session_start") < F.col("_we")))
-    tagged = rows.join(F.broadcast(wins), inside)
+    start = F.col("session_start")
+    holds = [F.when((start >= ts(begin)) & (start < ts(end) if end else F.lit(True)), F.lit(name))
+             for name, begin, end in windows]
+    tagged = rows.withColumn("window", F.explode(F.array_compact(F.array(*holds))))
     sums = per_user_sums(tagged, keys=("window", "user_id"))
     features = feature_columns(sums, scaling_bounds(tables), keys=("window", "user_id"))
     features = features.where(F.col("n_rows") > cfg.more_than)
@@ -192,6 +188,32 @@ def segment_changes_between_cutoffs(tables: Tables, before: str = "2023-01-04 00
     return paired.where(~F.col("label_before").eqNullSafe(F.col("label_after")))
 
 
+def segment_backtest(tables: Tables, cut: str = "2023-06-01 00:00:00",
+                     cfg: SegmentConfig = DEFAULT) -> DataFrame:
+    """How the members of each perk segment behave after they were assigned to it.
+
+    Segments rest on the sessions before ``cut`` alone.  Each member who returns
+    gives one value per measure from the later joined rows, so busy members
+    weigh no more than others.
+    """
+    start = F.col("session_start")
+    members = Segmentation(tables.with_sessions(tables.sessions.where(start < ts(cut))), cfg).segments
+    later = per_user_sums(joined_rows(
+        tables.with_sessions(tables.sessions.where(start >= ts(cut))), cfg.with_(cutoff=cut)))
+    ratio = lambda total, n: F.avg(F.try_divide(F.col(total).cast("double"), F.col(n)))
+    follow_up = members.withColumnRenamed("user_id", "_member").join(
+        later, F.col("_member").eqNullSafe(F.col("user_id")), "left")
+    return follow_up.groupBy("segment_perk_assigned").agg(
+        F.count(F.lit(1)).alias("users"), F.count("n_rows").alias("returned_users"),
+        ratio("bags_sum", "bags_n").alias("mean_bags"),
+        ratio("rooms_sum", "rooms_n").alias("mean_rooms"),
+        ratio("nights_sum", "nights_n").alias("mean_nights"),
+        F.avg(F.col("dist_max_mm").cast("double") / 1_000_000.0).alias("mean_max_km"),
+        F.avg("trips").alias("mean_trips"),
+        ratio("cancellations", "n_rows").alias("mean_cancel_share"),
+        ratio("flight_discounts", "n_rows").alias("mean_discount_share"))
+
+
 def segment_run_report(tables: Tables, cfg: SegmentConfig = DEFAULT,
                        seg: Segmentation | None = None) -> DataFrame:
     """Row counts at each stage of one run, from raw sessions to assigned users."""

@@ -62,13 +62,21 @@ class Segmentation:
         if features is None:
             features = cohort_features(tables, cfg)
         self.features = stage(features) if staged else features
-        self.cohort_size = self.features.count() if staged else None
+        self.cohort_size = self._largest_cohort() if staged else None
+        self.failed_groups = []
         self._staged = staged
         self._approx = approx_quartiles
         self._fences = None
         self._masked = None
         self._scores = None
 
+    def _largest_cohort(self) -> int:
+        """Users of the run, or of its largest group."""
+        if not self.group_cols:
+            return self.features.count()
+        sizes = self.features.groupBy(*self.group_cols).agg(F.count(F.lit(1)).alias("users"))
+        return sizes.agg(F.max("users")).first()[0] or 0
+
     @property
     def fences(self) -> DataFrame:
         if self._fences is None:
@@ -100,7 +108,14 @@ class Segmentation:
     @property
     def scores(self) -> DataFrame:
         if self._scores is None:
-            scored = perk_score_columns(self.masked_full, self.group_cols, self.cfg.empty_range)
+            extremes = cohort_extremes(self.masked_full, self.group_cols)
+            if self.cfg.empty_range == "skip":
+                empty = _has_empty_range()
+                self.failed_groups += [tuple(r) for r in extremes.where(empty)
+                                       .select(*self.group_cols).collect()]
+                extremes = extremes.where(~empty)
+            scored = perk_score_columns(self.masked_full, self.group_cols, self.cfg.empty_range,
+                                        extremes)
             ranked = rank_scores(scored, self.cfg.nulls_first, rows_per_perk=self.cohort_size,
                                  group_cols=self.group_cols)
             self._scores = stage(ranked) if self._staged else ranked
@@ -123,26 +138,41 @@ def _scaled(x: Column, column: str, empty_range: str = "fail") -> Column:
     lo, hi = F.col(f"{column}__lo"), F.col(f"{column}__hi")
     if empty_range == "zero":
         degenerate = F.when(x.isNotNull(), F.lit(0.0))
-    elif empty_range == "fail":
+    elif empty_range in ("fail", "skip"):
         degenerate = fail_if_empty_range(lo, hi, column)
     else:
         raise ValueError(f"unknown empty_range policy {empty_range!r}")
     return F.when(hi == lo, degenerate).otherwise(minmax_keep_zero(x, lo, hi))
 
 
+def cohort_extremes(masked: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The range of each cohort-scaled feature, one row per group, as a local table."""
+    return materialize_small(
+        masked.groupBy(*group_cols).agg(*[F.min(c).alias(f"{c}__lo") for c in _SCALED_BY_COHORT],
+                                        *[F.max(c).alias(f"{c}__hi") for c in _SCALED_BY_COHORT]),
+        MAX_GROUPS, "cohort extremes")
+
+
+def _has_empty_range() -> Column:
+    """True for extremes among which a feature has a single value to scale by."""
+    same = [F.coalesce(F.col(f"{c}__lo") == F.col(f"{c}__hi"), F.lit(False))
+            for c in _SCALED_BY_COHORT]
+    return same[0] | same[1] | same[2]
+
+
 def perk_score_columns(masked: DataFrame, group_cols: tuple[str, ...] = (),
-                       empty_range: str = "fail") -> DataFrame:
+                       empty_range: str = "fail", extremes: DataFrame | None = None) -> DataFrame:
     """The five perk scores (plus the scaled helpers) from masked features.
 
     Distance, trips and dollars-per-km are scaled by the extremes of their
-    masked values (before NULLs are replaced by 0), with 0 kept as 0.
+    masked values (before NULLs are replaced by 0), with 0 kept as 0.  Groups
+    without a row in given ``extremes`` are left out.
     """
     g = list(group_cols)
-    ext = materialize_small(
-        masked.groupBy(*g).agg(*[F.min(c).alias(f"{c}__lo") for c in _SCALED_BY_COHORT],
-                               *[F.max(c).alias(f"{c}__hi") for c in _SCALED_BY_COHORT]),
-        MAX_GROUPS, "cohort extremes")
-    d = masked.join(F.broadcast(ext), g) if g else with_constants(masked, ext, what="cohort extremes")
+    if extremes is None:
+        extremes = cohort_extremes(masked, group_cols)
+    d = (masked.join(F.broadcast(extremes), g) if g
+         else with_constants(masked, extremes, what="cohort extremes"))
     c = F.col
     scaled_trips = _scaled(c("num_of_trips_per_user"), "num_of_trips_per_user", empty_range)
     ads_scaled = _scaled(c("ads_per_km_user"), "ads_per_km_user", empty_range)
@@ -173,19 +203,19 @@ def rank_scores(scored: DataFrame, nulls_first: bool = True,
     """
     g = list(group_cols)
     others = [c for c in scored.columns if c != "user_id" and c not in g]
+    first = PERKS[0][0]
     long = scored.select(
-        *g, "user_id",
-        F.struct(*others).alias("_row"),
+        *g, "user_id", *others,
         F.explode(F.array(*[
             F.struct(F.lit(label).alias("perk"), F.col(score).alias("score"))
             for label, score, _ in PERKS])).alias("_p"))
-    long = (long.select(*g, "user_id", "_row", "_p.perk", "_p.score")
-            .withColumn("_key", tie_key(F.col("score"))))
+    # one of the five rows carries the other columns through the shuffles
+    long = long.select(*g, "user_id", "_p.perk", tie_key(F.col("_p.score")).alias("_key"),
+                       F.when(F.col("_p.perk") == first, F.struct(*others)).alias("_row"))
     ranked = rank_desc(long, [*g, "perk"], "_key", "perk_rank", spread_cols=["user_id"],
                        nulls_first=nulls_first, rows_per_group=rows_per_perk)
-    first = PERKS[0][0]
     wide = ranked.groupBy(*g, "user_id").agg(
-        F.max(F.when(F.col("perk") == first, F.col("_row"))).alias("_row"),
+        F.max("_row").alias("_row"),
         *[F.max(F.when(F.col("perk") == label, F.col("perk_rank"))).alias(rank)
           for label, _, rank in PERKS])
     return wide.select(*g, "user_id", *[F.col(f"_row.{c}").alias(c) for c in others],

@@ -374,3 +374,20 @@ def segment_stability(spark: SparkSession, folder: str) -> DataFrame:
 def perk_score_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quartiles of each perk score at every month-end snapshot."""
     return history.perk_score_drift(load_tables(spark, folder))
+
+
+def segment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Later behaviour of the members that each perk segment had in mid-2023."""
+    return reports.segment_backtest(load_tables(spark, folder))
+
+
+def trip_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Price of every booked trip before and after its discounts."""
+    return activity.trip_revenue(*[read_table(spark, folder, n)
+                                   for n in ("sessions", "hotels", "flights")])
+
+
+def signup_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Active share of each sign-up month's users in every later month."""
+    return activity.signup_retention(read_table(spark, folder, "sessions"),
+                                     read_table(spark, folder, "users"))
