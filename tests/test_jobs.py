@@ -81,6 +81,24 @@ def test_merge_batch_wins_and_replay_is_a_no_op(spark):
     assert _rows(merge.read_current(spark, root)) == snapshot
 
 
+def test_merge_rewrites_only_the_months_it_changes(spark):
+    at = lambda month: dt.datetime(2023, month, 5)
+    stored = frame(spark, [session(1, 1, start=at(1)), session(2, 1, start=at(2)),
+                           session(3, 1, start=at(3)),
+                           session(0, 2, start=None, seconds=None) | {"session_id": None}], SESSIONS)
+    # session 2 was moved from February to April, session 9 is new
+    batch = frame(spark, [session(2, 1, start=at(4)), session(9, 1, start=at(3))], SESSIONS)
+    root = tempfile.mkdtemp(prefix="merge-months-")
+    merge.apply_batch(spark, root, batch, "b1", initial=stored)
+    assert {p for p in os.listdir(f"{root}/v=1") if p.startswith("part=")} == \
+        {"part=2023-03", "part=2023-04"}
+    got = {r.session_id: r.session_start for r in merge.read_current(spark, root).collect()}
+    assert got == {1: at(1), 2: at(4), 3: at(3), 9: at(3), None: None}
+    # rows of a change that stopped before it was recorded are not read
+    stored.write.partitionBy("user_id").parquet(f"{root}/v=2")
+    assert merge.read_current(spark, root).count() == 5
+
+
 SNAPSHOTS = [
     (dt.date(2023, 1, 1), 1, "free_meal"), (dt.date(2023, 2, 1), 1, "free_meal"),
     (dt.date(2023, 3, 1), 1, "free_checkedbag"), (dt.date(2023, 1, 1), 2, "free_meal"),
@@ -280,7 +298,12 @@ def test_stream_user_activity_equals_batch_over_micro_batches(spark, data_root):
     out = tempfile.mkdtemp(prefix="stream-users-")
     streams.run_user_activity(streams.session_stream(spark, src + "/*", max_files_per_trigger=1),
                               out, f"{out}/_ck")
-    problems = compare(streams.user_activity_table(spark, out), folder, STREAM_USER_ACTIVITY)
+    # a restart finds nothing new; the stored table itself has one row per user
+    streams.run_user_activity(streams.session_stream(spark, src + "/*", max_files_per_trigger=1),
+                              out, f"{out}/_ck")
+    stored = streams.user_activity_table(spark, out)
+    assert stored.count() == stored.select("user_id").distinct().count()
+    problems = compare(stored, folder, STREAM_USER_ACTIVITY)
     assert not problems, problems
 
 

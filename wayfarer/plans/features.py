@@ -80,7 +80,7 @@ def scaling_bounds(tables: Tables, clicks: bool = True) -> DataFrame:
     return merged_row(*s, f, h, what="scaling bounds")
 
 
-def joined_rows(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
+def joined_rows(tables: Tables, cfg: SegmentConfig = DEFAULT, distances: bool = True) -> DataFrame:
     """The joined rows since the cutoff, with the per-row distance in km.
 
     Sessions without a trip cannot match a booking, so they skip every join
@@ -89,11 +89,14 @@ def joined_rows(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     of a booked flight, so only sessions with a trip are joined to users;
     user_id is unique there, so no row is multiplied, and a user holding a
     large share of the sessions is looked up by broadcast, not in one task.
+    Without ``distances`` users are not read and the distance is NULL.
     """
     sessions = since_cutoff(tables.sessions.select(*SESSION_COLUMNS), cfg)
-    keyed = skew_safe_left_join(sessions.where(F.col("trip_id").isNotNull()), tables.users,
-                                "user_id", ["home_airport_lat", "home_airport_lon"],
-                                spread_cols=["trip_id"])
+    keyed = sessions.where(F.col("trip_id").isNotNull())
+    if distances:
+        keyed = skew_safe_left_join(keyed, tables.users, "user_id",
+                                    ["home_airport_lat", "home_airport_lon"],
+                                    spread_cols=["trip_id"])
     unkeyed = sessions.where(F.col("trip_id").isNull())
     h = tables.hotels.select(*HOTEL_COLUMNS).where(F.col("trip_id").isNotNull())
     f = tables.flights.select(*FLIGHT_COLUMNS).where(F.col("trip_id").isNotNull())
@@ -101,6 +104,8 @@ def joined_rows(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     extra = [c for c in joined.columns if c not in sessions.columns]
     rows = joined.select(*sessions.columns, *extra).unionByName(unkeyed.select(
         "*", *[F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in extra]))
+    if not distances:
+        return rows.withColumn("distance_km", F.lit(None).cast("double"))
     return rows.withColumn("distance_km", haversine_km(
         F.col("home_airport_lat"), F.col("home_airport_lon"),
         F.col("destination_airport_lat"), F.col("destination_airport_lon")))
@@ -172,11 +177,27 @@ def scaled_sum(total: Column, n: Column, lo: Column, hi: Column, what: str) -> C
     return _checked(lo, hi, what, value)
 
 
-def feature_columns(sums: DataFrame, bounds: DataFrame,
+def _scaled_columns() -> list[Column]:
+    """The features that need the whole-table extremes of ``scaling_bounds``."""
+    shapes = (("avg_luggage_pieces", scaled_mean, "bags", "checked_bags"),
+              ("avg_clicks", scaled_mean, "clicks", "page_clicks"),
+              ("avg_rooms_booked", scaled_mean, "rooms", "rooms"),
+              ("avg_nights", scaled_mean, "nights", "nights"),
+              ("total_prediscount_spent_hotel", scaled_sum, "price", "hotel_per_room_usd"),
+              ("total_prediscount_spent_flight", scaled_sum, "fare", "base_fare_usd"))
+    return [scale(F.col(f"{short}_sum"), F.col(f"{short}_n"), F.col(f"{raw}_lo"),
+                  F.col(f"{raw}_hi"), raw).alias(name) for name, scale, short, raw in shapes]
+
+
+def feature_columns(sums: DataFrame, bounds: DataFrame | None = None,
                     keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
-    """The seventeen features (plus exact helper sums) from per-user sums."""
+    """The seventeen features (plus exact helper sums) from per-user sums.
+
+    Without ``bounds`` the six that are scaled by whole-table extremes are left out.
+    """
     b = F.col
-    d = with_constants(sums, bounds, what="scaling bounds")
+    d = sums if bounds is None else with_constants(sums, bounds, what="scaling bounds")
+    scaled = [] if bounds is None else _scaled_columns()
     n = b("n_rows").cast("double")
     km = b("dist_sum_mm").cast("double") / 1_000_000.0
     return d.select(
@@ -185,21 +206,8 @@ def feature_columns(sums: DataFrame, bounds: DataFrame,
         (b("dist_max_mm").cast("double") / 1_000_000.0).alias("max_distance"),
         F.when(b("saved_sum").isNotNull() & (b("dist_sum_mm") > 0),
                b("saved_sum").cast("double") / km).alias("ads_per_km"),
-        scaled_mean(b("bags_sum"), b("bags_n"), b("checked_bags_lo"), b("checked_bags_hi"),
-                    "checked_bags").alias("avg_luggage_pieces"),
-        scaled_mean(b("clicks_sum"), b("clicks_n"), b("page_clicks_lo"), b("page_clicks_hi"),
-                    "page_clicks").alias("avg_clicks"),
-        scaled_sum(b("price_sum"), b("price_n"), b("hotel_per_room_usd_lo"),
-                   b("hotel_per_room_usd_hi"), "hotel_per_room_usd")
-        .alias("total_prediscount_spent_hotel"),
         exact_mean(b("hd_sum"), b("hd_n")).alias("avg_hotel_discount"),
-        scaled_sum(b("fare_sum"), b("fare_n"), b("base_fare_usd_lo"), b("base_fare_usd_hi"),
-                   "base_fare_usd").alias("total_prediscount_spent_flight"),
         exact_mean(b("fd_sum"), b("fd_n")).alias("avg_flight_discount"),
-        scaled_mean(b("rooms_sum"), b("rooms_n"), b("rooms_lo"), b("rooms_hi"), "rooms")
-        .alias("avg_rooms_booked"),
-        scaled_mean(b("nights_sum"), b("nights_n"), b("nights_lo"), b("nights_hi"), "nights")
-        .alias("avg_nights"),
         b("flights_booked").cast("double").alias("total_booked_flights"),
         b("hotels_booked").cast("double").alias("total_booked_hotels"),
         (b("flight_discounts").cast("double") / n).alias("discount_flight_proportion"),
@@ -207,7 +215,7 @@ def feature_columns(sums: DataFrame, bounds: DataFrame,
         F.when(b("st_n") > 0, b("st_us").cast("double") / (b("st_n").cast("double") * 1_000_000.0))
         .alias("mean_session_time"),
         (b("cancellations").cast("double") / n).alias("cancellation_proportion"),
-        *RAW_SUMS,
+        *scaled, *RAW_SUMS,
     )
 
 

@@ -1,17 +1,17 @@
 """Upsert a batch of sessions into a stored sessions table by session_id.
 
-The merged table is a new version folder; a small applied-batches log,
-written after the version is complete, names the current version.  A merge
-stopped before the log is written leaves the previous version current, and a
-batch already in the log is skipped, so replaying it changes nothing.
+The table is stored by month of ``session_start``.  A batch rewrites only its
+own months and those that hold a session it replaces; all others stay as they
+are.  A merge that stops midway leaves the table unchanged, and a batch that
+was applied before is skipped, so replaying it changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from wayfarer.sources.parted import PartedTable
 from wayfarer.sources.tables import SESSIONS
 
 FIELDS = [f.name for f in SESSIONS.fields]
@@ -32,48 +32,34 @@ def merge_sessions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return best.select("session_id", *[F.col(f"_row.{c}").alias(c) for c in others]).select(*FIELDS)
 
 
-def _log(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/_batches")
-    except AnalysisException:
-        return None
-
-
-def current_version(spark: SparkSession, root: str) -> int | None:
-    log = _log(spark, root)
-    if log is None:
-        return None
-    row = log.agg(F.max("version")).first()
-    return row[0]
+def stored_sessions(spark: SparkSession, root: str) -> PartedTable:
+    """The sessions table under ``root``, one part per month ('none' without a start)."""
+    month = F.col("session_start").cast("string").substr(1, 7)
+    return PartedTable(spark, root, SESSIONS, F.coalesce(month, F.lit("none")))
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of a table managed by ``apply_batch``."""
-    version = current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.schema(SESSIONS).parquet(f"{root}/v={version}")
+    """The current rows of a table managed by ``apply_batch``."""
+    table = stored_sessions(spark, root)
+    if table.version() is None:
+        raise FileNotFoundError(f"no sessions stored under {root}")
+    return table.read()
 
 
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
                 initial: DataFrame | None = None) -> int:
     """Merge ``batch`` into the table at ``root`` unless ``batch_id`` was applied.
 
-    ``initial`` seeds an empty table (version 0).  Returns the current version.
+    ``initial`` seeds an empty table.  Returns the number of the latest change.
     """
-    log = _log(spark, root)
-    if log is None:
+    table = stored_sessions(spark, root)
+    if table.version() is None:
         if initial is None:
             raise FileNotFoundError(f"no table under {root} and no initial rows")
-        initial.select(*FIELDS).write.mode("overwrite").parquet(f"{root}/v=0")
-        spark.createDataFrame([("initial", 0)], "batch_id string, version int") \
-            .write.mode("append").parquet(f"{root}/_batches")
-        log = _log(spark, root)
-    if log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return current_version(spark, root)
-    version = current_version(spark, root)
-    merged = merge_sessions(read_current(spark, root), batch)
-    merged.write.mode("overwrite").parquet(f"{root}/v={version + 1}")
-    spark.createDataFrame([(batch_id, version + 1)], "batch_id string, version int") \
-        .write.mode("append").parquet(f"{root}/_batches")
-    return version + 1
+        table.replace(table.parts_of(initial), initial.select(*FIELDS), "initial")
+    if not table.applied(batch_id):
+        ids = batch.select(F.col("session_id").alias("_id"))
+        replaced = table.read().join(ids, F.col("session_id").eqNullSafe(F.col("_id")), "left_semi")
+        months = table.parts_of(replaced) | table.parts_of(batch)
+        table.replace(months, merge_sessions(table.read(months), batch), batch_id)
+    return table.version()

@@ -23,9 +23,10 @@ from wayfarer.plans.features import (
     FLIGHT_COLUMNS,
     HOTEL_COLUMNS,
     SCALED_RAW,
-    all_user_features,
+    feature_columns,
     joined_rows,
     per_user_sums,
+    scaling_bounds,
     since_cutoff,
 )
 from wayfarer.session import stage
@@ -57,35 +58,40 @@ def sessions_with_home(tables: Tables) -> DataFrame:
 
 def active_cohort(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Users with more than ``cfg.more_than`` joined rows since the cutoff."""
-    sums = per_user_sums(joined_rows(tables, cfg))
+    sums = per_user_sums(joined_rows(tables, cfg, distances=False))
     return sums.where(F.col("n_rows") > cfg.more_than).select(
         "user_id", F.col("n_rows").cast("long").alias("n_rows"))
 
 
 def user_trip_counts(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Joined rows and trip-bearing joined rows per user (not distinct trips)."""
-    sums = per_user_sums(joined_rows(tables, cfg))
+    sums = per_user_sums(joined_rows(tables, cfg, distances=False))
     return sums.select("user_id", F.col("n_rows").cast("long").alias("n_rows"),
                        F.col("trips").cast("long").alias("num_of_trips"))
 
 
 def user_booking_counts(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Flight bookings, hotel bookings and cancellations per user over joined rows."""
-    sums = per_user_sums(joined_rows(tables, cfg))
+    sums = per_user_sums(joined_rows(tables, cfg, distances=False))
     return sums.select("user_id", F.col("flights_booked").alias("total_booked_flights"),
                        F.col("hotels_booked").alias("total_booked_hotels"), "cancellations")
 
 
+def _plain_features(tables: Tables, cfg: SegmentConfig, distances: bool) -> DataFrame:
+    """The features that need no whole-table extremes, of every user with a joined row."""
+    return feature_columns(per_user_sums(joined_rows(tables, cfg, distances)))
+
+
 def user_behaviour_shares(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Shares of a user's joined rows with a cancellation, flight discount, hotel discount."""
-    return all_user_features(tables, cfg).select(
+    return _plain_features(tables, cfg, distances=False).select(
         "user_id", "cancellation_proportion", "discount_flight_proportion",
         "discount_hotel_proportion")
 
 
 def user_mean_discounts(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Mean offered flight and hotel discount per user, exact and rounded to 4 places."""
-    f = all_user_features(tables, cfg)
+    f = _plain_features(tables, cfg, distances=False)
     return f.select(
         "user_id", "avg_flight_discount", "avg_hotel_discount",
         round_mean_half_away(F.col("fd_cents"), F.col("fd_n"), 4).alias("avg_flight_discount_r4"),
@@ -94,18 +100,18 @@ def user_mean_discounts(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFra
 
 def user_mean_session_time(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Mean of session start minus end in seconds, over rows with both times."""
-    f = all_user_features(tables, cfg)
+    f = _plain_features(tables, cfg, distances=False)
     return f.select("user_id", "mean_session_time", F.col("st_n").cast("long").alias("timed_rows"))
 
 
 def user_max_distance(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Longest great-circle km from home to a booked destination per user."""
-    return all_user_features(tables, cfg).select("user_id", "max_distance")
+    return _plain_features(tables, cfg, distances=True).select("user_id", "max_distance")
 
 
 def user_dollars_saved_per_km(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Flight dollars saved, km flown and their ratio per user."""
-    f = all_user_features(tables, cfg)
+    f = _plain_features(tables, cfg, distances=True)
     return f.select("user_id", F.col("saved_sum").cast("double").alias("dollars_saved"),
                     (F.col("dist_sum_mm").cast("double") / 1_000_000.0).alias("km"),
                     "ads_per_km")
@@ -113,13 +119,15 @@ def user_dollars_saved_per_km(tables: Tables, cfg: SegmentConfig = DEFAULT) -> D
 
 def user_mean_scaled_usage(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Mean min-max scaled clicks, bags, rooms and nights per user."""
-    return all_user_features(tables, cfg).select(
+    return feature_columns(per_user_sums(joined_rows(tables, cfg, distances=False)),
+                           scaling_bounds(tables)).select(
         "user_id", "avg_clicks", "avg_luggage_pieces", "avg_rooms_booked", "avg_nights")
 
 
 def user_scaled_spend(tables: Tables, cfg: SegmentConfig = DEFAULT) -> DataFrame:
     """Sum of min-max scaled hotel room prices and flight fares per user."""
-    return all_user_features(tables, cfg).select(
+    return feature_columns(per_user_sums(joined_rows(tables, cfg, distances=False)),
+                           scaling_bounds(tables)).select(
         "user_id", "total_prediscount_spent_hotel", "total_prediscount_spent_flight")
 
 
@@ -139,7 +147,7 @@ def cohort_threshold_sweep(tables: Tables, cfg: SegmentConfig = DEFAULT,
     above the largest threshold), so the sweep itself touches a few dozen rows.
     """
     cap = max(thresholds) + 1
-    sums = per_user_sums(joined_rows(tables, cfg))
+    sums = per_user_sums(joined_rows(tables, cfg, distances=False))
     hist = (sums.withColumn("_n", F.least(F.col("n_rows"), F.lit(cap)))
             .groupBy("_n").agg(F.count(F.lit(1)).alias("_users"),
                                F.sum("n_rows").alias("_rows")))
@@ -182,9 +190,8 @@ def trip_distance(tables: Tables) -> DataFrame:
     """Great-circle km from home to destination for every session-flight pair."""
     s = tables.sessions.select("session_id", "user_id", "trip_id").where(F.col("trip_id").isNotNull())
     f = tables.flights.select("trip_id", "destination_airport_lat", "destination_airport_lon")
-    pairs = s.join(f, "trip_id")
-    pairs = skew_safe_left_join(pairs, tables.users, "user_id",
-                                ["home_airport_lat", "home_airport_lon"], spread_cols=["session_id"])
+    pairs = skew_safe_left_join(s, tables.users, "user_id", ["home_airport_lat", "home_airport_lon"],
+                                spread_cols=["session_id"]).join(f, "trip_id")
     km = haversine_km(F.col("home_airport_lat"), F.col("home_airport_lon"),
                       F.col("destination_airport_lat"), F.col("destination_airport_lon"))
     return pairs.select("session_id", "user_id", "trip_id",

@@ -11,8 +11,9 @@ after a failure never duplicates rows.
   store this lives on local disk and in the checkpoint, not in memory), and
   no watermark is used, because a repeat may arrive arbitrarily late.
 * ``user_activity``: de-duplicated rows since the cutoff feed a streaming
-  aggregation per user in update mode; each batch writes the users it
-  changed, and the table view keeps each user's latest version.
+  aggregation per user in update mode; each batch merges the users it changed
+  into one stored table with a row per user, kept in hash buckets so that only
+  the buckets of changed users are rewritten.
 * ``daily_activity``: each batch writes its per-(day, user) partial counts,
   then recomputes only the days it touched from all partials of those days,
   replacing those day partitions.  Late rows reopen their day; no state is
@@ -30,8 +31,9 @@ from pyspark.sql.utils import AnalysisException
 
 from wayfarer.config import DEFAULT, SegmentConfig
 from wayfarer.functions.rules import broken_rules, session_rules
-from wayfarer.operators.joins import join_bookings
+from wayfarer.operators.joins import join_bookings, skew_safe_left_join
 from wayfarer.plans.features import since_cutoff
+from wayfarer.sources.parted import PartedTable
 from wayfarer.sources.tables import SESSIONS
 
 FIELDS = [f.name for f in SESSIONS.fields]
@@ -73,22 +75,28 @@ def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def run_ingest(stream: DataFrame, users: DataFrame, out_root: str, checkpoint: str,
                available_now: bool = True):
-    """Stream sessions into ``<out>/sessions`` and ``<out>/quarantine``."""
+    """Stream sessions into ``<out>/sessions`` and ``<out>/quarantine``.
+
+    Users are looked up batch by batch, where an account with a large share of the
+    sessions and missing ids can be spread over tasks.
+    """
     known = users.select("user_id", F.lit(True).alias("_known")).where(F.col("user_id").isNotNull())
-    rows = stream.dropDuplicates(FIELDS).join(known, "user_id", "left")
-    marked = rows.select(*FIELDS, broken_rules(session_rules(F.col("_known"))).alias("_rules"))
     out = out_root.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = batch.persist()
+        rows = skew_safe_left_join(fresh, known, "user_id", ["_known"], spread_cols=["session_id"])
+        batch = rows.select(
+            *FIELDS, broken_rules(session_rules(F.col("_known"))).alias("_rules")).persist()
         batch.where(F.size("_rules") == 0).select(*FIELDS).write.mode("overwrite") \
             .parquet(_batch_path(f"{out}/sessions", batch_id))
         batch.where(F.size("_rules") > 0).select(
             "session_id", "user_id", "session_start", F.explode("_rules").alias("rule")) \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/quarantine", batch_id))
         batch.unpersist()
+        fresh.unpersist()
 
-    return _run(marked, "append", write, checkpoint, available_now)
+    return _run(stream.dropDuplicates(FIELDS), "append", write, checkpoint, available_now)
 
 
 def ingested_sessions(spark: SparkSession, out_root: str) -> DataFrame:
@@ -98,9 +106,22 @@ def ingested_sessions(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- per-user activity ----------------------------------------------------------------
 
+ACTIVITY = ("user_id bigint, sessions bigint, flight_bookings bigint, hotel_bookings bigint, "
+            "cancellations bigint, last_session_start timestamp_ntz")
+USER_BUCKETS = 64
+
+
+def _stored_activity(spark: SparkSession, out_root: str) -> PartedTable:
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("string")
+    return PartedTable(spark, f"{out_root.rstrip('/')}/activity", ACTIVITY, bucket)
+
+
 def run_user_activity(stream: DataFrame, out_root: str, checkpoint: str,
                       cfg: SegmentConfig = DEFAULT, available_now: bool = True):
-    """Keep per-user sessions, bookings, cancellations and last start since the cutoff."""
+    """Keep per-user sessions, bookings, cancellations and last start since the cutoff.
+
+    ``out_root`` and ``checkpoint`` belong together: a restart needs both.
+    """
     def flag(c):
         return F.sum(F.coalesce(F.col(c), F.lit(False)).cast("int")).cast("long")
 
@@ -108,24 +129,25 @@ def run_user_activity(stream: DataFrame, out_root: str, checkpoint: str,
         F.count(F.lit(1)).alias("sessions"), flag("flight_booked").alias("flight_bookings"),
         flag("hotel_booked").alias("hotel_bookings"), flag("cancellation").alias("cancellations"),
         F.max("session_start").alias("last_session_start")))
-    root = f"{out_root.rstrip('/')}/updates"
+    table = _stored_activity(stream.sparkSession, out_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(root, batch_id))
+        if table.applied(str(batch_id)):
+            return
+        batch = batch.persist()
+        buckets = table.parts_of(batch)
+        changed = batch.select(F.col("user_id").alias("_changed"))
+        others = table.read(buckets).join(
+            changed, F.col("user_id").eqNullSafe(F.col("_changed")), "left_anti")
+        table.replace(buckets, others.unionByName(batch), str(batch_id))
+        batch.unpersist()
 
     return _run(agg, "update", write, checkpoint, available_now)
 
 
-ACTIVITY_COLUMNS = ["sessions", "flight_bookings", "hotel_bookings", "cancellations",
-                    "last_session_start"]
-
-
 def user_activity_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """Latest version of each user's activity row across the written batches."""
-    updates = spark.read.parquet(f"{out_root.rstrip('/')}/updates")
-    latest = updates.groupBy("user_id").agg(
-        F.max_by(F.struct(*ACTIVITY_COLUMNS), F.col("batch")).alias("_r"))
-    return latest.select("user_id", *[F.col(f"_r.{c}").alias(c) for c in ACTIVITY_COLUMNS])
+    """The stored activity table, one row per user."""
+    return _stored_activity(spark, out_root).read()
 
 
 # --- daily activity -------------------------------------------------------------------
