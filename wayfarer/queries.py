@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.plans import activity, approx, history, ingest, metrics, quality, reports
+from wayfarer.plans import (activity, approx, clusters, history, ingest, metrics, quality, reports,
+                            returning)
 from wayfarer.session import scratch_path, stage
 from wayfarer.streaming import sessions as streams
 from wayfarer.plans.features import user_features as _user_features
@@ -391,3 +392,15 @@ def signup_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Active share of each sign-up month's users in every later month."""
     return activity.signup_retention(read_table(spark, folder, "sessions"),
                                      read_table(spark, folder, "users"))
+
+
+def return_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each earlier user comes back after June 2023 began."""
+    return returning.predict_returns(returning.past_behaviour(
+        *[read_table(spark, folder, n) for n in ("sessions", "users")]))
+
+
+def behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural groups of the active users by perk scores, beside their segment."""
+    seg = _seg(spark, folder)
+    return clusters.behaviour_clusters(seg.perk_scores, seg.segments)
