@@ -70,6 +70,18 @@ def test_near_duplicates_match_all_pairs(docs):
     assert kept.count() == len({group[i] for i in range(len(rows)) if sets[i]}) + 3  # 3 without words
 
 
+def test_near_copies_amid_many_texts_of_one_template(spark):
+    # made-up texts: any two share 78 % of their words, and 40 pairs share 80.2 %
+    rows = []
+    for i in range(800):
+        pair = i // 2 if i < 80 else i
+        own = [f"pair{pair}w{k}" for k in range(3)] + [f"text{i}w{k}" for k in range(22)]
+        rows.append((i, " ".join([f"form{k}" for k in range(175)] + own)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = near_duplicate_groups(table, shingle=1).select("doc_id", "component_id").collect()
+    assert dict(groups) == {i: i - i % 2 if i < 80 else i for i in range(800)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(50, 52), (51, 52), (60, 60)]
     roots = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

@@ -5,12 +5,13 @@
    exponential variable and rounded to a power of ``BASE``.  Registers of a
    union are the larger registers of its parts, so sketches can be merged.
 2. Texts with equal sets become one class.  Classes that agree on a whole band
-   of registers become candidates: inside a band's bucket each class is
+   of registers may be near copies.  Inside a band's bucket each class is first
    compared with the most central one (the one that meets most others over all
-   bands, such as the original of many edited copies), and classes that this
-   leaves in different components are compared with their closest neighbours in
-   sketch order.  The number of comparisons grows with the rows, never with the
-   square of a group.
+   bands, such as the original of many edited copies).  Where this leaves a band
+   with several components, every pair between components that can reach the
+   threshold is found through the rarest shingles of the texts.  Members of one
+   component are not compared again, so large groups of copies stay cheap; many
+   texts just below the threshold cost more.
 3. For each candidate pair the similarity that makes the two sketches most
    likely is worked out, and pairs far below the threshold are dropped.
 4. The others are confirmed on the full shingle sets of their texts.
@@ -40,7 +41,10 @@ REGISTERS = BANDS * BAND_ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65534
 # Standard deviations by which a likelihood estimate may miss before a pair is dropped.
 MARGIN = 6.0
-NEIGHBOURS = 4
+# Shingles are counted by so many first bits of their hash.
+SLOT_BITS = 20
+# Rows of one shingle that a single join key takes.
+SHARE = 1000
 
 _rng = np.random.default_rng(20240)
 _FLIP = _rng.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -234,29 +238,92 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, length: int, percent: int)
                   .where(linked("words_a", "words_b")).select("a", "b"), "links")
 
 
-def _between_components(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs inside a band that are still in different components and worth comparing.
-
-    Each class meets its ``NEIGHBOURS`` next ones in sketch order and the
-    ``NEIGHBOURS`` most central classes of the band.
-    """
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _open_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(node, root) of the classes in bands that still hold several components."""
+    placed = members.select("band", "node").join(roots, "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
         .where("low < high").select("band")
-    # alike members of one component stand for each other
-    rows = placed.join(mixed, "band").groupBy("band", "next", "second", "root").agg(
-        F.max("met").alias("met"), F.max_by("node", "met").alias("node"))
-    order = Window.partitionBy("band").orderBy("next", "second", "node")
-    ahead = F.array(*[F.struct(F.lead("node", k).over(order).alias("other"),
-                               F.lead("root", k).over(order).alias("other_root"))
-                      for k in range(1, NEIGHBOURS + 1)])
-    near = rows.withColumn("ahead", ahead).select("node", "root", F.inline("ahead"))
-    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("met"), "node"))
-    central = rows.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).select(
-        "band", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    pairs = near.unionByName(rows.join(central, "band").select(*near.columns))
-    return pairs.where("other_root != root").select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    return placed.join(mixed, "band", "left_semi").select("node", "root").distinct()
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _shingle_counts(texts: DataFrame, length: int) -> np.ndarray:
+    """About how many of the texts hold each shingle, by the first bits of its hash."""
+
+    def count(batches):
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for words in slices(batch.column(0), SPACED):
+                shingles, begin = shingle_sets(words, length)
+                total += np.bincount(_slots(shingles[_distinct(shingles, begin)]),
+                                     minlength=len(total))
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
+
+    found = texts.select("words").mapInArrow(count, "slot bigint, n bigint") \
+        .groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << SLOT_BITS, np.int64)
+    total[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def rarest_shingles(texts: pa.Array, counts: np.ndarray, length: int, percent: int) -> pa.Array:
+    """The rarest shingles of each text, rarest first.
+
+    There are so many that two texts sharing ``percent`` of their shingles have
+    one of these in common.
+    """
+    first, parts = [0], [np.zeros(0, np.uint64)]
+    for words in slices(texts, SPACED):
+        shingles, begin = shingle_sets(words, length)
+        new = _distinct(shingles, begin)
+        for a, b in zip(begin[:-1], begin[1:]):
+            own = shingles[a:b][new[a:b]]
+            most = len(own) + 1 - -(-len(own) * percent // 100) if len(own) else 0
+            parts.append(own[np.lexsort((own, counts[_slots(own)]))[:most]])
+            first.append(first[-1] + len(parts[-1]))
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()),
+                                    pa.array(np.concatenate(parts).view(np.int64)))
+
+
+def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, length: int,
+                        percent: int) -> DataFrame:
+    """All pairs of classes in different components that may reach the threshold.
+
+    In one order of all shingles, rarest first, the first shingle that two texts
+    share bounds how many they can share at all.  So only pairs that meet in a
+    rare shingle, early enough in both texts, are returned, and none is missed.
+    """
+    texts = staged(classes.join(_open_classes(members, roots), "node")
+                   .select("node", "root", F.col("n_shingles").alias("n"), "words"), "open")
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, length))
+
+    @F.arrow_udf("array<bigint>")
+    def rarest(column: pa.Array) -> pa.Array:
+        return rarest_shingles(column, counts.value, length, percent)
+
+    rows = staged(texts.select("node", "root", "n", F.posexplode(rarest("words")).alias(
+        "place", "shingle")), "rarest")
+    # members of a shingle's largest component meet only the others, never each other
+    largest = (rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("rows"))
+               .groupBy("shingle").agg(F.max_by("root", F.struct("rows", "root")).alias("largest"),
+                                       F.sum("rows").alias("rows"),
+                                       F.count(F.lit(1)).alias("roots"))
+               .where("roots > 1")
+               .select("shingle", "largest", F.ceil(F.col("rows") / SHARE).alias("shares")))
+    rows = rows.join(largest, "shingle")
+    every = rows.withColumn("share", F.pmod(F.xxhash64("node"), "shares"))
+    few = rows.where("root != largest").withColumn(
+        "share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+    pairs = every.alias("x").join(few.alias("y"), ["shingle", "share"]).where(
+        f"""x.root != y.root AND least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}
+        AND least(x.n - x.place, y.n - y.place) * {100 + percent} >= (x.n + y.n) * {percent}""")
+    return pairs.select(F.least("x.node", "y.node").alias("a"),
+                        F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -277,7 +344,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     first = _confirmed(members.where("node != centre").select(
         F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), classes, shingle, percent)
     roots = connected_components(first)
-    second = _confirmed(_between_components(members, roots), classes, shingle, percent)
+    second = _confirmed(_between_components(members, roots, classes, shingle, percent), classes,
+                        shingle, percent)
     if not second.isEmpty():
         roots = connected_components(first.unionByName(second))
     own = marks.where("node IS NOT NULL").groupBy("node").agg(
