@@ -112,6 +112,17 @@ def test_passages_match_plain_scan(spark, docs):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_large_benchmark_is_scanned_in_parts(spark, docs, monkeypatch):
+    long = docs.where("doc_id = 0").first().text.split()
+    items = [(1, " ".join(long[:12])), (2, " ".join(long[8:20])), (3, " ".join(long[20:31])), (4, "edit2"),
+             (5, "Ünïcode"), (5, "word")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = lambda: sorted(map(str, find_passages(docs, benchmark).collect()))
+    whole = found()
+    monkeypatch.setattr("wayfarer.llm.decontamination.MAX_BENCHMARK_BYTES", 60)
+    assert found() == whole
+
+
 def test_languages_of_held_out_text(spark):
     rng = random.Random(1)
     stems = {"aa": ["lorem", "ipsum", "dolor"], "bb": ["fjord", "skål", "bjørn"], "cc": ["привет", "мир", "да"]}
