@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.decontamination import find_passages
+from wayfarer.llm.divergence import source_divergence
 from wayfarer.llm.html_text import extract_main_text
 from wayfarer.llm.language_id import identify_language
 from wayfarer.llm.mixing import plan_mixture
 from wayfarer.llm.near_duplicates import near_duplicate_groups
 from wayfarer.llm.neighbours import nearest
+from wayfarer.llm.phrases import collocations
 from wayfarer.llm.quality import learn_quality, score_quality
 from wayfarer.llm.sharding import shuffle_into_shards
+from wayfarer.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +90,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth vector."""
     vectors = _table(spark, folder, "embeddings")
     return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; fold 0 of 5 is held out from learning."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = fold("doc_id", 5) == 0
+    scored = score_toxicity(docs, learn_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity.score").alias("score"),
+                         F.when(F.col("toxicity.score") >= 0.5, 1).otherwise(0).alias("predicted"))
