@@ -1,169 +1,177 @@
 """Find word collocations with stripes: one next-word counter for each prefix.
 
 Every task turns its texts into stripes.  The stripe of a prefix maps each word
-that follows it to a count, and the prefix itself to its total.  Stripes of all
-tasks are merged entry by entry, which gives the counts of all frequent phrases
-at once: the entries are the prefixes' extensions, the totals price a phrase
-against its parts, and the largest entry around a phrase tells whether a longer
-phrase says the same.
-
-Words that can't occur ``least`` times in all texts can't be part of a phrase,
-so they are left out of the stripes.  A table of fixed size, which counts words
-by their hash, finds them: it never leaves out a frequent word.  Stripes have
-two-word keys, so those of a very common word are spread over many tasks.
+that follows it to a count.  Stripes of all tasks are merged entry by entry,
+which gives the counts of all frequent phrases at once: the entries are the
+prefixes' extensions, shorter phrases price longer ones, and the largest entry
+around a phrase tells whether a longer phrase says the same.
+
+Phrases are counted by length, shortest first.  A phrase can only be frequent if
+all shorter phrases in it are, so others are left out before they are shuffled.  A
+table of fixed size, marked by the hashes of the frequent phrases, tells which:
+it may let a rare phrase through but never leaves out a frequent one.  A stripe
+is cut into parts by the next word, so a very common prefix fills many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.llm.staging import staged
 from wayfarer.llm.vocabulary import count_rows, number_words
-from wayfarer.llm.words import slices
+from wayfarer.llm.words import runs, slices
 
 LEAST = 10
+LONGEST = 3
 # A phrase is dropped if a longer one has at least this percentage of its occurrences.
 SUBSUMED_PERCENT = 50
 TOP = 2000
 NO_LANGUAGE = "und"
 
-SLOT_BITS = 22
-SLICE_BYTES = 8 << 20
+SLOT_BITS = 24
+SLICE_BYTES = 4 << 20
+# Parts of the stripe of the empty prefix, which holds all words, and of any other stripe.
+WORD_PARTS, PARTS = 1024, 16
 # Marks that end a piece of text; phrases never run across them.
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _WORD = ~_ENDS & ~np.isin(np.arange(256), list(b" \t"))
-_STRIPE = pa.schema([("lang", pa.string()), ("first", pa.string()), ("second", pa.string()),
-                     ("next", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def frequent_slots(docs: DataFrame, text: str, least: int) -> np.ndarray:
-    """For each slot of word hashes: do its words occur ``least`` times or more?"""
+def frequent_slots(phrases: DataFrame, length: int) -> np.ndarray:
+    """For each slot of phrase hashes: does it hold one of the ``phrases`` of ``length`` words?"""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, np.int64)
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in slices(batch.column(0), _WORD):
-                slot, n = np.unique(_slots(words.hashes()), return_counts=True)
-                total[slot] += n
-        slot = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(total[slot])], ["slot", "n"])
+                slot = np.unique(_slots(runs(words.hashes(), length)[::length]))
+                yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32())], ["slot"])
 
-    found = (docs.select(text).mapInArrow(count, "slot int, n bigint").groupBy("slot")
-             .agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("slot").toArrow())
+    found = phrases.select("phrase").mapInArrow(mark, "slot int").distinct().toArrow()
     often = np.zeros(1 << SLOT_BITS, dtype=bool)
     often[found["slot"].to_numpy()] = True
     return often
 
 
-def _stripes(langs: pa.Array, texts: pa.Array, often: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The stripes of one batch of texts.
+def _stripes(langs: pa.Array, texts: pa.Array, length: int, often: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Stripes of the phrases of ``length`` words in one batch of texts.
 
-    The empty prefix stands for all words of a language, a lone ``first`` for
-    one word; the entry with a null ``next`` is the prefix's own total.
+    The stripe of the empty prefix also has an entry without a word: all words of the language.
     """
     coded = langs.dictionary_encode()
     lang_of_text = coded.indices.to_numpy()
     for words in slices(texts, _WORD, SLICE_BYTES):
-        if not len(words.starts):
+        n = len(words.starts) - length + 1
+        if n <= 0:
             continue
         number, known = number_words(words)
-        text = words.text_of_word()
+        text, hashes = words.text_of_word(), words.hashes()
         piece = np.cumsum(_ENDS[words.data])[words.starts]
-        joined = np.r_[(text[1:] == text[:-1]) & (piece[1:] == piece[:-1]), False]
-        lang = lang_of_text[words.row + text].astype(np.int32)
-        # a word's number, or -1 past the end of its piece and for rare words
-        word = np.where(often[_slots(words.hashes())], number, -1).astype(np.int32)
-        second = np.where(joined, np.r_[word[1:], -1], -1)
-        third = np.where((second >= 0) & np.r_[joined[1:], False], np.r_[word[2:], -1, -1][:len(word)], -1)
-        pair = (word >= 0) & (second >= 0)
-        triple = pair & (third >= 0)
-        none = np.full(len(word), -1, np.int32)
-        rows = [count_rows(lang=lang, first=none, second=none, third=none),
-                count_rows(lang=lang[word >= 0], first=word[word >= 0], second=none[word >= 0], third=none[word >= 0]),
-                count_rows(lang=lang[pair], first=word[pair], second=second[pair], third=none[pair]),
-                count_rows(lang=lang[triple], first=word[triple], second=second[triple], third=third[triple])]
-        lang, first, second, third, n = (np.concatenate([r[k] for r in rows])
-                                         for k in ("lang", "first", "second", "third", "n"))
-        order = np.lexsort((second, first, lang))
-        lang, first, second, third, n = (x[order] for x in (lang, first, second, third, n))
-        starts = np.flatnonzero(np.r_[True, (lang[1:] != lang[:-1]) | (first[1:] != first[:-1])
-                                      | (second[1:] != second[:-1])])
-        spell = lambda at: known.take(pa.array(at, mask=at < 0))
-        bounds = pa.array(np.r_[starts, len(n)], pa.int32())
+        # pieces are numbered in page order, so a phrase lies in one if its ends do
+        whole = (text[:n] == text[length - 1:]) & (piece[:n] == piece[length - 1:])
+        if often is not None:
+            known_part = often[_slots(runs(hashes, length - 1))]
+            whole &= known_part[:-1] & known_part[1:]
+        at = np.flatnonzero(whole)
+        part_of_word = np.zeros(len(known), np.int64)
+        part_of_word[number] = hashes % np.uint64(PARTS if length > 1 else WORD_PARTS)
+        columns = {f"w{i}": number[at + i] for i in range(length)}
+        rows = count_rows(lang=lang_of_text[words.row + text[at]], **columns)
+        if length == 1:
+            every = count_rows(lang=lang_of_text[words.row + text])
+            rows = {"lang": np.r_[rows["lang"], every["lang"]], "w0": np.r_[rows["w0"], np.full(len(every["n"]), -1)],
+                    "n": np.r_[rows["n"], every["n"]]}
+        follower = rows[f"w{length - 1}"]
+        keys = [rows["lang"], *(rows[f"w{i}"] for i in range(length - 1)), np.where(follower < 0, 0, part_of_word[follower])]
+        order = np.lexsort(keys[::-1])
+        keys = [k[order] for k in keys]
+        starts = np.flatnonzero(reduce(np.logical_or, [np.r_[True, k[1:] != k[:-1]][:len(order)] for k in keys]))
+        bounds = pa.array(np.r_[starts, len(order)], pa.int32())
+        prefix = [known.take(pa.array(k[starts])) for k in keys[1:-1]]
         yield pa.RecordBatch.from_arrays(
-            [coded.dictionary.take(pa.array(lang[starts])), spell(first[starts]), spell(second[starts]),
-             pa.ListArray.from_arrays(bounds, spell(third)), pa.ListArray.from_arrays(bounds, pa.array(n))],
-            schema=_STRIPE)
+            [coded.dictionary.take(pa.array(keys[0][starts])),
+             pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(starts)),
+             pa.array(keys[-1][starts], pa.int32()),
+             pa.ListArray.from_arrays(bounds, known.take(pa.array(follower[order], mask=follower[order] < 0))),
+             pa.ListArray.from_arrays(bounds, pa.array(rows["n"][order]))],
+            ["lang", "prefix", "part", "next", "n"])
 
 
-def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = LEAST) -> DataFrame:
-    """``lang``, ``words`` (up to three, none: all words) and their count ``f``, where it is ``least`` or more."""
-    often = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs, text, least))
+def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = LEAST,
+                  longest: int = LONGEST) -> DataFrame:
+    """``lang``, ``length``, ``phrase`` and its count ``f``, for all phrases that occur ``least`` times or more.
 
-    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _stripes(batch.column(0), batch.column(1), often.value)
-
-    striped = docs.select(F.coalesce(lang, F.lit(NO_LANGUAGE)), F.col(text)).mapInArrow(
-        stripes, "lang string, first string, second string, next array<string>, n array<bigint>")
-    # one exchange: entries stay with their prefix while stripes are merged
-    merged = (striped.repartition("lang", "first", "second")
-              .select("lang", "first", "second", F.inline(F.arrays_zip("next", "n")))
-              .groupBy("lang", "first", "second", "next").agg(F.sum("n").alias("f")))
-    return merged.where(F.col("f") >= least).select(
-        "lang", F.array_compact(F.array("first", "second", "next")).alias("words"), "f")
-
-
-def _joined(words: Column) -> Column:
-    return F.array_join(words, " ")
+    Words are joined by a space.  The row with a null phrase counts all words of the language.
+    """
+    texts = docs.select(F.coalesce(lang, F.lit(NO_LANGUAGE)), F.col(text))
+    levels, often = [], None
+    for length in range(1, longest + 1):
+        shared = docs.sparkSession.sparkContext.broadcast(often)
+
+        def stripes(batches: Iterator[pa.RecordBatch], length=length, shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _stripes(batch.column(0), batch.column(1), length, shared.value)
+
+        striped = texts.mapInArrow(stripes, "lang string, prefix string, part int, next array<string>, n array<bigint>")
+        # one exchange: entries stay with their prefix while stripes are merged
+        merged = (striped.repartition("lang", "prefix", "part")
+                  .select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "n")))
+                  .groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
+        phrase = F.concat("prefix", F.lit(" "), "next") if length > 1 else F.col("next")
+        levels.append(staged(merged.select("lang", F.lit(length).alias("length"), phrase.alias("phrase"), "f"), "phrases"))
+        if length < longest:
+            often = frequent_slots(levels[-1].where("phrase IS NOT NULL"), length)
+    return reduce(DataFrame.unionByName, levels)
 
 
 def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = LEAST,
-                 subsumed_percent: int = SUBSUMED_PERCENT, top: int = TOP) -> DataFrame:
-    """The ``top`` phrases of two and three words per language whose words belong together.
+                 longest: int = LONGEST, subsumed_percent: int = SUBSUMED_PERCENT, top: int = TOP) -> DataFrame:
+    """The ``top`` phrases of two to ``longest`` words per language whose words belong together.
 
     Returns ``lang``, ``rank`` (from 1), ``phrase``, its count ``a``, the counts
     ``l`` and ``r`` of its two parts, ``n`` (all words of the language) and
-    ``score``, floor(1,000,000 a^2 / (l r)).  A phrase of three words is cut where
-    it scores lowest, at the first such place.  Phrases inside a longer one with
+    ``score``, floor(1,000,000 a^2 / (l r)).  A longer phrase is cut where it
+    scores lowest, at the first such place.  Phrases inside a longer one with
     ``subsumed_percent`` of their count are left out.  Ties go to the larger
     count, then to the first phrase in code-point order.
 
     Only A-Z are lower-cased.  A null language is ``und``; null and empty texts
     have no words; repeated rows count each time.  Other columns are not used.
     """
-    counts = staged(phrase_counts(docs, lang, text, least), "phrases").withColumn("phrase", _joined(F.col("words")))
-    found = counts.where(F.size("words") > 1)
+    counts = phrase_counts(docs, lang, text, least, longest)
+    found = counts.where("length > 1").withColumn("words", F.split("phrase", " "))
     part = lambda name, f: counts.select(F.col("lang"), F.col("phrase").alias(name), F.col("f").alias(f))
+    run = lambda start, size: F.array_join(F.slice("words", start, size), " ")
 
     cuts = found.select("lang", "phrase", F.col("f").alias("a"), F.explode(F.transform(
-        F.sequence(F.lit(1), F.size("words") - 1), lambda k: F.struct(
-            k.alias("k"), _joined(F.slice("words", F.lit(1), k)).alias("head"),
-            _joined(F.slice("words", k + 1, F.size("words") - k)).alias("tail")))).alias("cut"))
+        F.sequence(F.lit(1), F.col("length") - 1), lambda k: F.struct(
+            k.alias("k"), run(F.lit(1), k).alias("head"), run(k + 1, F.col("length") - k).alias("tail")))).alias("cut"))
     exact = lambda name: F.col(name).cast("decimal(16,0)")
-    score = F.expr("cast(1000000 as decimal(7,0))") * (exact("a") * exact("a"))
     priced = (cuts.select("lang", "phrase", "a", "cut.*")
               .join(part("head", "l"), ["lang", "head"]).join(part("tail", "r"), ["lang", "tail"])
-              .withColumn("over", score).withColumn("under", exact("l") * exact("r"))
+              .withColumn("over", F.lit(1_000_000).cast("decimal(7,0)") * (exact("a") * exact("a")))
+              .withColumn("under", exact("l") * exact("r"))
               .groupBy("lang", "phrase", "a")
               .agg(F.min(F.struct(F.expr("over div under").alias("score"), "k", "l", "r")).alias("cut")))
 
-    within = found.where(F.size("words") > 2).select("lang", "f", F.explode(F.array(*[
-        _joined(F.slice("words", i, 2)) for i in (1, 2)])).alias("phrase")) \
+    # a still longer phrase has no larger count than the one around this phrase
+    within = found.where("length > 2").select("lang", "f", F.explode(F.array(
+        run(F.lit(1), F.col("length") - 1), run(F.lit(2), F.col("length") - 1))).alias("phrase")) \
         .groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
     kept = priced.join(within, ["lang", "phrase"], "left").where(
         F.coalesce(F.col("longer") * 100 < F.col("a") * subsumed_percent, F.lit(True)))
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    words = counts.where(F.size("words") == 0).select("lang", F.col("f").alias("n"))
+    words = counts.where("phrase IS NULL").select("lang", F.col("f").alias("n"))
     return (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .join(words, "lang")
             .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))

@@ -37,8 +37,8 @@ LEAST_TEXTS, LEAST_SHARE = 3, 0.002
 # How much more common a term must be in toxic texts than in clean ones.
 TIMES = 3
 STEM_LETTERS = range(4, 9)
-# What a mention counts for: per misspelled letter, inside quotation marks, near a reporting word.
-MISSPELLED, QUOTED, REPORTED = 0.85, 0.3, 0.6
+# Share of a mention's evidence that counts: per misspelled letter, in quotation marks, near a reporting word.
+MISSPELLED, QUOTED, REPORTED = 0.85, 0.3, 0.5
 WINDOW = 6
 # Evidence beyond which further mentions add nothing.
 MOST = 12.0
@@ -100,11 +100,12 @@ def find_mentions(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
         at = np.flatnonzero(np.isin(number, list(hits)))
         text = np.searchsorted(words.first, at, "right") - 1
         terms = [hits[i][0] for i in number[at]]
-        weights = np.array([lexicon.trust[hits[i][0]] * MISSPELLED ** hits[i][1] for i in number[at]])
+        trust = np.array([lexicon.trust[t] for t in terms])
+        use = np.array([MISSPELLED ** hits[i][1] for i in number[at]])
         start = length = np.zeros(0, np.int64)
         if len(at):
             reporting = np.flatnonzero(np.isin(known.to_numpy(zero_copy_only=False), list(REPORTING)))
-            weights *= np.where(_quoted(words, at), QUOTED, 1) * np.where(
+            use *= np.where(_quoted(words, at), QUOTED, 1) * np.where(
                 _near(words, at, np.isin(number, reporting)), REPORTED, 1)
             first = offsets[words.row]
             chars = np.r_[0, np.cumsum((data[first:first + len(words.data)] & 0xC0) != 0x80)]
@@ -112,7 +113,7 @@ def find_mentions(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
             start = start - chars[words.offsets[text]]
         mentions = pa.StructArray.from_arrays(
             [pa.array(terms, pa.string()), pa.array(start, pa.int32()), pa.array(length, pa.int32()),
-             pa.array(weights, pa.float64())], names=["term", "start", "length", "weight"])
+             pa.array(1 - (1 - trust) ** use, pa.float64())], names=["term", "start", "length", "weight"])
         parts.append(pa.StructArray.from_arrays(
             [pa.array(np.diff(words.first)), pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(text, np.arange(words.texts + 1)), pa.int32()), mentions)],
@@ -235,7 +236,8 @@ def fit_curve(evidence: np.ndarray, label: np.ndarray) -> np.ndarray:
 def add_mentions(docs: DataFrame, lexicon: Lexicon, text: str = "text", into: str = "mentions") -> DataFrame:
     """Add ``into``: a struct of ``n_words`` and the ``mentions`` of lexicon terms in each text.
 
-    A mention has the term, its first character (from 0) and length, and its weight (0 to 1).
+    A mention has the term, its first character (from 0) and length, and its weight: how surely
+    (0 to 1) it makes a text toxic, by the term's trust and the way it is used.
     """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
