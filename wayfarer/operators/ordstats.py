@@ -49,7 +49,7 @@ def bucket_count(rows_per_group: int | None, buckets: int = DEFAULT_BUCKETS) ->
     return max(buckets, min(MAX_BUCKETS, wanted))
 
 
-def _bucket_index(value: Column, bounds: Column, n_bounds: int) -> Column:
+def bucket_index(value: Column, bounds: Column, n_bounds: int) -> Column:
     """Number of entries of the sorted array ``bounds`` strictly below ``value``.
 
     A binary search written as a fold over the step sizes 2^k, ..., 2, 1,
@@ -89,7 +89,7 @@ def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
         distinct.groupBy(*g).agg(F.percentile_approx(value_col, pcts, accuracy).alias("_bounds")),
         max_groups, "bucket boundaries")
     bucketed = (distinct.join(F.broadcast(bounds), g)
-                .withColumn("_bucket", _bucket_index(F.col(value_col), F.col("_bounds"), n_bounds))
+                .withColumn("_bucket", bucket_index(F.col(value_col), F.col("_bounds"), n_bounds))
                 .drop("_bounds"))
     totals = materialize_small(
         bucketed.groupBy(*g, "_bucket").agg(F.sum("cnt").alias("_bcnt")),

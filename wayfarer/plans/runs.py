@@ -4,7 +4,9 @@
 
 * ``segments``  - (user_id, segment_perk_assigned), replacing an earlier run;
 * ``segment_run_report`` - the stage row counts of this run, next to it;
-* ``campaign_audience`` - the marketing extract, one folder per perk.
+* ``campaign_audience`` - the marketing extract, one folder per perk;
+* ``cohort`` - the run's fences, ranges and score positions, by which users below the
+  activity threshold get a perk later (``light_users.assign_light_users``).
 
 Each table is an overwrite committed by Spark's output committer, and every
 input to it is deterministic, so a rerun after a stop writes the same tables.
@@ -16,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from wayfarer.config import DEFAULT, SegmentConfig
 from wayfarer.plans import reports
+from wayfarer.plans.light_users import store_run
 from wayfarer.plans.segmentation import Segmentation
 from wayfarer.sources.sinks import write_table
 from wayfarer.sources.tables import load_tables
@@ -33,4 +36,6 @@ def run_segmentation(spark: SparkSession, folder: str, out: str,
     written["campaign_audience"] = write_table(
         reports.campaign_audience(seg, tables.users), f"{root}/campaign_audience",
         partition_by=["segment_perk_assigned"])
+    store_run(seg, f"{root}/cohort")
+    written["cohort"] = f"{root}/cohort"
     return written

@@ -68,6 +68,7 @@ class Segmentation:
         self._approx = approx_quartiles
         self._fences = None
         self._masked = None
+        self._extremes = None
         self._scores = None
 
     def _largest_cohort(self) -> int:
@@ -105,10 +106,17 @@ class Segmentation:
     def masked(self) -> DataFrame:
         return self.masked_full.select(*self.group_cols, *MASKED_COLUMNS)
 
+    @property
+    def extremes(self) -> DataFrame:
+        """The ranges that the cohort's masked features are scaled by."""
+        if self._extremes is None:
+            self._extremes = cohort_extremes(self.masked_full, self.group_cols)
+        return self._extremes
+
     @property
     def scores(self) -> DataFrame:
         if self._scores is None:
-            extremes = cohort_extremes(self.masked_full, self.group_cols)
+            extremes = self.extremes
             if self.cfg.empty_range == "skip":
                 empty = _has_empty_range()
                 self.failed_groups += [tuple(r) for r in extremes.where(empty)

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from wayfarer.plans import (activity, approx, clusters, history, ingest, metrics, quality, reports,
                             returning)
 from wayfarer.session import scratch_path, stage
+from wayfarer.streaming import perks as perk_streams
 from wayfarer.streaming import sessions as streams
 from wayfarer.plans.features import user_features as _user_features
+from wayfarer.plans.light_users import assign_light_users as _assign_light_users
+from wayfarer.plans.light_users import store_run
 from wayfarer.plans.segmentation import Segmentation
 from wayfarer.sources.tables import load_tables, read_table
 
@@ -404,3 +407,18 @@ def behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Natural groups of the active users by perk scores, beside their segment."""
     seg = _seg(spark, folder)
     return clusters.behaviour_clusters(seg.perk_scores, seg.segments)
+
+
+def assign_light_users(spark: SparkSession, folder: str) -> DataFrame:
+    """A perk for every user below the activity threshold, by a stored run's active users."""
+    tables, run = load_tables(spark, folder), scratch_path(spark, "segmentation-run")
+    store_run(Segmentation(tables), run)
+    return _assign_light_users(tables, run)
+
+
+def stream_session_perks(spark: SparkSession, folder: str) -> DataFrame:
+    """The perk to show in every incoming session, from the last month-end snapshot before it."""
+    out, snapshots = scratch_path(spark, "stream-perks"), scratch_path(spark, "snapshots")
+    history.monthly_segment_snapshots(load_tables(spark, folder)).write.partitionBy("month").parquet(snapshots)
+    perk_streams.run_session_perks(_session_stream(spark, folder), snapshots, out, f"{out}/_checkpoint")
+    return perk_streams.session_perks_table(spark, out)

@@ -50,7 +50,7 @@ def session_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return reader.parquet(folder)
 
 
-def _run(df: DataFrame, mode: str, batch_fn, checkpoint: str, available_now: bool = True):
+def run_batches(df: DataFrame, mode: str, batch_fn, checkpoint: str, available_now: bool = True):
     writer = (df.writeStream.outputMode(mode).foreachBatch(batch_fn)
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -60,7 +60,7 @@ def _run(df: DataFrame, mode: str, batch_fn, checkpoint: str, available_now: boo
     return writer.start()
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
@@ -89,14 +89,14 @@ def run_ingest(stream: DataFrame, users: DataFrame, out_root: str, checkpoint: s
         batch = rows.select(
             *FIELDS, broken_rules(session_rules(F.col("_known"))).alias("_rules")).persist()
         batch.where(F.size("_rules") == 0).select(*FIELDS).write.mode("overwrite") \
-            .parquet(_batch_path(f"{out}/sessions", batch_id))
+            .parquet(batch_path(f"{out}/sessions", batch_id))
         batch.where(F.size("_rules") > 0).select(
             "session_id", "user_id", "session_start", F.explode("_rules").alias("rule")) \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/quarantine", batch_id))
+            .write.mode("overwrite").parquet(batch_path(f"{out}/quarantine", batch_id))
         batch.unpersist()
         fresh.unpersist()
 
-    return _run(stream.dropDuplicates(FIELDS), "append", write, checkpoint, available_now)
+    return run_batches(stream.dropDuplicates(FIELDS), "append", write, checkpoint, available_now)
 
 
 def ingested_sessions(spark: SparkSession, out_root: str) -> DataFrame:
@@ -142,7 +142,7 @@ def run_user_activity(stream: DataFrame, out_root: str, checkpoint: str,
         table.replace(buckets, others.unionByName(batch), str(batch_id))
         batch.unpersist()
 
-    return _run(agg, "update", write, checkpoint, available_now)
+    return run_batches(agg, "update", write, checkpoint, available_now)
 
 
 def user_activity_table(spark: SparkSession, out_root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def run_daily_activity(stream: DataFrame, out_root: str, checkpoint: str,
             .groupBy("day", "user_id")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("b").alias("b"), F.sum("c").alias("c"))
             .withColumn("d", F.date_format("day", "yyyy-MM-dd")))
-        partial.write.mode("overwrite").partitionBy("d").parquet(_batch_path(parts_root, batch_id))
+        partial.write.mode("overwrite").partitionBy("d").parquet(batch_path(parts_root, batch_id))
         days = [r[0] for r in partial.select("d").distinct().collect()]
         if not days:
             return
@@ -185,7 +185,7 @@ def run_daily_activity(stream: DataFrame, out_root: str, checkpoint: str,
         daily.withColumn("d", F.date_format("day", "yyyy-MM-dd")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("d").parquet(daily_root)
 
-    return _run(stream, "append", write, checkpoint, available_now)
+    return run_batches(stream, "append", write, checkpoint, available_now)
 
 
 def daily_activity_table(spark: SparkSession, out_root: str) -> DataFrame:
@@ -207,17 +207,17 @@ def run_active_cohort(stream: DataFrame, hotels: DataFrame, flights: DataFrame,
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        batch.write.mode("overwrite").parquet(_batch_path(f"{out}/counts", batch_id))
+        batch.write.mode("overwrite").parquet(batch_path(f"{out}/counts", batch_id))
         before = (_read_batches(spark, f"{out}/activations", "user_id bigint, n_rows bigint")
                   .where(F.col("batch") < batch_id)
                   .select(F.col("user_id").alias("_seen_user"), F.lit(True).alias("_seen")))
         fresh = (batch.where(F.col("n_rows") > cfg.more_than)
                  .join(before, F.col("user_id").eqNullSafe(F.col("_seen_user")), "left")
                  .where(F.col("_seen").isNull()).select("user_id", "n_rows"))
-        fresh.write.mode("overwrite").parquet(_batch_path(f"{out}/activations", batch_id))
+        fresh.write.mode("overwrite").parquet(batch_path(f"{out}/activations", batch_id))
         batch.unpersist()
 
-    return _run(counts, "update", write, checkpoint, available_now)
+    return run_batches(counts, "update", write, checkpoint, available_now)
 
 
 def active_cohort_table(spark: SparkSession, out_root: str, cfg: SegmentConfig = DEFAULT) -> DataFrame:
