@@ -22,8 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.operators.small import materialize_small
-from wayfarer.session import stage
+from wayfarer.operators.small import local_table, materialize_small, small_rows
 
 HOT_SHARE = 1024
 SPREAD = 256
@@ -91,15 +90,16 @@ def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str, columns: list[
     ``spread`` tasks and matches nothing, so no task receives a hot key's rows.
     A key that the dimension repeats multiplies rows, as in any left join.
     """
-    lookup = dim.select(key, *columns)
     spread_cols = spread_cols or [c for c in big.columns if c != key][:1] or [key]
-    counts = stage(big.select(key).where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_cnt")))
-    total = counts.agg(F.sum("_cnt")).first()[0] or 0
-    hot_keys = materialize_small(
-        counts.where(F.col("_cnt") * hot_share > F.lit(total)).select(key), hot_share, "hot keys")
-    hot_rows = materialize_small(lookup.join(F.broadcast(hot_keys), key),
-                                 hot_share * HOT_ROWS_PER_KEY, "dimension rows of hot keys")
+    counts = big.select(key).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
+    total = counts.agg(F.sum("_cnt").alias("_cnt")).select(F.lit(None).cast(big.schema[key].dataType).alias(key), "_cnt")
+    common = small_rows(counts.orderBy(F.desc("_cnt")).limit(hot_share).unionByName(total), hot_share + 1, "hot keys")
+    rows = sum(r["_cnt"] or 0 for r in common if r[key] is None)
+    hot_keys = [r[key] for r in common if r[key] is not None and r["_cnt"] * hot_share > rows]
+    hot_rows = local_table(big.sparkSession, [], dim.select(key, *columns).schema)
+    if hot_keys:
+        hot_rows = materialize_small(dim.select(key, *columns).where(F.col(key).isin(hot_keys)),
+                                     hot_share * HOT_ROWS_PER_KEY, "dimension rows of hot keys")
     hot = hot_rows.select(key, F.lit(True).alias("_hot_hit"),
                           *[F.col(c).alias(f"_hot_{c}") for c in columns])
     cold = dim.select(key, *[F.col(c).alias(f"_cold_{c}") for c in columns],

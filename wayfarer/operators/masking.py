@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.ordstats import exact_quantiles
-from wayfarer.operators.small import local_table, materialize_small, with_constants
+from wayfarer.operators.small import local_table, materialize_small, small_rows, with_constants
 
 # Separate fence sets computed together (e.g. one per snapshot month).
 MAX_FENCE_GROUPS = 1200
@@ -74,9 +74,8 @@ def fence_row(fences: DataFrame, columns: list[str], group_cols: tuple[str, ...]
     """
     spark = fences.sparkSession
     g = list(group_cols)
-    rows = fences.select(*g, "feature", "lower_fence", "upper_fence").collect()
     by_group: dict = {}
-    for r in rows:
+    for r in small_rows(fences, len(columns) * MAX_FENCE_GROUPS, "fences"):
         by_group.setdefault(tuple(r[c] for c in g), {})[r["feature"]] = r
     if not by_group and not g:
         by_group[()] = {}

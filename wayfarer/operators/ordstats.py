@@ -12,9 +12,10 @@ The operators here never do that:
 2. The distinct values are cut into ordered buckets by approximate quantiles
    of the distinct values (a mergeable sketch; the boundaries are a bounded
    array per group).  The bucket of a value follows from the value alone.
-3. Bucket totals (groups x buckets rows, a proven bound) give each bucket
-   the number of values before it; a window partitioned by (group, bucket)
-   adds the running count inside the bucket.
+3. Bucket totals give each bucket the number of values before it; a window
+   partitioned by (group, bucket) adds the running count inside the bucket.
+
+Only one row per group (its boundaries and sizes) is read by the driver.
 
 The result gives, for every distinct value, how many values are strictly
 smaller (``below``) and how many there are in all (``n``): enough for exact
@@ -65,48 +66,49 @@ def bucket_index(value: Column, bounds: Column, n_bounds: int) -> Column:
     return F.aggregate(steps, F.lit(0), step)
 
 
-def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
-                      buckets: int = DEFAULT_BUCKETS,
-                      accuracy: int = DEFAULT_ACCURACY,
-                      max_groups: int = MAX_GROUPS,
-                      rows_per_group: int | None = None) -> DataFrame:
-    """Distinct non-NULL values per group with their exact position.
-
-    Returns ``group_cols + [value_col, "cnt", "below", "n"]``: ``cnt`` rows
-    carry the value, ``below`` rows of the group carry a strictly smaller
-    value, ``n`` is the group's non-NULL row count.  When ``rows_per_group``
-    is known, the number of buckets grows with it (``bucket_count``).
-    """
+def _positions(df: DataFrame, group_cols: list[str], value_col: str, buckets: int, accuracy: int,
+               max_groups: int, rows_per_group: int | None) -> tuple[DataFrame, DataFrame]:
+    """``ordered_positions``, and a local table of each group's ``n`` and ``nulls``."""
     g = list(group_cols)
-    distinct = stage(df.where(F.col(value_col).isNotNull())
-                     .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("cnt")))
+    distinct = stage(df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("cnt")))
     buckets = bucket_count(rows_per_group, buckets)
     # the sketch's rank error (1/accuracy of the values) stays well below a bucket's width
     accuracy = max(accuracy, 4 * buckets)
-    n_bounds = max(1, buckets - 1)
     pcts = [i / buckets for i in range(1, buckets)] or [0.5]
-    bounds = materialize_small(
-        distinct.groupBy(*g).agg(F.percentile_approx(value_col, pcts, accuracy).alias("_bounds")),
+    has_value = F.col(value_col).isNotNull()
+    count = lambda rows: F.sum(F.when(rows, F.col("cnt")).otherwise(0))
+    groups = materialize_small(
+        distinct.groupBy(*g).agg(F.percentile_approx(value_col, pcts, accuracy).alias("_bounds"),
+                                 count(has_value).alias("n"), count(~has_value).alias("nulls")),
         max_groups, "bucket boundaries")
-    bucketed = (distinct.join(F.broadcast(bounds), g)
-                .withColumn("_bucket", bucket_index(F.col(value_col), F.col("_bounds"), n_bounds))
+    bucketed = (distinct.where(has_value).join(F.broadcast(groups), g)
+                .withColumn("_bucket", bucket_index(F.col(value_col), F.col("_bounds"), len(pcts)))
                 .drop("_bounds"))
-    totals = materialize_small(
-        bucketed.groupBy(*g, "_bucket").agg(F.sum("cnt").alias("_bcnt")),
-        max_groups * buckets, "bucket totals")
-    by_group = Window.partitionBy(*g)
-    before = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = materialize_small(totals.select(
-        *g, "_bucket",
-        F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_boff"),
-        F.sum("_bcnt").over(by_group).alias("n")), max_groups * buckets, "bucket offsets")
+    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bucketed.groupBy(*g, "_bucket").agg(F.sum("cnt").alias("_bcnt"))
+               .select(*g, "_bucket", F.coalesce(F.sum("_bcnt").over(earlier), F.lit(0)).alias("_boff")))
     inside = (Window.partitionBy(*g, "_bucket").orderBy(value_col)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (bucketed.join(F.broadcast(totals), g + ["_bucket"])
-            .select(*g, value_col, "cnt",
-                    (F.col("_boff") + F.coalesce(F.sum("cnt").over(inside), F.lit(0)))
-                    .cast("long").alias("below"),
-                    F.col("n").cast("long").alias("n")))
+    # the window below needs the rows of a bucket together, which the join has already brought about
+    placed = bucketed.join(offsets, g + ["_bucket"]).select(
+        *g, value_col, "cnt",
+        (F.col("_boff") + F.coalesce(F.sum("cnt").over(inside), F.lit(0))).cast("long").alias("below"), "n", "nulls")
+    return placed, groups.select(*g, "n", "nulls")
+
+
+def ordered_positions(df: DataFrame, group_cols: list[str], value_col: str,
+                      buckets: int = DEFAULT_BUCKETS,
+                      accuracy: int = DEFAULT_ACCURACY,
+                      max_groups: int = MAX_GROUPS,
+                      rows_per_group: int | None = None) -> DataFrame:
+    """Distinct non-NULL values per group with their exact position.
+
+    Returns ``group_cols + [value_col, "cnt", "below", "n", "nulls"]``: ``cnt`` rows
+    carry the value, ``below`` rows of the group carry a strictly smaller
+    value, ``n`` and ``nulls`` are the group's rows with and without a value.  When
+    ``rows_per_group`` is known, the number of buckets grows with it (``bucket_count``).
+    """
+    return _positions(df, group_cols, value_col, buckets, accuracy, max_groups, rows_per_group)[0]
 
 
 def rank_desc(df: DataFrame, group_cols: list[str], key_col: str, out_col: str,
@@ -121,29 +123,18 @@ def rank_desc(df: DataFrame, group_cols: list[str], key_col: str, out_col: str,
     spread rows of very common keys over many tasks.
     """
     g = list(group_cols)
-    pos = ordered_positions(df.select(*g, key_col), g, key_col, buckets=buckets,
-                            rows_per_group=rows_per_group)
-    stats = df.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(key_col).alias("_nonnull"))
-    stats = materialize_small(
-        stats.select(*g, (F.col("_rows") - F.col("_nonnull")).alias("_nulls"), "_nonnull"),
-        MAX_GROUPS, "rank group sizes")
+    pos, sizes = _positions(df.select(*g, key_col), g, key_col, buckets, DEFAULT_ACCURACY, MAX_GROUPS,
+                            rows_per_group)
     above = F.col("n") - F.col("below") - F.col("cnt")
-    if nulls_first:
-        rank = F.lit(1) + F.col("_nulls") + above
-    else:
-        rank = F.lit(1) + above
-    ranked = (pos.join(F.broadcast(stats.select(*g, "_nulls")), g)
-              .select(*g, key_col, "cnt", "n", rank.cast("long").alias(out_col)))
+    rank = 1 + above + (F.col("nulls") if nulls_first else 0)
+    ranked = pos.select(*g, key_col, "cnt", "n", rank.cast("long").alias(out_col))
     out = split_hot_lookup_join(df, ranked, g + [key_col], out_col, spread_cols=spread_cols)
-    if nulls_first:
-        null_rank = F.lit(1).cast("long")
-    else:
-        out = out.join(F.broadcast(stats.select(*g, "_nonnull")), g)
-        null_rank = (F.col("_nonnull") + 1).cast("long")
-    out = out.withColumn(out_col, F.when(F.col(key_col).isNull(), null_rank).otherwise(F.col(out_col)))
-    return out if nulls_first else out.drop("_nonnull")
+    null_rank = F.lit(1).cast("long")
+    if not nulls_first:
+        out = out.join(F.broadcast(sizes.select(*g, F.col("n").alias("_nonnull"))), g)
+        null_rank = F.col("_nonnull") + 1
+    return out.withColumn(out_col, F.when(F.col(key_col).isNull(), null_rank).otherwise(F.col(out_col))) \
+        .drop("_nonnull")
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
@@ -160,27 +151,13 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     g = list(group_cols)
     pos = ordered_positions(df.select(*g, value_col), g, value_col, buckets=buckets,
                             rows_per_group=rows_per_group)
-    sizes = materialize_small(pos.select(*g, "n").distinct(), MAX_GROUPS, "quantile group sizes")
-    every_prob = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("_q"), F.lit(float(p)).alias("_p")) for k, p in probs.items()]))
-    targets = (sizes.select("*", every_prob.alias("_qp")).select(*sizes.columns, "_qp.*")
-               .withColumn("_rn", (F.col("n") - 1).cast("double") * F.col("_p"))
-               .withColumn("_lo_i", F.floor("_rn").cast("long"))
-               .withColumn("_hi_i", F.ceil("_rn").cast("long"))
-               .withColumn("_frac", F.col("_rn") - F.col("_lo_i").cast("double")))
-    hit_lo = (F.col("p.below") <= F.col("t._lo_i")) & (F.col("t._lo_i") < F.col("p.below") + F.col("p.cnt"))
-    hit_hi = (F.col("p.below") <= F.col("t._hi_i")) & (F.col("t._hi_i") < F.col("p.below") + F.col("p.cnt"))
-    cond = [F.col(f"p.{c}") == F.col(f"t.{c}") for c in g] + [hit_lo | hit_hi]
-    hits = (pos.alias("p").join(F.broadcast(targets.alias("t")), cond)
-            .select(*[F.col(f"t.{c}").alias(c) for c in g], "t._q", "t._frac", "t.n",
-                    F.when(hit_lo, F.col(f"p.{value_col}").cast("double")).alias("_vlo"),
-                    F.when(hit_hi, F.col(f"p.{value_col}").cast("double")).alias("_vhi")))
-    per_q = (hits.groupBy(*g, "_q", "n", "_frac")
-             .agg(F.max("_vlo").alias("_vlo"), F.max("_vhi").alias("_vhi"))
-             .withColumn("_val", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")))
-    wide = per_q.groupBy(*g).agg(
-        F.max("n").alias("non_null"),
-        *[F.max(F.when(F.col("_q") == k, F.col("_val"))).alias(k) for k in probs])
+    value, columns = F.col(value_col).cast("double"), []
+    for name, p in probs.items():
+        target = (F.col("n") - 1).cast("double") * F.lit(float(p))
+        at = lambda i: F.max(F.when((F.col("below") <= i) & (i < F.col("below") + F.col("cnt")), value))
+        low, share = at(F.floor(target)), F.max(target - F.floor(target))
+        columns.append((low + (at(F.ceil(target)) - low) * share).alias(name))
+    wide = pos.groupBy(*g).agg(F.max("n").alias("non_null"), *columns)
     if groups is not None:
         wide = (groups.select(*g).join(wide, g, "left")
                 .withColumn("non_null", F.coalesce(F.col("non_null"), F.lit(0).cast("long"))))

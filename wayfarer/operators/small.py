@@ -11,14 +11,19 @@ than promised fails loudly instead of flooding the driver.
 from __future__ import annotations
 
 import datetime as dt
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampType
 
 
+# Rows of the local tables made here, so that they are never read back.
+_HELD: WeakKeyDictionary[DataFrame, list[Row]] = WeakKeyDictionary()
+
+
 class SummaryTooLarge(RuntimeError):
     """A statistics table exceeded the row bound its operator promised."""
 
@@ -41,16 +46,25 @@ def local_table(spark: SparkSession, rows, schema: StructType | str) -> DataFram
                 # collected instants are naive local times
                 rec[c] = rec[c].astimezone(dt.timezone.utc)
         records.append(rec)
-    table = pa.Table.from_pylist(records, schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema=schema)
+    df = spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(schema)), schema=schema)
+    if not zoned:
+        _HELD[df] = [Row(**r) for r in records]
+    return df
 
 
-def materialize_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Compute ``df`` (at most ``max_rows`` rows) and return it as a local relation."""
-    rows = df.limit(max_rows + 1).collect()
+def small_rows(df: DataFrame, max_rows: int, what: str) -> list[Row]:
+    """The rows of ``df``, at most ``max_rows``; a local table's rows are not read again."""
+    rows = _HELD.get(df)
+    if rows is None:
+        rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise SummaryTooLarge(f"{what}: more than {max_rows} rows")
-    return local_table(df.sparkSession, rows, df.schema)
+    return rows
+
+
+def materialize_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
+    """Compute ``df`` (at most ``max_rows`` rows) and return it as a local relation."""
+    return local_table(df.sparkSession, small_rows(df, max_rows, what), df.schema)
 
 
 def with_constants(df: DataFrame, *rows: DataFrame, what: str = "constants") -> DataFrame:
@@ -63,9 +77,9 @@ def with_constants(df: DataFrame, *rows: DataFrame, what: str = "constants") ->
     """
     consts = []
     for row_df in rows:
-        got = row_df.limit(2).collect()
-        if len(got) != 1:
-            raise SummaryTooLarge(f"{what}: expected one row, got {len(got)}")
+        got = small_rows(row_df, 1, what)
+        if not got:
+            raise SummaryTooLarge(f"{what}: expected one row, got none")
         consts += [F.lit(got[0][f.name]).cast(f.dataType).alias(f.name)
                    for f in row_df.schema.fields]
     return df.select("*", *consts)
@@ -82,7 +96,7 @@ def merged_row(*aggs: DataFrame, what: str = "statistics") -> DataFrame:
     union = tagged[0]
     for t in tagged[1:]:
         union = union.unionByName(t, allowMissingColumns=True)
-    rows = {r["_part"]: r for r in materialize_small(union, len(aggs), what).collect()}
+    rows = {r["_part"]: r for r in small_rows(union, len(aggs), what)}
     if len(rows) != len(aggs):
         raise SummaryTooLarge(f"{what}: expected one row per aggregate")
     fields = [f for a in aggs for f in a.schema.fields]

@@ -37,12 +37,10 @@ def store_run(seg: Segmentation, path: str) -> str:
     """Write the cohort's fences, scaling ranges and score positions under ``path``."""
     root = path.rstrip("/")
     keys = stage(affinity_long(seg.scores).select("perk", tie_key(F.col("score")).alias("key")))
-    # a score that is NULL counts as greater than every other
-    perks = materialize_small(keys.groupBy("perk").agg(
-        F.count(F.lit(1)).alias("users"), F.count_if(F.col("key").isNull()).alias("nulls")), len(PERKS), "perks")
+    perks = keys.groupBy("perk").agg(F.count(F.lit(1)).alias("users"))
     buckets = bucket_count(seg.cohort_size)
+    # a score that is NULL counts as greater than every other
     placed = stage(ordered_positions(keys, ["perk"], "key", rows_per_group=seg.cohort_size)
-                   .join(F.broadcast(perks), "perk")
                    .select("perk", "key", (F.col("n") - F.col("below") - F.col("cnt") + F.col("nulls")).alias("above")))
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = materialize_small(placed.groupBy("perk").agg(
