@@ -13,6 +13,7 @@ so extraction is one pass without a shuffle.
 from __future__ import annotations
 
 import random
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.boosting import BoostedTrees
-from wayfarer.llm.dom import Page, node_features, read_page
+from wayfarer.llm.dom import FURNITURE_NAMES, Page, node_features, read_page
 
-TRAINING_PAGES = 600
-_KEEP = "data-keep"
+TRAINING_PAGES = 900
+_PLAIN_NAMES = ("price", "holder", "free", "item", "line", "first", "large", "intro", "box", "wide")
 
 
 def _words(rng: random.Random, low: int, high: int) -> str:
@@ -58,37 +59,47 @@ def _furniture(rng: random.Random) -> str:
         f'<div class="{ {"aside": "sidebar"}.get(kind, kind) }">{body}</div>'
 
 
+def _article_name(rng: random.Random) -> str:
+    """Often nothing, else a class that shares a word with page furniture, such as ``share-price``."""
+    return "" if rng.random() < 0.8 else f' class="{rng.choice(sorted(FURNITURE_NAMES))}-{rng.choice(_PLAIN_NAMES)}"'
+
+
 def training_page(rng: random.Random) -> str:
-    """A page whose article is marked with a ``data-keep`` element around each part."""
-    parts = [f"<h1>{_words(rng, 2, 12)}</h1>"]
+    """A page whose article lies between ``<!--in-->`` and ``<!--out-->``."""
+    bare = rng.random() < 0.25  # an article without an element around it
+    parts = [f"<h1>{_words(rng, 2, 12)}</h1>"] if not bare or rng.random() < 0.7 else []
     for _ in range(rng.choice([1, 2, 4, 8, 20])):
-        text = _words(rng, 1, rng.choice([3, 20, 120]))
+        text, name = _words(rng, 1, rng.choice([3, 20, 120])), _article_name(rng)
+        plain = _words(rng, 12, 120)
         parts.append(rng.choice([
-            f"<p>{text}</p>", f"<p>{text}</p>", f"<p>{text}</p>", f"<p><b>{text}<br>",
+            f"<p{name}>{text}</p>", f"<p{name}>{text}</p>", f"<p>{text}</p>", f"<p><b>{text}<br>",
             f"<h2>{_words(rng, 1, 6)}</h2>", f"<blockquote>{text}</blockquote>",
             f"<p>{text} <a href=x>{_words(rng, 1, 3)}</a> {text}</p>",
-            "<ul>" + f"<li>{text}</li>" * rng.randint(1, 5) + "</ul>"]))
+            "<ul>" + f"<li>{text}</li>" * rng.randint(1, 5) + "</ul>"]
+            if not bare or rng.random() < 0.4 else
+            [f"{plain}<br><br>", f"{plain} <a href=x>{_words(rng, 1, 3)}</a> {plain}<br>", f"{plain}<hr>"]))
     if rng.random() < 0.3:
-        parts.insert(rng.randint(1, len(parts)), f"<!--out-->{_furniture(rng)}<!--in-->")
+        parts.insert(rng.randint(min(1, len(parts)), len(parts)), f"<!--out-->{_furniture(rng)}<!--in-->")
     tag, name = rng.choice([("article", ""), ("article", ""), ("main", ""), ("div", " class=content"),
                             ("div", ' class="post-body"'), ("div", " id=article"), ("section", " class=story")])
-    before = "".join(_furniture(rng) for _ in range(rng.randint(0, 4)))
-    after = "".join(_furniture(rng) for _ in range(rng.randint(0, 4)))
-    return (f"<head><title>{_words(rng, 2, 9)}</title></head>{before}<!--in--><{tag}{name}>{''.join(parts)}"
-            f"</{tag}><!--out-->{after}")
+    # menus and small print may lie directly in the body too
+    loose = lambda: rng.choice([" | ".join(f"<a href=x>{_words(rng, 1, 2)}</a>" for _ in range(rng.randint(2, 8))),
+                                f"&copy; {_words(rng, 1, 4)}"]) if rng.random() < 0.15 else ""
+    before = "".join(_furniture(rng) for _ in range(rng.randint(0, 4))) + loose() + "<hr>"
+    after = "<hr>" + loose() + "".join(_furniture(rng) for _ in range(rng.randint(0, 4)))
+    inside = "".join(parts)
+    return (f"<head><title>{_words(rng, 2, 9)}</title></head>{before}<!--in-->"
+            f"{inside if bare else f'<{tag}{name}>{inside}</{tag}>'}<!--out-->{after}")
 
 
 def _labelled(source: str) -> tuple[np.ndarray, np.ndarray]:
     """Features of a training page's elements and whether each belongs to the article."""
     page = read_page(source)
-    labels, inside = [1.0], False
-    pieces = source.replace("<!--in-->", "\0<i data-in>").replace("<!--out-->", "\0<i data-out>").split("\0")
-    for piece in pieces:
-        mark, rest = (piece[3:].partition(">")[0], piece.partition(">")[2]) if piece.startswith("<i data-") \
-            else ("", piece)
-        inside = mark == "data-in" if mark else inside
-        labels += [float(inside)] * (len(read_page(rest).tags) - 1)
-    return node_features(page), np.array(labels)
+    marks = [(m.start(), m[0] == "<!--in-->") for m in re.finditer("<!--(?:in|out)-->", source)]
+    last = np.searchsorted([place for place, _ in marks], page.places)
+    inside = np.array([False] + [kept for _, kept in marks])[last]
+    inside[0] = True
+    return node_features(page), inside.astype(float)
 
 
 @lru_cache(maxsize=1)
@@ -122,7 +133,7 @@ def main_texts(sources: list[str | None], model: BoostedTrees) -> list[str]:
         margins = np.split(model.margins(np.concatenate(tables)), np.cumsum([len(t) for t in tables])[:-1])
         for page, margin in zip(pages, margins):
             kept = choose(page, margin)
-            out.append(" ".join("".join(t for node, t in page.texts if kept[node] and (node or t == " ")).split()))
+            out.append(" ".join("".join(t for node, t in page.texts if kept[node]).split()))
     return out
 
 
