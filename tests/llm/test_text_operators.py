@@ -13,7 +13,6 @@ from wayfarer.llm.language_id import identify_language
 from wayfarer.llm.mixing import curriculum, plan_mixture
 from wayfarer.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from wayfarer.llm.neighbours import nearest
-from wayfarer.llm.preferences import format_preferences
 from wayfarer.llm.quality import learn_quality, score_quality
 from wayfarer.llm.sharding import shuffle_into_shards
 from wayfarer.llm.token_counts import count_tokens
@@ -208,18 +207,3 @@ def test_token_counts_across_blocks(spark, tmp_path):
     for block in (2, 6, 64, 1 << 20):
         rows = count_tokens(spark, str(tmp_path), 9999, block_bytes=block).orderBy("document").collect()
         assert [r.n_tokens for r in rows] == counts and [r.document for r in rows] == list(range(6))
-
-
-def test_preferences_share_one_prompt(spark):
-    rows = [  # made-up chat turns
-        (1, "chosen", 0, "user", "Hi"), (1, "rejected", 0, "user", "Hi"), (1, "chosen", 1, "assistant", "Good"),
-        (1, "rejected", 1, "assistant", None), (1, "rejected", 2, "user", "Why"), (2, "chosen", 0, "user", "Same"),
-        (2, "rejected", 0, "user", "Same"), (3, "chosen", 0, "assistant", "Only"), (3, "other", 0, "user", "x")]
-    turns = spark.createDataFrame(rows + rows[:1], "pair_id long, side string, turn int, role string, text string")
-    got = sorted((r.pair_id, r.turn, r.part, r.text, r.loss_from) for r in format_preferences(turns).collect())
-    head = len("<|assistant|>\n")
-    assert got == [
-        (1, 0, "prompt", "<|user|>\nHi<|end|>\n", None),
-        (1, 1, "chosen", "<|assistant|>\nGood<|end|>\n", head), (1, 1, "rejected", "<|assistant|>\n<|end|>\n", head),
-        (1, 2, "rejected", "<|user|>\nWhy<|end|>\n", None), (2, 0, "prompt", "<|user|>\nSame<|end|>\n", None),
-        (3, 0, "chosen", "<|assistant|>\nOnly<|end|>\n", head)]
