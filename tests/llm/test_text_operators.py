@@ -135,6 +135,20 @@ def test_languages_of_held_out_text(spark):
     assert identify_language(asked, known.limit(0)).where("language.lang = 'und'").count() == 30
 
 
+def test_languages_behind_a_common_notice(spark):
+    # made up: every text opens with the same long notice in one of the languages
+    rng = random.Random(9)
+    syllables = {"aa": "the of and ing er", "bb": "der und sch ein ge", "cc": "что на ск ов ть"}
+    say = lambda k, n: " ".join("".join(rng.choices(syllables[k].split(), k=2)) for _ in range(n))
+    notice = say("aa", 120)
+    rows = [(i, f"{notice} {say(k, 400)}", k) for i, k in enumerate(list(syllables) * 30)]
+    docs = spark.createDataFrame([(*r, "clash", 1) for r in rows + rows[:2]] + [(900, "x" * 300_000 + " " + say("bb", 9), None, "", 2)],
+                                 "doc_id long, text string, lang string, seed string, bucket int")
+    found = identify_language(docs.where("doc_id >= 45"), docs.where("doc_id < 45"))
+    assert found.where("lang IS NOT NULL AND language.lang != lang").count() == 0 and found.count() == 46
+    assert identify_language(docs.limit(0), docs).count() == 0
+
+
 def test_quality_of_held_out_text(spark):
     rng = random.Random(2)
     text = lambda good: " ".join(w if good else w + "$$" for w in words(rng, 30))

@@ -6,9 +6,10 @@ longest phrases that each automaton knows; the language that needs the fewest
 phrases, each weighed by the bits it takes to point into that language's
 sample, is the best description of the text.
 
-Training reads at most ``EXCERPTS`` excerpts of ``EXCERPT_CHARS`` characters per
-language, spread by a hash of the id, which is plenty to know a language's
-common words and endings.  Prediction reads every text whole.
+Training reads at most ``EXCERPTS`` texts per language, spread by a hash of the id.
+A long text gives ``PLACES`` excerpts from hashed places all over it, so a notice that
+opens many texts doesn't pass for their language.  Prediction reads every text whole, in
+pieces of ``PIECE`` bytes side by side; a phrase that runs past a piece counts in both.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from wayfarer.llm.words import utf8
 
 EXCERPTS = 64
-EXCERPT_CHARS = 512
+PLACES, PLACE_CHARS = 4, 128
 # Bytes of sample text over all languages; with many languages each gets its share.
 SAMPLE_BYTES = 1 << 20
 PIECE = 256
@@ -31,6 +32,14 @@ _BREAK = np.int32(1 << 30)
 _GAP, _UNKNOWN, _PAD = 0, 1, 2
 
 
+def _excerpt(text: Column, seed: Column) -> Column:
+    """A short text whole, else parts of it from hashed places."""
+    room = F.length(text) - PLACE_CHARS
+    places = [F.substring(text, (F.pmod(F.xxhash64(seed, F.lit(i)), F.greatest(room, F.lit(0)) + 1) + 1).cast("int"),
+                          F.lit(PLACE_CHARS)) for i in range(PLACES)]
+    return F.when(room <= (PLACES - 1) * PLACE_CHARS, text).otherwise(F.concat_ws("\n", *places))
+
+
 def sample_texts(docs: DataFrame, lang: str, text: str, doc_id: str) -> dict[str, list[str]]:
     """Excerpts of labelled documents per language: one per hash bucket of the id."""
     seed = F.xxhash64(F.col(doc_id).cast("string"))
@@ -40,7 +49,7 @@ def sample_texts(docs: DataFrame, lang: str, text: str, doc_id: str) -> dict[str
     picked = rows.groupBy("lang", "bucket").agg(F.min("seed").alias("seed"))
     excerpts = (rows.join(F.broadcast(picked), ["lang", "bucket", "seed"])
                 .groupBy("lang", "bucket")
-                .agg(F.min(F.lower(F.substring("text", 1, EXCERPT_CHARS))).alias("text")))
+                .agg(F.min(F.lower(_excerpt(F.col("text"), F.col("seed")))).alias("text")))
     found: dict[str, list[str]] = {}
     for row in excerpts.orderBy("lang", "bucket").collect():
         found.setdefault(row["lang"], []).append(row["text"])
@@ -83,8 +92,7 @@ class CrossParser:
     def __init__(self, samples: dict[str, list[str]]):
         self.langs = sorted(samples)
         share = SAMPLE_BYTES // max(1, len(self.langs))
-        joined = [np.frombuffer("\n".join(samples[k]).encode()[:share], np.uint8)
-                  for k in self.langs]
+        joined = [np.frombuffer(self._fitting(samples[k], share), np.uint8) for k in self.langs]
         self.symbol = np.full(256, _UNKNOWN, dtype=np.int32)
         self.symbol[:128] = _GAP
         letters = np.r_[np.arange(97, 123), np.arange(128, 256)]
@@ -109,6 +117,13 @@ class CrossParser:
         self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
         self.bits = np.array([np.log2(len(t) + 2) for t in joined])
 
+    @staticmethod
+    def _fitting(texts: list[str], size: int) -> bytes:
+        """As many whole excerpts as fit, one at least."""
+        coded = [t.encode() + b"\n" for t in texts]
+        ends = np.cumsum([len(t) for t in coded])
+        return b"".join(coded[:max(1, int(np.searchsorted(ends, size, "right")))])
+
     def costs(self, texts: pa.Array) -> np.ndarray:
         """Bits that each language (column) needs to describe each text (row)."""
         data, offsets = utf8(texts)
