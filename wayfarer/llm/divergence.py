@@ -165,11 +165,12 @@ def source_divergence(docs: DataFrame, lang: str = "lang", source: str = "source
     whole = lambda c: F.coalesce(F.col(c), F.lit("")).alias
     docs = docs.select(whole(lang)("lang"), whole(source)("source"), whole(text)("text"))
     kept = staged(term_counts(docs, least_docs), "terms")
-    langs = kept.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("n"))
+    langs = kept.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("all"))
     used = kept.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     sources = staged(docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left")
-                     .join(langs.select("lang", "terms"), "lang", "left")
-                     .select("lang", "source", (F.coalesce("n", F.lit(0)) + F.coalesce("terms", F.lit(0))).alias("size")),
+                     .join(langs, "lang", "left")
+                     .select("lang", "source", (F.coalesce("n", F.lit(0)) + F.coalesce("terms", F.lit(0))).alias("size"),
+                             (F.col("all") + F.col("terms")).alias("lang_size")),
                      "sources")
 
     others = sources.select("lang", "source").join(sources.select("lang", F.col("source").alias("item")), "lang") \
@@ -179,7 +180,6 @@ def source_divergence(docs: DataFrame, lang: str = "lang", source: str = "source
 
     p, q = F.col("p"), F.col("q")
     terms = (kept.join(sources, ["lang", "source"])
-             .join(langs.select("lang", (F.col("n") + F.col("terms")).alias("lang_size")), "lang")
              .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                      probability(F.col("n"), F.col("size")).alias("p"),
                      probability(F.col("all"), F.col("lang_size")).alias("q"))

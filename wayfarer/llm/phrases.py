@@ -36,9 +36,11 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 SLOT_BITS = 24
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Parts of the stripe of the empty prefix, which holds all words, and of any other stripe.
 WORD_PARTS, PARTS = 1024, 16
+# Groups of a language's phrases whose best ones are picked first.
+TOP_GROUPS = 64
 # Marks that end a piece of text; phrases never run across them.
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _WORD = ~_ENDS & ~np.isin(np.arange(256), list(b" \t"))
@@ -48,8 +50,12 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def frequent_slots(phrases: DataFrame, length: int) -> np.ndarray:
-    """For each slot of phrase hashes: does it hold one of the ``phrases`` of ``length`` words?"""
+    """A bit for each slot of phrase hashes: does it hold one of the ``phrases`` of ``length`` words?"""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +66,7 @@ def frequent_slots(phrases: DataFrame, length: int) -> np.ndarray:
     found = phrases.select("phrase").mapInArrow(mark, "slot int").distinct().toArrow()
     often = np.zeros(1 << SLOT_BITS, dtype=bool)
     often[found["slot"].to_numpy()] = True
-    return often
+    return np.packbits(often)
 
 
 def _stripes(langs: pa.Array, texts: pa.Array, length: int, often: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -80,7 +86,7 @@ def _stripes(langs: pa.Array, texts: pa.Array, length: int, often: np.ndarray |
         # pieces are numbered in page order, so a phrase lies in one if its ends do
         whole = (text[:n] == text[length - 1:]) & (piece[:n] == piece[length - 1:])
         if often is not None:
-            known_part = often[_slots(runs(hashes, length - 1))]
+            known_part = _marked(often, _slots(runs(hashes, length - 1)))
             whole &= known_part[:-1] & known_part[1:]
         at = np.flatnonzero(whole)
         part_of_word = np.zeros(len(known), np.int64)
@@ -170,7 +176,12 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", least:
         .groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
     kept = priced.join(within, ["lang", "phrase"], "left").where(
         F.coalesce(F.col("longer") * 100 < F.col("a") * subsumed_percent, F.lit(True)))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    # the best of each group first, so that no task sorts all phrases of a language
+    kept = kept.withColumn("group", F.pmod(F.xxhash64("phrase"), F.lit(TOP_GROUPS)))
+    order = (F.desc("cut.score"), F.desc("a"), "phrase")
+    within_group = F.row_number().over(Window.partitionBy("lang", "group").orderBy(*order))
+    kept = kept.withColumn("place", within_group).where(F.col("place") <= top)
+    best = Window.partitionBy("lang").orderBy(*order)
     words = counts.where("phrase IS NULL").select("lang", F.col("f").alias("n"))
     return (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .join(words, "lang")
