@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 4096
+LEAST_STRETCHES = 64
 # (start, end) weights; sources in code-point order take them in turn.
 SCHEDULES = ((4.0, 2.0), (1.0, 1.0), (1.0, 3.0))
 
@@ -95,11 +96,20 @@ def plan_mixture(docs: DataFrame, schedules: Sequence[tuple[float, float]] = SCH
         F.transform(taken, lambda at: when(at / of["target"])).alias("positions")).alias(into))
 
 
-def curriculum(docs: DataFrame, **options) -> DataFrame:
+def curriculum(docs: DataFrame, stretches: int | None = None, **options) -> DataFrame:
     """The training run: every appearance of every document taken, in order of position.
 
-    Takes the options of ``plan_mixture`` and keeps the columns of ``docs``.
+    Takes the options of ``plan_mixture`` and keeps the columns of ``docs``.  The
+    result has one partition, and so one file when written, for each of
+    ``stretches`` parts of the run that follow each other (default: the session's
+    shuffle partitions, at least ``LEAST_STRETCHES``).
     """
+    width = stretches or max(LEAST_STRETCHES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     planned = plan_mixture(docs, into="_mix", **options)
     return (planned.withColumn("_position", F.explode("_mix.positions")).drop("_mix")
-            .orderBy("_position").drop("_position"))
+            .repartitionByRange(width, "_position").sortWithinPartitions("_position").drop("_position"))
+
+
+def written_stretch() -> Column:
+    """Which stretch of a written ``curriculum`` a row was read from; null for rows not read from files."""
+    return F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int")

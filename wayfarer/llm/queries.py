@@ -70,11 +70,15 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a weighted training mix takes from every document."""
+    """Words that a weighted training mix takes from every document.
+
+    Documents come in the order in which training first meets them, those left out last.
+    """
     mix = plan_mixture(_table(spark, folder, "documents"))
-    return mix.select("doc_id", "mix.size", "mix.source_size", "mix.target",
-                      (F.col("mix.size") * F.size("mix.positions")).alias("taken"),
-                      "mix.positions")
+    first = F.get("mix.positions", F.lit(0))
+    return mix.orderBy(first.asc_nulls_last(), "doc_id").select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target",
+        (F.col("mix.size") * F.size("mix.positions")).alias("taken"), "mix.positions")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,15 @@ Spark's Fisher-Yates ``shuffle`` of the bucket's row numbers.  Buckets laid end
 to end are one random order of the whole corpus, which is cut into shards whose
 row counts differ by at most one.  Only built-in functions are used, and rows
 with their texts are moved once.
+
+A corpus whose rows already have an order that matters, such as a curriculum,
+can name the stretch of it that each row belongs to.  Rows are then shuffled
+within their stretch only, and stretches follow each other over the shards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 16 << 20
@@ -19,18 +23,23 @@ LEAST_BUCKETS = 64
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, doc_id: str = "doc_id",
                         text: str = "text", into: str = "place",
-                        bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+                        bucket_bytes: int = BUCKET_BYTES, stretch: Column | None = None) -> DataFrame:
     """Add ``into``: a struct of ``shard`` (from 0) and ``slot``, the row's place in it.
 
     Slots of a shard run from 0 without gaps.  Null and empty texts are rows
-    like all others; so are repeated rows.
+    like all others; so are repeated rows.  ``stretch`` is an integer that rises
+    along an order to keep; rows without one come first.
     """
     spark = docs.sparkSession
     key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
-    size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 1)).first()[0] or 0
-    buckets = max(LEAST_BUCKETS, -(-size // bucket_bytes))
+    part = F.lit(-1) if stretch is None else F.coalesce(stretch.cast("int"), F.lit(-1))
+    sizes = docs.select(part.alias("part"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).alias("size")) \
+        .groupBy("part").agg(F.sum("size").alias("size"))
+    parts, most = sizes.agg(F.count(F.lit(1)), F.max("size")).first()
+    buckets = max(-(-LEAST_BUCKETS // max(parts, 1)), -(-(most or 0) // bucket_bytes))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       key.alias("key")).withColumn("bucket", F.pmod("key", F.lit(buckets)))
+                       key.alias("key"), part.alias("part")) \
+        .withColumn("bucket", F.col("part") * F.lit(buckets).cast("long") + F.pmod("key", F.lit(buckets)))
     counts = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
     up_to = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.withColumn("offset", F.sum("rows").over(up_to) - F.col("rows")) \
