@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.llm.decontamination import drop_contaminated
-from wayfarer.llm.mixing import curriculum
+from wayfarer.llm.mixing import curriculum, written_stretch
 from wayfarer.llm.near_duplicates import drop_near_duplicates
 from wayfarer.llm.quality import learn_quality, score_quality
 from wayfarer.llm.sharding import shuffle_into_shards
@@ -42,8 +42,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents shuffled into shards, with ``shard`` and ``slot``."""
-    return shuffle_into_shards(docs, SHARDS, into="_place").select(*docs.columns, "_place.*")
+    """The documents in shards, with ``shard`` and ``slot``.
+
+    Shards follow the order of the training run; rows are shuffled within each
+    stretch of it, so sources keep their changing weights.
+    """
+    placed = shuffle_into_shards(docs, SHARDS, into="_place", stretch=written_stretch())
+    return placed.select(*docs.columns, "_place.*")
 
 
 STAGES = [
