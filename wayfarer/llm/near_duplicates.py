@@ -306,24 +306,34 @@ def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame
     def rarest(column: pa.Array) -> pa.Array:
         return rarest_shingles(column, counts.value, length, percent)
 
+    # two texts share at least ceil(least * n) shingles, n of them in the smaller text, so one
+    # that they share lies this early in it
+    least = F.expr(f"(n * {2 * percent} + {99 + percent}) div {100 + percent}")
     rows = staged(texts.select("node", "root", "n", F.posexplode(rarest("words")).alias(
-        "place", "shingle")), "rarest")
+        "place", "shingle")).withColumn("early", F.col("place") <= F.col("n") - least), "rarest")
     # members of a shingle's largest component meet only the others, never each other
-    largest = (rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("rows"))
+    largest = (rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("rows"),
+                                                   F.bool_or("early").alias("early"))
                .groupBy("shingle").agg(F.max_by("root", F.struct("rows", "root")).alias("largest"),
-                                       F.sum("rows").alias("rows"),
+                                       F.sum("rows").alias("rows"), F.bool_or("early").alias("early"),
                                        F.count(F.lit(1)).alias("roots"))
-               .where("roots > 1")
-               .select("shingle", "largest", F.ceil(F.col("rows") / SHARE).alias("shares")))
-    rows = rows.join(largest, "shingle")
-    every = rows.withColumn("share", F.pmod(F.xxhash64("node"), "shares"))
-    few = rows.where("root != largest").withColumn(
-        "share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
-    pairs = every.alias("x").join(few.alias("y"), ["shingle", "share"]).where(
-        f"""x.root != y.root AND least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}
-        AND least(x.n - x.place, y.n - y.place) * {100 + percent} >= (x.n + y.n) * {percent}""")
-    return pairs.select(F.least("x.node", "y.node").alias("a"),
-                        F.greatest("x.node", "y.node").alias("b")).distinct()
+               .where("roots > 1 AND early").select("shingle", "largest", F.ceil(F.col("rows") / SHARE).alias("shares")))
+    rows = rows.join(largest, "shingle").withColumn("major", F.col("root") == F.col("largest"))
+
+    def meetings(small: str, large: str, spread: str) -> DataFrame:
+        """Smaller texts beside larger ones; the side ``spread`` goes to one share, the other to all."""
+        one = F.pmod(F.xxhash64("node"), "shares")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))
+        x = rows.where("early").where(small).withColumn("share", one if spread == "small" else every)
+        y = rows.where(large).withColumn("share", one if spread == "large" else every)
+        return x.alias("x").join(y.alias("y"), ["shingle", "share"]).where(
+            f"""x.root != y.root AND (x.n < y.n OR (x.n = y.n AND x.node < y.node))
+            AND x.n * 100 >= y.n * {percent}
+            AND least(x.n - x.place, y.n - y.place) * {100 + percent} >= (x.n + y.n) * {percent}""") \
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+    return meetings("NOT major", "true", "large").unionByName(
+        meetings("major", "NOT major", "small")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
