@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from wayfarer.plans.features import ts
 from wayfarer.session import stage
+from wayfarer.sources.sinks import write_table
+from wayfarer.sources.tables import Tables
 
 CUT = "2023-06-01 00:00:00"
 # Days since the latest session, in steps within which returning is equally likely.
@@ -83,3 +85,11 @@ def prediction_error(predictions: DataFrame) -> DataFrame:
     # mean of (c - y)^2 over y in {0, 1} with mean m: c^2 - 2cm + m
     constant = F.pow("_other", 2) - 2 * F.col("_other") * F.col("_test") + F.col("_test")
     return sums.select("test_users", "error", constant.alias("constant_error"))
+
+
+def write_predictions(tables: Tables, out_folder: str, cut: str = CUT) -> dict[str, str]:
+    """Write ``predictions`` and, beside them, their ``error``; each replaces an earlier run."""
+    out = out_folder.rstrip("/")
+    predictions = stage(predict_returns(past_behaviour(tables.sessions, tables.users, cut)))
+    return {"predictions": write_table(predictions, f"{out}/predictions"),
+            "error": write_table(prediction_error(predictions), f"{out}/error")}

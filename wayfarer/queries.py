@@ -403,6 +403,11 @@ def return_prediction(spark: SparkSession, folder: str) -> DataFrame:
         *[read_table(spark, folder, n) for n in ("sessions", "users")]))
 
 
+def return_prediction_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Squared error of ``return_prediction`` on the users set aside, beside a constant's."""
+    return returning.prediction_error(return_prediction(spark, folder))
+
+
 def behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Natural groups of the active users by perk scores, beside their segment."""
     seg = _seg(spark, folder)
