@@ -18,7 +18,8 @@ from wayfarer.operators.joins import join_bookings, skew_safe_left_join, split_h
 from wayfarer.operators.masking import iqr_mask
 from wayfarer.operators.ordstats import bucket_count, exact_quantiles, rank_desc
 from wayfarer.operators.small import SummaryTooLarge, with_constants
-from wayfarer.plans import metrics
+from wayfarer.operators.whole_rows import distinct_rows, row_copies
+from wayfarer.plans import metrics, quality
 from wayfarer.plans.features import all_user_features, since_cutoff, user_features
 from wayfarer.plans.segmentation import Segmentation
 from wayfarer.sources.tables import load_tables
@@ -280,3 +281,26 @@ def test_threshold_sweep_counts_users_above_each_threshold(spark):
     got = {r.threshold: (r.users, r.joined_rows)
            for r in metrics.cohort_threshold_sweep(t, SegmentConfig(), range(0, 6)).collect()}
     assert got == {0: (3, 48), 1: (3, 48), 2: (3, 48), 3: (2, 45), 4: (2, 45), 5: (1, 40)}
+
+
+def test_distinct_rows_hold_few_rows_per_task_and_spread_common_ones(spark):
+    # made-up rows: 4,000 different ones, some twice, one with 3,000 copies, one of NULLs with 2
+    rows = [(i, f"v{i % 7}") for i in range(4000)] + [(i, f"v{i % 7}") for i in range(0, 4000, 5)]
+    rows += [(-1, "common")] * 3000 + [(None, None)] * 2
+    df = spark.createDataFrame(rows, "k long, v string").repartition(6)
+    want = {r: rows.count(r) for r in [(-1, "common"), (None, None), (5, "v5"), (6, "v6")]}
+    copies = row_copies(df, "n", task_rows=500).collect()
+    assert len(copies) == 4002 and sum(r.n for r in copies) == len(rows)
+    assert {(r.k, r.v): r.n for r in copies if (r.k, r.v) in want} == want
+    found = distinct_rows(df, task_rows=500)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
+    assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) <= 500
+    assert distinct_rows(df.limit(0)).collect() == []
+
+
+def test_clean_sessions_are_not_collected_per_file_split(spark):
+    t = tables(spark, [session(i, 1) for i in range(20)], users=[user(1)])
+    plan = quality.clean_sessions(t)._jdf.queryExecution().executedPlan().toString()
+    above, below = re.split(r"\bExchange ", plan, maxsplit=1)
+    # equal rows meet in a shuffle before any aggregate holds them
+    assert "HashAggregate" in above and "HashAggregate" not in below, plan

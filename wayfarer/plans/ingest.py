@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.rules import broken_rules, flight_rules, hotel_rules
+from wayfarer.operators.whole_rows import distinct_rows
 from wayfarer.plans import quality
 from wayfarer.sources.sinks import write_table
 from wayfarer.sources.tables import USERS, Tables, load_tables, read_table
@@ -23,7 +24,7 @@ USER_FIELDS = [f.name for f in USERS.fields]
 
 def _split(df: DataFrame, rules) -> tuple[DataFrame, DataFrame]:
     marked = df.withColumn("_rules", broken_rules(rules))
-    clean = marked.where(F.size("_rules") == 0).drop("_rules").distinct()
+    clean = distinct_rows(marked.where(F.size("_rules") == 0).drop("_rules"), source=df)
     bad = marked.where(F.size("_rules") > 0).select(*df.columns, F.explode("_rules").alias("rule"))
     return clean, bad
 
@@ -47,11 +48,12 @@ def clean_users(users: DataFrame) -> DataFrame:
     """
     lat, lon = F.col("home_airport_lat"), F.col("home_airport_lon")
     bad = (lat.isNull() | lon.isNull() | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180))
-    fixed = users.select(
+    rows = distinct_rows(users)
+    fixed = rows.select(
         *[F.when(bad, F.lit(None).cast(USERS[c].dataType)).otherwise(F.col(c)).alias(c)
           if c in ("home_airport_lat", "home_airport_lon") else F.col(c) for c in USER_FIELDS])
-    versions = users.distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("_versions"))
-    checked = fixed.distinct().join(versions, "user_id")
+    versions = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_versions"))
+    checked = fixed.join(versions, "user_id")
     guard = F.when(F.col("_versions") > 1, F.raise_error(
         F.concat(F.lit("user_id "), F.col("user_id").cast("string"),
                  F.lit(" has several different rows"))))
@@ -71,7 +73,8 @@ def run_ingest(spark: SparkSession, raw_folder: str, out_folder: str) -> dict[st
     written = {}
     marked = quality.with_session_rules(tables)
     written["sessions"] = write_table(
-        marked.where(F.size("_rules") == 0).drop("_rules").distinct(), f"{out}/sessions")
+        distinct_rows(marked.where(F.size("_rules") == 0).drop("_rules"), source=tables.sessions),
+        f"{out}/sessions")
     written["sessions_quarantine"] = write_table(
         marked.where(F.size("_rules") > 0).select("session_id", "user_id", "session_start",
                                                   F.explode("_rules").alias("rule")),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.joins import skew_safe_left_join
+from wayfarer.operators.whole_rows import distinct_rows, row_copies
 from wayfarer.functions.rules import broken_rules, flight_rules, hotel_rules, session_rules
 from wayfarer.sources.tables import SESSIONS, Tables
 
@@ -38,7 +39,7 @@ def session_quarantine(tables: Tables) -> DataFrame:
 def clean_sessions(tables: Tables) -> DataFrame:
     """Distinct session rows that break no input rule."""
     r = with_session_rules(tables)
-    return r.where(F.size("_rules") == 0).select(*SESSION_FIELDS).distinct()
+    return distinct_rows(r.where(F.size("_rules") == 0).select(*SESSION_FIELDS), source=tables.sessions)
 
 
 def hotel_stay_anomalies(hotels: DataFrame) -> DataFrame:
@@ -53,13 +54,13 @@ def flight_anomalies(flights: DataFrame) -> DataFrame:
 
 def session_duplicates(sessions: DataFrame) -> DataFrame:
     """Groups of fully identical session rows occurring at least twice."""
-    return (sessions.groupBy(*SESSION_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    return (row_copies(sessions.select(*SESSION_FIELDS), "copies")
             .where(F.col("copies") >= 2).select("session_id", "session_start", "copies"))
 
 
 def conflicting_session_ids(sessions: DataFrame) -> DataFrame:
     """Session ids carried by two or more distinct row versions."""
-    versions = sessions.groupBy(*SESSION_FIELDS).agg(F.count(F.lit(1)).alias("_rows"))
+    versions = row_copies(sessions.select(*SESSION_FIELDS), "_rows")
     return (versions.groupBy("session_id")
             .agg(F.count(F.lit(1)).alias("versions"), F.sum("_rows").cast("long").alias("rows"))
             .where(F.col("versions") >= 2))
@@ -67,7 +68,7 @@ def conflicting_session_ids(sessions: DataFrame) -> DataFrame:
 
 def dedup_sessions(sessions: DataFrame) -> DataFrame:
     """Each distinct session row once; conflicting versions of an id all stay."""
-    return sessions.select(*SESSION_FIELDS).distinct()
+    return distinct_rows(sessions.select(*SESSION_FIELDS))
 
 
 def _session_trips(sessions: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def duplicate_trip_bookings(tables: Tables) -> DataFrame:
     """Trips with two or more hotel rows, or two or more flight rows."""
     parts = []
     for kind, df in (("hotel", tables.hotels), ("flight", tables.flights)):
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        versions = row_copies(df, "_n")
         parts.append(versions.groupBy("trip_id")
                      .agg(F.sum("_n").cast("long").alias("rows"),
                           F.count(F.lit(1)).alias("versions"))
